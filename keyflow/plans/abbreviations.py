@@ -115,3 +115,86 @@ def abbreviation_window_outer_join(spark: SparkSession, data_dir: str) -> DataFr
     """The joins application: the five-second full outer join of both logs."""
     spark.sparkContext.setJobGroup(APP_NAME, "joins application", interruptOnCancel=True)
     return window_pairs(*_logs(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the landed tables as views under their names),
+# used by the tests to check the Spark plans above.
+# ---------------------------------------------------------------------------
+
+_FACTS_SQL = """
+SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM abbreviation_records
+WHERE key IS NOT NULL AND value IS NOT NULL
+"""
+_VERSIONS_SQL = """
+SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM alphabet_records WHERE key IS NOT NULL
+"""
+
+# Each fact with the description its code had at the fact's time.
+ASOF_JOIN_SQL = f"""
+WITH merged AS (
+    SELECT key, value, "partition", "offset", "timestamp", 0 AS side FROM ({_VERSIONS_SQL}) v
+    UNION ALL
+    SELECT key, value, "partition", "offset", "timestamp", 1 AS side FROM ({_FACTS_SQL}) f
+), scanned AS (
+    SELECT *, max(CASE WHEN side = 0 THEN {{'t': "timestamp", 'o': "offset", 'p': "partition", 'v': value}} END)
+              OVER (PARTITION BY key ORDER BY "timestamp", side, "offset", "partition"
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cur
+    FROM merged
+)
+SELECT key, "offset", "timestamp", value AS abbreviation, cur.v AS description
+FROM scanned WHERE side = 1 AND cur.v IS NOT NULL
+"""
+
+_TABLE_SQL = """
+SELECT key, value FROM (SELECT DISTINCT key, value, "partition", "offset" FROM {log} WHERE key IS NOT NULL) r
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) = 1 AND value IS NOT NULL
+"""
+
+# Each fact enriched from the final description table.
+GLOBAL_LOOKUP_SQL = f"""
+SELECT f.key, f."offset", f.value AS abbreviation, d.value AS description
+FROM ({_FACTS_SQL}) f JOIN ({_TABLE_SQL.format(log="alphabet_records")}) d ON f.key = d.key
+"""
+
+# Current abbreviation table joined with the current description table.
+TABLE_JOIN_SQL = f"""
+SELECT a.key, a.value AS abbreviation, d.value AS description
+FROM ({_TABLE_SQL.format(log="abbreviation_records")}) a JOIN ({_TABLE_SQL.format(log="alphabet_records")}) d
+ON a.key = d.key
+"""
+
+# The joined row (or its deletion) after each merged record of either table.
+TABLE_JOIN_CHANGELOG_SQL = f"""
+WITH merged AS (
+    SELECT DISTINCT key, value, "partition", "offset", "timestamp", 0 AS rnk, 'description' AS side
+    FROM alphabet_records WHERE key IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT key, value, "partition", "offset", "timestamp", 1 AS rnk, 'abbreviation' AS side
+    FROM abbreviation_records WHERE key IS NOT NULL
+), scanned AS (
+    SELECT *,
+           max(CASE WHEN rnk = 1 THEN {{'o': "offset", 'p': "partition", 'v': value}} END) OVER w AS l,
+           max(CASE WHEN rnk = 0 THEN {{'o': "offset", 'p': "partition", 'v': value}} END) OVER w AS r
+    FROM merged
+    WINDOW w AS (PARTITION BY key ORDER BY "timestamp", rnk, "offset", "partition"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT side, "offset", key,
+       CASE WHEN l.v IS NOT NULL AND r.v IS NOT NULL THEN l.v END AS abbreviation,
+       CASE WHEN l.v IS NOT NULL AND r.v IS NOT NULL THEN r.v END AS description
+FROM scanned
+"""
+
+# Full outer join of both logs within five seconds, bounds inclusive.
+WINDOW_OUTER_JOIN_SQL = """
+WITH l AS (SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM abbreviation_records
+           WHERE value IS NOT NULL),
+     r AS (SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM alphabet_records
+           WHERE value IS NOT NULL)
+SELECT coalesce(l.key, r.key) AS key, l."offset" AS left_offset, r."offset" AS right_offset,
+       l.value AS abbreviation, r.value AS description, l."timestamp" AS left_timestamp,
+       r."timestamp" AS right_timestamp
+FROM l FULL OUTER JOIN r
+ON l.key = r.key AND abs(epoch_us(l."timestamp") - epoch_us(r."timestamp")) <= 5000000
+"""

@@ -244,3 +244,112 @@ def greetings_bulk_publish(spark: SparkSession, data_dir: str, topic: str = OUTP
     out = run_folder(spark, "greetings-bulk-publish")
     append_to_log(records, out)
     return spark.read.parquet(out).select("key", "value", "topic", "partition", "timestamp")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the landed tables as views under their names),
+# used by the tests to check the Spark plans above.
+# ---------------------------------------------------------------------------
+
+def _full_upper_sql(x: str) -> str:
+    """DuckDB upper-casing with the Unicode multi-letter mappings it lacks (ß and the Latin ligatures)."""
+    mapped = x
+    for src, dst in [("ß", "SS"), ("ﬀ", "FF"), ("ﬁ", "FI"), ("ﬂ", "FL"), ("ﬃ", "FFI"), ("ﬄ", "FFL"),
+                     ("ﬅ", "ST"), ("ﬆ", "ST")]:
+        mapped = f"replace({mapped}, '{src}', '{dst}')"
+    return f"upper({mapped})"
+
+
+# Distinct records of both greeting logs, before decoding.
+GREETING_RECORDS_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM greeting_records
+UNION
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM spanish_greeting_records
+"""
+
+# The distinct greeting records that strict decoding accepts.
+VALID_GREETINGS_SQL = rf"""
+WITH raw AS ({GREETING_RECORDS_SQL}
+), parsed AS (
+    SELECT *, CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS j
+    FROM raw WHERE value IS NOT NULL
+), typed AS (
+    SELECT topic, "partition", "offset", "timestamp", key, json_keys(j) AS keys,
+           json_type(j, '$.message') AS msg_kind, j->>'$.message' AS message,
+           json_type(j, '$.timeStamp') AS time_kind, j->>'$.timeStamp' AS time_text
+    FROM parsed WHERE j IS NOT NULL
+)
+SELECT topic, "partition", "offset", "timestamp", key, message,
+       CASE WHEN time_kind = 'VARCHAR' THEN TRY_CAST(time_text AS TIMESTAMP) END AS time_stamp
+FROM typed
+WHERE list_has_all(['message', 'timeStamp'], keys) AND msg_kind = 'VARCHAR'
+  AND (time_kind IS NULL OR time_kind = 'NULL'
+       OR (time_kind = 'VARCHAR'
+           AND regexp_full_match(time_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]{{1,9}})?)?')
+           AND TRY_CAST(time_text AS TIMESTAMP) IS NOT NULL))
+"""
+
+GREETINGS_INGEST_SQL = VALID_GREETINGS_SQL
+
+# Keyed, non-failing greetings with upper-cased messages.
+UPPERCASE_SQL = f"""
+SELECT topic, "partition", "offset", key, {_full_upper_sql("message")} AS message, time_stamp
+FROM ({VALID_GREETINGS_SQL}) g WHERE key IS NOT NULL AND message <> 'Transient Error'
+"""
+
+# Greetings carrying the failure marker, whatever their key.
+FAILURES_SQL = f"""
+SELECT topic, "partition", "offset", key FROM ({VALID_GREETINGS_SQL}) g WHERE message = 'Transient Error'
+"""
+
+# Distinct undecodable records against a budget of two.
+ERROR_BUDGET_SQL = f"""
+WITH r AS (SELECT (SELECT count(*) FROM ({GREETING_RECORDS_SQL}) a) - (SELECT count(*) FROM ({VALID_GREETINGS_SQL}) b)
+           AS rejects)
+SELECT CAST(rejects AS BIGINT) AS rejects, CAST(2 AS INTEGER) AS max_rejects,
+       CASE WHEN rejects > 2 THEN 'failed' ELSE 'ok' END AS outcome FROM r
+"""
+
+# Keyed greetings longer than ten code points.
+LONG_FILTER_SQL = f"""
+SELECT topic, "partition", "offset", key, message FROM ({VALID_GREETINGS_SQL}) g
+WHERE key IS NOT NULL AND length(message) > 10
+"""
+
+# Key and message upper-cased together.
+MAP_RECORDS_SQL = f"""
+SELECT topic, "partition", "offset", {_full_upper_sql("key")} AS key, {_full_upper_sql("message")} AS message,
+       time_stamp
+FROM ({VALID_GREETINGS_SQL}) g
+"""
+
+_CHARS_SQL = f"""
+SELECT topic, "partition", "offset", key, unnest(chars) AS c, unnest(generate_series(1, len(chars))) AS position
+FROM (SELECT *, regexp_extract_all(message, '(?s).') AS chars FROM ({VALID_GREETINGS_SQL}) g) x
+"""
+
+# One upper-cased character record per code point, same key.
+CHARACTERS_SQL = f"""
+SELECT topic, "partition", "offset", CAST(position AS INTEGER) AS position, key,
+       {_full_upper_sql("c")} AS character FROM ({_CHARS_SQL}) s
+"""
+
+# One record per code point keyed by its upper-cased form.
+CHARACTER_PAIRS_SQL = f"""
+SELECT topic, "partition", "offset", CAST(position AS INTEGER) AS position, {_full_upper_sql("c")} AS new_key,
+       c AS new_value FROM ({_CHARS_SQL}) s
+"""
+
+# Code point frequencies across the published (upper-cased) messages.
+CHARACTER_COUNTS_SQL = f"""
+SELECT character, count(*) AS occurrences
+FROM (SELECT unnest(regexp_extract_all(message, '(?s).')) AS character FROM ({UPPERCASE_SQL}) u) c
+GROUP BY character
+"""
+
+# Per-topic metrics of the decoded greetings.
+PEEK_METRICS_SQL = f"""
+SELECT topic, count(*) AS records, count(*) FILTER (WHERE key IS NULL) AS null_keys,
+       count(*) FILTER (WHERE message = 'Transient Error') AS failures
+FROM ({VALID_GREETINGS_SQL}) g GROUP BY topic
+"""

@@ -258,3 +258,115 @@ def orders_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_upsert_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of each order id after merging the whole log."""
     return latest_by_order_id(valid_orders(stage_orders(_orders_log(spark, data_dir))))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the landed tables as views under their names),
+# used by the tests to check the Spark plans above.
+# ---------------------------------------------------------------------------
+
+# The distinct orders records that strict decoding accepts, with typed fields.
+VALID_ORDERS_SQL = r"""
+WITH raw AS (
+    SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM order_records
+), parsed AS (
+    SELECT *, CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS j
+    FROM raw WHERE value IS NOT NULL
+), typed AS (
+    SELECT "partition", "offset", "timestamp", key, j,
+           json_keys(j) AS keys,
+           TRY_CAST(j->>'$.orderId' AS INTEGER) AS order_id,
+           json_type(j, '$.orderId') AS id_kind,
+           j->>'$.locationId' AS location_id,
+           TRY_CAST(j->>'$.finalAmount' AS DECIMAL(18,2)) AS final_amount,
+           j->>'$.orderType' AS order_type,
+           json_type(j, '$.orderType') AS type_kind,
+           j->>'$.orderedDateTime' AS time_text,
+           json_type(j, '$.orderedDateTime') AS time_kind,
+           json_type(j, '$.orderLineItems') AS items_kind,
+           CAST(json_extract(j, '$.orderLineItems[*]') AS JSON[]) AS items
+    FROM parsed WHERE j IS NOT NULL
+)
+SELECT "partition", "offset", "timestamp", key, order_id, location_id, final_amount, order_type,
+       CASE WHEN items_kind = 'ARRAY' THEN list_transform(items, lambda x: CASE WHEN json_type(x) = 'OBJECT' THEN
+            {'item': x->>'$.item', 'count': TRY_CAST(x->>'$.count' AS INTEGER),
+             'amount': TRY_CAST(x->>'$.amount' AS DECIMAL(18,2))} END) END AS order_line_items,
+       CASE WHEN time_kind = 'VARCHAR' THEN TRY_CAST(time_text AS TIMESTAMP) END AS ordered_date_time
+FROM typed
+WHERE list_has_all(['orderId', 'locationId', 'finalAmount', 'orderType', 'orderLineItems', 'orderedDateTime'], keys)
+  AND type_kind = 'VARCHAR' AND order_type IN ('GENERAL', 'RESTAURANT')
+  AND final_amount IS NOT NULL
+  AND (time_kind IS NULL OR time_kind = 'NULL'
+       OR (time_kind = 'VARCHAR'
+           AND regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?')
+           AND TRY_CAST(time_text AS TIMESTAMP) IS NOT NULL))
+  AND (id_kind IS NULL OR id_kind = 'NULL' OR order_id IS NOT NULL)
+  AND (items_kind IS NULL OR items_kind IN ('NULL', 'ARRAY'))
+  AND coalesce(list_bool_and(list_transform(items, lambda x: json_type(x) = 'NULL' OR (json_type(x) = 'OBJECT'
+      AND list_has_all(['item', 'count', 'amount'], json_keys(x))))), true)
+"""
+
+ORDERS_INGEST_SQL = VALID_ORDERS_SQL
+
+# Orders and exact revenue per (order type, store); orders without a store are skipped.
+REVENUE_BY_TYPE_LOCATION_SQL = f"""
+SELECT order_type, location_id, count(*) AS order_count, CAST(sum(final_amount) AS DECIMAL(28,2)) AS revenue
+FROM ({VALID_ORDERS_SQL}) v WHERE location_id IS NOT NULL GROUP BY order_type, location_id
+"""
+
+# Orders per (order type, store).
+COUNT_BY_TYPE_LOCATION_SQL = f"""
+SELECT order_type, location_id, count(*) AS order_count
+FROM ({VALID_ORDERS_SQL}) v WHERE location_id IS NOT NULL GROUP BY order_type, location_id
+"""
+
+# Orders and exact revenue per store across both order types.
+REVENUE_BY_LOCATION_SQL = f"""
+SELECT location_id, count(*) AS order_count, CAST(sum(final_amount) AS DECIMAL(28,2)) AS revenue
+FROM ({VALID_ORDERS_SQL}) v WHERE location_id IS NOT NULL GROUP BY location_id
+"""
+
+# Each valid order routed to its branch topic as a Revenue record.
+REVENUE_EXPORT_SQL = f"""
+SELECT "partition", "offset",
+       CASE order_type WHEN 'GENERAL' THEN 'general_orders' ELSE 'restaurant_orders' END AS target_topic,
+       key, location_id, final_amount
+FROM ({VALID_ORDERS_SQL}) v
+"""
+
+# Running count and revenue per (order type, store) after each order.
+RUNNING_REVENUE_SQL = f"""
+SELECT "partition", "offset", order_type, location_id,
+       count(*) OVER w AS running_order_count,
+       CAST(sum(final_amount) OVER w AS DECIMAL(28,2)) AS running_order_revenue
+FROM ({VALID_ORDERS_SQL}) v WHERE location_id IS NOT NULL
+WINDOW w AS (PARTITION BY order_type, location_id ORDER BY "timestamp", "partition", "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+# The running values of each group's last order in every five-second interval.
+COALESCED_REVENUE_SQL = f"""
+WITH r AS (
+    SELECT "timestamp", "partition", "offset", order_type, location_id,
+           count(*) OVER w AS running_order_count,
+           CAST(sum(final_amount) OVER w AS DECIMAL(28,2)) AS running_order_revenue
+    FROM ({VALID_ORDERS_SQL}) v WHERE location_id IS NOT NULL
+    WINDOW w AS (PARTITION BY order_type, location_id ORDER BY "timestamp", "partition", "offset"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), b AS (
+    SELECT *, make_timestamp(CAST(floor(epoch_us("timestamp") / 5000000) * 5000000 AS BIGINT)) AS interval_start
+    FROM r
+)
+SELECT order_type, location_id, interval_start,
+       arg_max(running_order_count, ("timestamp", "partition", "offset")) AS running_order_count,
+       arg_max(running_order_revenue, ("timestamp", "partition", "offset")) AS running_order_revenue
+FROM b GROUP BY order_type, location_id, interval_start
+"""
+
+# The latest valid version of each order id.
+UPSERT_BY_ORDER_ID_SQL = f"""
+SELECT order_id, "partition", "offset", "timestamp", location_id, final_amount, order_type,
+       order_line_items, ordered_date_time
+FROM ({VALID_ORDERS_SQL}) v WHERE order_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""

@@ -94,3 +94,38 @@ def word_changelog_print(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_table_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
     return coalesced(changelog(_log(spark, data_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the landed tables as views under their names),
+# used by the tests to check the Spark plans above.
+# ---------------------------------------------------------------------------
+
+# Distinct keyed word updates.
+WORD_UPDATES_SQL = """
+SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM word_updates WHERE key IS NOT NULL
+"""
+
+SNAPSHOT_SQL = f"""
+SELECT key, value FROM ({WORD_UPDATES_SQL}) u
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) = 1 AND value IS NOT NULL
+"""
+
+FILTERED_SQL = f"SELECT key, value FROM ({SNAPSHOT_SQL}) s WHERE length(value) > 2"
+
+CHANGELOG_SQL = f"""
+SELECT key, "partition", "offset", CASE WHEN length(value) > 2 THEN value END AS value FROM ({WORD_UPDATES_SQL}) u
+"""
+
+CHANGELOG_PRINT_SQL = f"""
+SELECT "partition", "offset", '[words-ktable]: ' || key || ', ' || coalesce(value, 'null') AS line
+FROM ({CHANGELOG_SQL}) c
+"""
+
+COALESCED_SQL = f"""
+SELECT key, make_timestamp(CAST(floor(epoch_us("timestamp") / 5000000) * 5000000 AS BIGINT)) AS interval_start,
+       max({{'o': "offset", 'p': "partition", 'v': value}}).v AS value
+FROM (SELECT key, "partition", "offset", "timestamp", CASE WHEN length(value) > 2 THEN value END AS value
+      FROM ({WORD_UPDATES_SQL}) u) c
+GROUP BY ALL
+"""
