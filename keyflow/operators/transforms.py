@@ -57,13 +57,17 @@ def flat_map_records(records: DataFrame, pairs: Column, position: str | None = N
     return out.select("*", "_pair.*").drop("_pair")
 
 
-def peek(records: DataFrame, name: str, *metrics: Column) -> tuple[DataFrame, Observation]:
+def peek(records: DataFrame, name: str, *metrics: Column) -> tuple[DataFrame, Observation | None]:
     """Observe records without changing them.
 
-    Returns the same records and an ``Observation`` whose metrics (Column
-    aggregates such as ``count``) are filled in when the records are
-    consumed by an action; streaming queries report them per batch.
+    Returns the same records and, in batch, an ``Observation`` whose metrics
+    (Column aggregates such as ``count``) are filled in when the records are
+    consumed by an action.  A streaming query reports the metrics of every
+    micro-batch under ``name`` in its progress (``observedMetrics``), so no
+    ``Observation`` is returned for a stream.
     """
+    if records.isStreaming:
+        return records.observe(name, *metrics), None
     observation = Observation(name)
     return records.observe(observation, *metrics), observation
 

@@ -24,7 +24,7 @@ from keyflow.operators.transforms import (
 )
 from keyflow.schemas import GREETING_COLUMNS, RECORD_ID
 from keyflow.session import materialize, run_folder
-from keyflow.sources.logs import merge_logs, read_log, table_path
+from keyflow.sources.logs import merge_logs, read_log, spread_for_decode, table_path
 from keyflow.sources.sinks import append_to_log, bulk_publish, to_envelope
 
 GREETING_LOGS = ["greeting_records", "spanish_greeting_records"]
@@ -52,17 +52,21 @@ def is_failure(message: Column | None = None) -> Column:
     return message == F.lit(FAILURE_MESSAGE)
 
 
-def stage_greetings(log: DataFrame) -> DataFrame:
-    """One row per distinct record: decoded Greetings columns, ``status`` and, for rejects, raw value and reason."""
+def classify_greetings(log: DataFrame) -> DataFrame:
+    """Decode every record: Greetings columns, ``status`` and, for rejects, raw value and reason."""
     decoded = decode_greetings(log)
     ok = F.col("reject_reason").isNull()
-    staged = decoded.select(
+    return decoded.select(
         *GREETING_COLUMNS,
         F.when(~ok, F.col("value")).alias("value"),
         F.col("reject_reason").alias("reason"),
         F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
     )
-    return staged.dropDuplicates(RECORD_ID)
+
+
+def stage_greetings(log: DataFrame) -> DataFrame:
+    """One row per distinct record (copies share topic, partition and offset), classified."""
+    return classify_greetings(spread_for_decode(log, RECORD_ID)).dropDuplicates(RECORD_ID)
 
 
 def valid_greetings(staged: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from keyflow.operators.tables import coalesce_changes, latest_values
 from keyflow.operators.transforms import branch
 from keyflow.schemas import ORDER_COLUMNS, RUNNING_MONEY
 from keyflow.session import materialize, run_folder
-from keyflow.sources.logs import read_log, table_path
+from keyflow.sources.logs import read_log, spread_for_decode, table_path
 from keyflow.sources.sinks import append_to_log, to_envelope
 
 ORDERS_LOG = "order_records"
@@ -50,17 +50,21 @@ RUNNING_CHUNK_SECONDS = 3600
 # DataFrame stages
 # ---------------------------------------------------------------------------
 
-def stage_orders(log: DataFrame) -> DataFrame:
-    """One row per distinct record: typed order fields, ``status`` and, for rejects, raw ``value`` and ``reason``."""
+def classify_orders(log: DataFrame) -> DataFrame:
+    """Decode every record: typed order fields, ``status`` and, for rejects, raw ``value`` and ``reason``."""
     decoded = decode_orders(log)
     ok = F.col("reject_reason").isNull()
-    staged = decoded.select(
+    return decoded.select(
         *ORDER_COLUMNS,
         F.when(~ok, F.col("value")).alias("value"),
         F.col("reject_reason").alias("reason"),
         F.when(ok, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
     )
-    return staged.dropDuplicates(ORDER_ID_COLS)
+
+
+def stage_orders(log: DataFrame) -> DataFrame:
+    """One row per distinct record (copies share partition and offset), classified by ``classify_orders``."""
+    return classify_orders(spread_for_decode(log, ORDER_ID_COLS)).dropDuplicates(ORDER_ID_COLS)
 
 
 def valid_orders(staged: DataFrame) -> DataFrame:

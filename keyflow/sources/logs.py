@@ -86,6 +86,22 @@ def distinct_records(log: DataFrame, id_columns: list[str] | None = None) -> Dat
     return log.dropDuplicates(id_columns or RECORD_ID)
 
 
+def spread_for_decode(log: DataFrame, id_columns: list[str] | None = None) -> DataFrame:
+    """Hash-partition raw records on their identity when the scan yields fewer tasks than there are cores.
+
+    Decoding is CPU-bound.  A log landed as a few large row groups scans in
+    a few tasks; spreading it on the identity columns first lets every core
+    decode, and a later de-duplication on the same columns then needs no
+    shuffle of its own.  A large log already scans in many tasks and is
+    returned unchanged, so it is shuffled only after decoding and
+    projection, when rows are smallest.
+    """
+    cores = log.sparkSession.sparkContext.defaultParallelism
+    if log.rdd.getNumPartitions() < cores:
+        return log.repartition(*[F.col(c) for c in (id_columns or RECORD_ID)])
+    return log
+
+
 def keyed(log: DataFrame) -> DataFrame:
     """Records that carry both a key and a value."""
     return log.filter(F.col("key").isNotNull() & F.col("value").isNotNull())

@@ -1,0 +1,52 @@
+"""Per-key state of the streaming as-of join, as a function Spark runs on pandas batches.
+
+Kept apart from the job definition so it can be shipped to executors by
+value: it needs only pandas and the standard library.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+ASOF_OUTPUT = "key string, offset bigint, micros bigint, abbreviation string, description string"
+ASOF_STATE = "versions string, pending string"
+
+
+def asof_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """One call per code and batch: buffer facts, pair those the watermark has passed, prune versions.
+
+    Input rows carry ``_side`` (0 for a description version, 1 for a fact),
+    ``micros`` (record time in epoch microseconds), offset, partition and
+    value.  Versions and pending facts are (micros, offset, partition, value)
+    lists kept as JSON in the group state.
+    """
+    versions, pending = ([], []) if not state.exists else [json.loads(x) for x in state.get]
+    for pdf in batches:
+        rows = zip(pdf["_side"], pdf["micros"], pdf["offset"], pdf["partition"], pdf["value"])
+        for side, t, o, p, v in rows:
+            (versions if side == 0 else pending).append([int(t), int(o), int(p), None if pd.isna(v) else v])
+    watermark = state.getCurrentWatermarkMs() * 1000
+    versions.sort()
+    out, waiting = [], []
+    for fact in pending:
+        if fact[0] >= watermark:
+            waiting.append(fact)
+            continue
+        current = None
+        for version in versions:
+            if version[0] > fact[0]:
+                break
+            current = version
+        if current is not None and current[3] is not None:
+            out.append((key[0], fact[1], fact[0], fact[3], current[3]))
+    settled = [v for v in versions if v[0] < watermark]
+    versions = settled[-1:] + [v for v in versions if v[0] >= watermark]
+    state.update((json.dumps(versions), json.dumps(waiting)))
+    if waiting:
+        state.setTimeoutTimestamp(min(f[0] for f in waiting) // 1000 + 1)
+    if out:
+        yield pd.DataFrame(out, columns=["key", "offset", "micros", "abbreviation", "description"])
