@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.scan import prefix_scan, time_chunk
+from keyflow.session import materialize
 
 # Largest number of rows a lookup table may have to be copied to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -115,7 +116,8 @@ def window_outer_join(left: DataFrame, right: DataFrame, window_seconds: float,
     each left record probes its own bucket and the two neighbours, so every
     pair within the window is found exactly once and a hot key never pairs
     records that are far apart in time.  Unmatched records are found with
-    anti-joins on record identity (``ids``).
+    anti-joins on record identity (``ids``); the matches are written once
+    to the shared checkpoint folder so those three uses do not recompute them.
     """
     ids = ids or ["partition", "offset"]
     width = int(round(window_seconds * 1_000_000))
@@ -130,9 +132,10 @@ def window_outer_join(left: DataFrame, right: DataFrame, window_seconds: float,
               .withColumn("_b", F.explode(F.array(l_bucket - 1, l_bucket, l_bucket + 1))))
     targets = r.filter(F.col(f"r_{key}").isNotNull()).withColumn("_b", r_bucket)
     gap = F.abs(F.unix_micros(F.col(f"l_{ts}")) - F.unix_micros(F.col(f"r_{ts}")))
-    matches = (probes.join(targets, (probes[f"l_{key}"] == targets[f"r_{key}"]) & (probes["_b"] == targets["_b"]))
-               .filter(gap <= width)
-               .drop("_b"))
+    matches = materialize(
+        probes.join(targets, (probes[f"l_{key}"] == targets[f"r_{key}"]) & (probes["_b"] == targets["_b"]))
+        .filter(gap <= width)
+        .drop("_b"))
     matched_l = matches.select(*[F.col(f"l_{c}").alias(f"l_{c}") for c in ids]).distinct()
     matched_r = matches.select(*[F.col(f"r_{c}").alias(f"r_{c}") for c in ids]).distinct()
     lonely_l = l.join(matched_l, [f"l_{c}" for c in ids], "left_anti")

@@ -7,13 +7,16 @@ holding a third of the log would serialise a third of the job.  Here every
 key is cut into ordered *chunks* (for example an hour of event time, or a
 range of offsets):
 
-1. rows are hash-partitioned once on (key, chunk) and copies are dropped
-   inside that same partitioning;
+1. rows are hash-partitioned once on (key, chunk), copies are dropped
+   inside that same partitioning, and the result is written once to the
+   shared checkpoint folder (it keeps its partitioning, and the two uses
+   below read it instead of recomputing the input);
 2. each chunk is reduced to one total (partial aggregation, no new shuffle);
 3. a small window over chunk totals gives each chunk the total of every
    earlier chunk of its key (the *carry*);
 4. the carry is joined back on (key, chunk) and combined with the running
-   value inside the chunk.
+   value inside the chunk.  Every chunk has a carry row, so the join is an
+   inner join and both of its inputs reuse the one shuffle of step 1.
 
 The data itself is shuffled once; only the per-chunk totals move again.
 The chunk column must never decrease along the order within a key.
@@ -24,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.session import materialize
+
 
 def prefix_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
                 sums: dict[str, Column] | None = None,
@@ -32,7 +37,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
                 dedup: list[str] | None = None) -> DataFrame:
     """Add inclusive running aggregates per key, in ``order``.
 
-    :param keys: grouping columns (non-null).
+    :param keys: grouping columns; rows with a null key are dropped.
     :param order: columns giving a strict order within a key.
     :param chunk: non-decreasing along ``order`` within a key; bounds the rows one task scans.
     :param sums: output name -> per-row contribution; the running sum.
@@ -42,12 +47,16 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
     """
     sums, maxes, concats = sums or {}, maxes or {}, concats or {}
     part = [*keys, "_chunk"]
+    for k in keys:
+        df = df.filter(F.col(k).isNotNull())
     base = df.withColumn("_chunk", chunk)
     base = base.withColumns({f"_c_{n}": c for n, c in {**sums, **maxes}.items()})
     base = base.withColumns({f"_c_{n}": c for n, (c, _) in concats.items()})
-    base = base.repartition(*[F.col(c) for c in part])
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    base = base.repartition(partitions, *[F.col(c) for c in part])
     if dedup:
         base = base.dropDuplicates([*part, *dedup])
+    base = materialize(base, keep_partitioning=True)
 
     ordered = F.struct(*[F.col(c) for c in order])
     chunk_aggs = [F.sum(f"_c_{n}").alias(f"_t_{n}") for n in sums]
@@ -65,7 +74,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
     carry_cols += [F.collect_list(f"_t_{n}").over(earlier).alias(f"_p_{n}") for n in concats]
     carry = totals.select(*part, *carry_cols)
 
-    joined = base.join(carry, on=part, how="left")
+    joined = base.join(carry, on=part, how="inner")
     within = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     outputs = {n: F.coalesce(F.col(f"_p_{n}"), F.lit(0)) + F.sum(f"_c_{n}").over(within) for n in sums}
     outputs |= {n: F.greatest(F.col(f"_p_{n}"), F.max(f"_c_{n}").over(within)) for n in maxes}

@@ -62,9 +62,14 @@ def classify_orders(log: DataFrame) -> DataFrame:
     )
 
 
+def decoded_orders(log: DataFrame) -> DataFrame:
+    """Every record classified, copies still present (for steps that drop copies themselves or ignore them)."""
+    return classify_orders(spread_for_decode(log, ORDER_ID_COLS))
+
+
 def stage_orders(log: DataFrame) -> DataFrame:
     """One row per distinct record (copies share partition and offset), classified by ``classify_orders``."""
-    return classify_orders(spread_for_decode(log, ORDER_ID_COLS)).dropDuplicates(ORDER_ID_COLS)
+    return decoded_orders(log).dropDuplicates(ORDER_ID_COLS)
 
 
 def valid_orders(staged: DataFrame) -> DataFrame:
@@ -239,14 +244,14 @@ def orders_revenue_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change stream of the revenue table, one row per valid located order."""
-    orders = valid_orders(stage_orders(_orders_log(spark, data_dir)))
+    """Change stream of the revenue table, one row per valid located order (copies dropped inside the scan)."""
+    orders = valid_orders(decoded_orders(_orders_log(spark, data_dir)))
     return running_revenue(orders).drop("timestamp")
 
 
 def orders_coalesced_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running revenue per group, last value per five-second interval."""
-    orders = valid_orders(stage_orders(_orders_log(spark, data_dir)))
+    orders = valid_orders(decoded_orders(_orders_log(spark, data_dir)))
     return coalesced_revenue(running_revenue(orders))
 
 
@@ -260,8 +265,8 @@ def orders_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_upsert_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of each order id after merging the whole log."""
-    return latest_by_order_id(valid_orders(stage_orders(_orders_log(spark, data_dir))))
+    """Current version of each order id after merging the whole log (a maximum, so copies change nothing)."""
+    return latest_by_order_id(valid_orders(decoded_orders(_orders_log(spark, data_dir))))
 
 
 # ---------------------------------------------------------------------------

@@ -50,16 +50,30 @@ def state_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and cut its lineage.
 
     Later actions read the written data instead of recomputing it, and a
     lost executor does not force the whole plan to run again.
+
+    With ``keep_partitioning`` the written data remembers the hash
+    partitioning it was written with, so joins, aggregates and windows on
+    those columns read it without another shuffle.  Adaptive execution hides
+    that partitioning from the checkpoint, so it is switched off for the
+    duration of the write only.
     """
-    sc = df.sparkSession.sparkContext
+    spark = df.sparkSession
+    sc = spark.sparkContext
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(state_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+        sc.setCheckpointDir(state_root(spark))
+    if not keep_partitioning:
+        return df.checkpoint(eager=True)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
