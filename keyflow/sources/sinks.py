@@ -71,3 +71,8 @@ def bulk_publish(records: DataFrame, topic: str = "", partition: int = 0, delay_
     micros = int(round(delay_seconds * 1_000_000))
     shifted = F.timestamp_micros(F.unix_micros(timestamp) + F.lit(micros))
     return to_envelope(records, key, value, topic, partition, shifted)
+
+
+def print_to_console(lines: DataFrame, num_rows: int = 20) -> None:
+    """Print a batch of console lines (the first ``num_rows``, untruncated) on the driver's standard output."""
+    lines.show(num_rows, truncate=False)

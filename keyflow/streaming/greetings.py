@@ -36,7 +36,7 @@ def _rejects_so_far(spark: SparkSession, rejects_dir: str, batch_id: int) -> int
 
 
 def run_greetings_stream(spark: SparkSession, log_paths: list[str], out_dir: str, max_rejects: int | None = None,
-                         max_files_per_trigger: int | None = None, available_now: bool = True) -> dict[str, str]:
+                         max_files_per_trigger: int | None = None, available_now: bool = True, every: str | None = None) -> dict[str, str]:
     """Run the greetings application continuously; returns the folders it writes.
 
     ``greetings_uppercase`` holds the published records, ``rejects`` the
@@ -62,7 +62,7 @@ def run_greetings_stream(spark: SparkSession, log_paths: list[str], out_dir: str
         publish_batch(topic_metrics(greetings), paths["metrics"], batch_id)
         staged.unpersist()
 
-    run_until_caught_up(stream, f"{out_dir}/_progress", "greetings-app", handler=handle, available_now=available_now)
+    run_until_caught_up(stream, f"{out_dir}/_progress", "greetings-app", handler=handle, available_now=available_now, processing_time=every)
     return paths
 
 

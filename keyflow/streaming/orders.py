@@ -36,7 +36,7 @@ def _deduplicated(stream: DataFrame) -> DataFrame:
 
 
 def run_orders_ingest_stream(spark: SparkSession, log_path: str, out_dir: str,
-                             max_files_per_trigger: int | None = None, available_now: bool = True) -> dict[str, str]:
+                             max_files_per_trigger: int | None = None, available_now: bool = True, every: str | None = None) -> dict[str, str]:
     """Decode the orders log continuously into ``orders`` (typed rows) and ``quarantine`` (rejects with reasons)."""
     use_rocksdb_state(spark)
     paths = {"orders": f"{out_dir}/orders", "quarantine": f"{out_dir}/quarantine"}
@@ -49,13 +49,13 @@ def run_orders_ingest_stream(spark: SparkSession, log_path: str, out_dir: str,
         staged.unpersist()
 
     run_until_caught_up(stream, f"{out_dir}/_progress/ingest", "orders-ingest", handler=handle,
-                        available_now=available_now)
+                        available_now=available_now, processing_time=every)
     return paths
 
 
 def run_orders_revenue_stream(spark: SparkSession, log_path: str, out_dir: str,
-                              max_files_per_trigger: int | None = None, available_now: bool = True
-                              ) -> dict[str, str]:
+                              max_files_per_trigger: int | None = None, available_now: bool = True,
+                              every: str | None = None) -> dict[str, str]:
     """Keep ``orders_revenue`` (order_count, revenue per type and store) current and quarantine rejects.
 
     Two queries share the source: the quarantine appends rejects per batch;
@@ -74,9 +74,9 @@ def run_orders_revenue_stream(spark: SparkSession, log_path: str, out_dir: str,
         publish_batch(batch, paths["orders_revenue"], batch_id)
 
     run_until_caught_up(order_rejects(staged), f"{out_dir}/_progress/quarantine", "orders-quarantine",
-                        handler=quarantine, available_now=available_now)
+                        handler=quarantine, available_now=available_now, processing_time=every)
     run_until_caught_up(revenue_by_type_location(valid_orders(staged)), f"{out_dir}/_progress/revenue",
-                        "orders-revenue", handler=publish, output_mode="update", available_now=available_now)
+                        "orders-revenue", handler=publish, output_mode="update", available_now=available_now, processing_time=every)
     return paths
 
 
@@ -95,7 +95,7 @@ def _start_floors(spark: SparkSession, log_dir: str, floors_path: str) -> DataFr
 
 
 def run_orders_count_from_latest(spark: SparkSession, log_dir: str, out_dir: str,
-                                 available_now: bool = True) -> dict[str, str]:
+                                 available_now: bool = True, every: str | None = None) -> dict[str, str]:
     """Count orders per (order type, store) for records that arrive after the job's first start.
 
     On the first start the job saves the log end (last offset per topic
@@ -118,7 +118,7 @@ def run_orders_count_from_latest(spark: SparkSession, log_dir: str, out_dir: str
         publish_batch(batch, paths["orders_count"], batch_id)
 
     run_until_caught_up(counts, f"{out_dir}/_progress/count", "orders-count", handler=publish,
-                        output_mode="update", available_now=available_now)
+                        output_mode="update", available_now=available_now, processing_time=every)
     return paths
 
 

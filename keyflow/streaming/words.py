@@ -19,15 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.text import longer_than
-from keyflow.plans.word_table import MIN_LENGTH, STORE_NAME, WORD_UPDATES_LOG
+from keyflow.operators.tables import filtered_changes
+from keyflow.plans.word_table import MIN_LENGTH, PRINT_LABEL, STORE_NAME, WORD_UPDATES_LOG
 from keyflow.plans.words import SEPARATOR, WORD_EVENTS_LOG, WORD_ID, word_facts
 from keyflow.session import run_folder
 from keyflow.sources.logs import read_log_stream, table_path
+from keyflow.sources.sinks import print_lines
 from keyflow.streaming.runtime import DELETED_COLUMN, publish_batch, read_table, run_until_caught_up, use_rocksdb_state
 
 
 def run_word_stats_stream(spark: SparkSession, log_path: str, out_dir: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True) -> dict[str, str]:
+                          max_files_per_trigger: int | None = None, available_now: bool = True, every: str | None = None) -> dict[str, str]:
     """Publish the ``count``, ``reduce-words`` and ``aggregate-store`` tables, changed keys per batch."""
     use_rocksdb_state(spark)
     paths = {name: f"{out_dir}/{name}" for name in ["count", "reduce-words", "aggregate-store"]}
@@ -51,7 +53,7 @@ def run_word_stats_stream(spark: SparkSession, log_path: str, out_dir: str,
         stats.unpersist()
 
     run_until_caught_up(state, f"{out_dir}/_progress", "word-aggregates-app", handler=handle,
-                        output_mode="update", available_now=available_now)
+                        output_mode="update", available_now=available_now, processing_time=every)
     return paths
 
 
@@ -64,7 +66,7 @@ def read_word_stats(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def run_word_table_stream(spark: SparkSession, log_path: str, out_dir: str, min_length: int = MIN_LENGTH,
-                          max_files_per_trigger: int | None = None, available_now: bool = True) -> dict[str, str]:
+                          max_files_per_trigger: int | None = None, available_now: bool = True, every: str | None = None) -> dict[str, str]:
     """Keep the ``words-store`` table equal to the filtered words table: upserts and deletions per batch."""
     use_rocksdb_state(spark)
     paths = {STORE_NAME: f"{out_dir}/{STORE_NAME}"}
@@ -77,10 +79,26 @@ def run_word_table_stream(spark: SparkSession, log_path: str, out_dir: str, min_
         publish_batch(changes, paths[STORE_NAME], batch_id)
 
     run_until_caught_up(latest, f"{out_dir}/_progress", "words-table-app", handler=handle,
-                        output_mode="update", available_now=available_now)
+                        output_mode="update", available_now=available_now, processing_time=every)
     return paths
 
 
+def run_word_changelog_console(spark: SparkSession, log_path: str, out_dir: str, min_length: int = MIN_LENGTH,
+                               label: str = PRINT_LABEL, max_files_per_trigger: int | None = None,
+                               available_now: bool = True, every: str | None = None):
+    """Print the filtered words change stream as ``[label]: key, value`` lines on Spark's console sink."""
+    records = read_log_stream(spark, log_path, max_files_per_trigger).filter(F.col("key").isNotNull())
+    changes = filtered_changes(records, longer_than("value", min_length))
+    lines = changes.select(print_lines(changes, label).alias("line"))
+    writer = (lines.writeStream.queryName("words-table-print").format("console").option("truncate", "false")
+              .option("checkpointLocation", f"{out_dir}/_progress_print"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every or "0 seconds")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of landed logs (spark, data_dir) -> DataFrame
 # ---------------------------------------------------------------------------
