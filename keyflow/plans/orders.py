@@ -63,8 +63,16 @@ def classify_orders(log: DataFrame) -> DataFrame:
 
 
 def decoded_orders(log: DataFrame) -> DataFrame:
-    """Every record classified, copies still present (for steps that drop copies themselves or ignore them)."""
-    return classify_orders(spread_for_decode(log, ORDER_ID_COLS))
+    """Every record classified, copies still present (for steps that drop copies themselves or ignore them).
+
+    The decoded records are observed as ``orders-decoded`` (records and
+    rejects seen by each action).  Observing also keeps a later filter on
+    ``status`` above the decoding, so each payload is parsed once instead of
+    once for the filter and again for the columns.
+    """
+    classified = classify_orders(spread_for_decode(log, ORDER_ID_COLS))
+    return classified.observe("orders-decoded", F.count(F.lit(1)).alias("records"),
+                              F.count_if(F.col("status") == "rejected").alias("rejects"))
 
 
 def stage_orders(log: DataFrame) -> DataFrame:
