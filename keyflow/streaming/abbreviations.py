@@ -31,14 +31,15 @@ from keyflow.sources.logs import keyed, read_log, read_log_stream, table_path
 from keyflow.streaming import asof_state
 from keyflow.streaming.asof_state import ASOF_OUTPUT, ASOF_STATE, asof_step
 from keyflow.streaming.runtime import (
-    DELETED_COLUMN, publish_batch, read_appended, read_table, run_until_caught_up, use_rocksdb_state,
+    DELETED_COLUMN, drop_copies, publish_batch, read_appended, read_table, run_until_caught_up, use_rocksdb_state,
 )
 
 RECORD_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 
 
 def run_table_join_stream(spark: SparkSession, abbreviations_path: str, descriptions_path: str, out_dir: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True, every: str | None = None) -> dict[str, str]:
+                          max_files_per_trigger: int | None = None, available_now: bool = True,
+        every: str | None = None) -> dict[str, str]:
     """Keep the ``abbreviation_pairs`` table (key, abbreviation, description) current."""
     use_rocksdb_state(spark)
     paths = {"abbreviation_pairs": f"{out_dir}/abbreviation_pairs"}
@@ -59,13 +60,15 @@ def run_table_join_stream(spark: SparkSession, abbreviations_path: str, descript
         publish_batch(changes, paths["abbreviation_pairs"], batch_id)
 
     run_until_caught_up(latest, f"{out_dir}/_progress", "joins-table-app", handler=handle,
-                        output_mode="update", available_now=available_now, processing_time=every)
+                        output_mode="update",
+                        available_now=available_now, processing_time=every)
     return paths
 
 
 def run_window_join_stream(spark: SparkSession, abbreviations_path: str, descriptions_path: str, out_dir: str,
                            window_seconds: int = JOIN_WINDOW_SECONDS, grace_seconds: int = 0,
-                           max_files_per_trigger: int | None = None, available_now: bool = True, every: str | None = None) -> dict[str, str]:
+                           max_files_per_trigger: int | None = None, available_now: bool = True,
+        every: str | None = None) -> dict[str, str]:
     """Full outer join within ``window_seconds`` (inclusive), appended to ``abbreviation_window_pairs``.
 
     The watermark delay is the window plus the grace period: a record can
@@ -91,18 +94,20 @@ def run_window_join_stream(spark: SparkSession, abbreviations_path: str, descrip
         F.col("l_value").alias("abbreviation"), F.col("r_value").alias("description"),
         F.col("l_timestamp").alias("left_timestamp"), F.col("r_timestamp").alias("right_timestamp"))
     run_until_caught_up(joined, f"{out_dir}/_progress", "joins-window-app",
-                        sink=("parquet", paths["abbreviation_window_pairs"]), available_now=available_now, processing_time=every)
+                        sink=("parquet", paths["abbreviation_window_pairs"]),
+                        available_now=available_now, processing_time=every)
     return paths
 
 
 def run_lookup_stream(spark: SparkSession, abbreviations_path: str, descriptions_path: str, out_dir: str,
                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, max_files_per_trigger: int | None = None,
-                      available_now: bool = True, every: str | None = None) -> dict[str, str]:
+                      available_now: bool = True,
+        every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
     """Enrich each fact from the description table as it stands when its batch runs."""
     use_rocksdb_state(spark)
     paths = {"enriched_abbreviations": f"{out_dir}/enriched_abbreviations"}
-    facts = keyed(read_log_stream(spark, abbreviations_path, max_files_per_trigger)).dropDuplicates(
-        ["partition", "offset"])
+    facts = drop_copies(keyed(read_log_stream(spark, abbreviations_path, max_files_per_trigger)),
+                        ["partition", "offset"], copy_horizon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table = table_snapshot(read_log(spark, descriptions_path), order=TABLE_ORDER).select(
@@ -119,7 +124,8 @@ def run_lookup_stream(spark: SparkSession, abbreviations_path: str, descriptions
 
 def run_asof_stream(spark: SparkSession, abbreviations_path: str, descriptions_path: str, out_dir: str,
                     lateness_seconds: int = 0, max_files_per_trigger: int | None = None,
-                    available_now: bool = True, every: str | None = None) -> dict[str, str]:
+                    available_now: bool = True,
+        every: str | None = None) -> dict[str, str]:
     """Pair each fact with its code's description at the fact's time, emitting facts once event time passes them."""
     use_rocksdb_state(spark)
     paths = {"abbreviation_asof_pairs": f"{out_dir}/abbreviation_asof_pairs"}
@@ -135,7 +141,8 @@ def run_asof_stream(spark: SparkSession, abbreviations_path: str, descriptions_p
         asof_step, ASOF_OUTPUT, ASOF_STATE, "append", GroupStateTimeout.EventTimeTimeout
     ).select("key", "offset", F.timestamp_micros("micros").alias("timestamp"), "abbreviation", "description")
     run_until_caught_up(paired, f"{out_dir}/_progress", "joins-asof-app",
-                        sink=("parquet", paths["abbreviation_asof_pairs"]), available_now=available_now, processing_time=every)
+                        sink=("parquet", paths["abbreviation_asof_pairs"]),
+                        available_now=available_now, processing_time=every)
     return paths
 
 

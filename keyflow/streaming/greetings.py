@@ -25,7 +25,9 @@ from keyflow.plans.greetings import (
 from keyflow.schemas import RECORD_ID
 from keyflow.session import run_folder
 from keyflow.sources.logs import merge_logs, read_log_stream, table_path
-from keyflow.streaming.runtime import BATCH_COLUMN, publish_batch, read_appended, run_until_caught_up, use_rocksdb_state
+from keyflow.streaming.runtime import (
+    BATCH_COLUMN, drop_copies, publish_batch, read_appended, run_until_caught_up, use_rocksdb_state,
+)
 
 
 def _rejects_so_far(spark: SparkSession, rejects_dir: str, batch_id: int) -> int:
@@ -36,7 +38,8 @@ def _rejects_so_far(spark: SparkSession, rejects_dir: str, batch_id: int) -> int
 
 
 def run_greetings_stream(spark: SparkSession, log_paths: list[str], out_dir: str, max_rejects: int | None = None,
-                         max_files_per_trigger: int | None = None, available_now: bool = True, every: str | None = None) -> dict[str, str]:
+                         max_files_per_trigger: int | None = None, available_now: bool = True,
+        every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
     """Run the greetings application continuously; returns the folders it writes.
 
     ``greetings_uppercase`` holds the published records, ``rejects`` the
@@ -47,7 +50,7 @@ def run_greetings_stream(spark: SparkSession, log_paths: list[str], out_dir: str
              "metrics": f"{out_dir}/metrics"}
     merged = merge_logs(*[read_log_stream(spark, p, max_files_per_trigger) for p in log_paths])
     observed, _ = peek(merged, "greetings-input", F.count(F.lit(1)).alias("records"))
-    stream = observed.dropDuplicates(RECORD_ID)
+    stream = drop_copies(observed, RECORD_ID, copy_horizon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = classify_greetings(batch).persist()
@@ -62,7 +65,8 @@ def run_greetings_stream(spark: SparkSession, log_paths: list[str], out_dir: str
         publish_batch(topic_metrics(greetings), paths["metrics"], batch_id)
         staged.unpersist()
 
-    run_until_caught_up(stream, f"{out_dir}/_progress", "greetings-app", handler=handle, available_now=available_now, processing_time=every)
+    run_until_caught_up(stream, f"{out_dir}/_progress", "greetings-app", handler=handle,
+                        available_now=available_now, processing_time=every)
     return paths
 
 

@@ -25,22 +25,23 @@ from keyflow.plans.orders import (
 from keyflow.session import run_folder
 from keyflow.sources.logs import read_log, read_log_stream, table_path
 from keyflow.streaming.runtime import (
-    publish_batch, read_appended, read_table, run_until_caught_up, use_rocksdb_state,
+    drop_copies, publish_batch, read_appended, read_table, run_until_caught_up, use_rocksdb_state,
 )
 
 GROUP_KEYS = ["order_type", "location_id"]
 
 
-def _deduplicated(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(ORDER_ID_COLS)
+def _deduplicated(stream: DataFrame, copy_horizon: str | None) -> DataFrame:
+    return drop_copies(stream, ORDER_ID_COLS, copy_horizon)
 
 
 def run_orders_ingest_stream(spark: SparkSession, log_path: str, out_dir: str,
-                             max_files_per_trigger: int | None = None, available_now: bool = True, every: str | None = None) -> dict[str, str]:
+                             max_files_per_trigger: int | None = None, available_now: bool = True,
+        every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
     """Decode the orders log continuously into ``orders`` (typed rows) and ``quarantine`` (rejects with reasons)."""
     use_rocksdb_state(spark)
     paths = {"orders": f"{out_dir}/orders", "quarantine": f"{out_dir}/quarantine"}
-    stream = _deduplicated(read_log_stream(spark, log_path, max_files_per_trigger))
+    stream = _deduplicated(read_log_stream(spark, log_path, max_files_per_trigger), copy_horizon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = classify_orders(batch).persist()
@@ -55,7 +56,8 @@ def run_orders_ingest_stream(spark: SparkSession, log_path: str, out_dir: str,
 
 def run_orders_revenue_stream(spark: SparkSession, log_path: str, out_dir: str,
                               max_files_per_trigger: int | None = None, available_now: bool = True,
-                              every: str | None = None) -> dict[str, str]:
+                              every: str | None = None,
+        copy_horizon: str | None = None) -> dict[str, str]:
     """Keep ``orders_revenue`` (order_count, revenue per type and store) current and quarantine rejects.
 
     Two queries share the source: the quarantine appends rejects per batch;
@@ -65,7 +67,7 @@ def run_orders_revenue_stream(spark: SparkSession, log_path: str, out_dir: str,
     """
     use_rocksdb_state(spark)
     paths = {"orders_revenue": f"{out_dir}/orders_revenue", "quarantine": f"{out_dir}/quarantine"}
-    staged = classify_orders(_deduplicated(read_log_stream(spark, log_path, max_files_per_trigger)))
+    staged = classify_orders(_deduplicated(read_log_stream(spark, log_path, max_files_per_trigger), copy_horizon))
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         publish_batch(batch, paths["quarantine"], batch_id)
@@ -74,9 +76,11 @@ def run_orders_revenue_stream(spark: SparkSession, log_path: str, out_dir: str,
         publish_batch(batch, paths["orders_revenue"], batch_id)
 
     run_until_caught_up(order_rejects(staged), f"{out_dir}/_progress/quarantine", "orders-quarantine",
-                        handler=quarantine, available_now=available_now, processing_time=every)
+                        handler=quarantine,
+                        available_now=available_now, processing_time=every)
     run_until_caught_up(revenue_by_type_location(valid_orders(staged)), f"{out_dir}/_progress/revenue",
-                        "orders-revenue", handler=publish, output_mode="update", available_now=available_now, processing_time=every)
+                        "orders-revenue", handler=publish, output_mode="update",
+                        available_now=available_now, processing_time=every)
     return paths
 
 
@@ -95,7 +99,8 @@ def _start_floors(spark: SparkSession, log_dir: str, floors_path: str) -> DataFr
 
 
 def run_orders_count_from_latest(spark: SparkSession, log_dir: str, out_dir: str,
-                                 available_now: bool = True, every: str | None = None) -> dict[str, str]:
+                                 available_now: bool = True,
+        every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
     """Count orders per (order type, store) for records that arrive after the job's first start.
 
     On the first start the job saves the log end (last offset per topic
@@ -109,7 +114,7 @@ def run_orders_count_from_latest(spark: SparkSession, log_dir: str, out_dir: str
     stream = read_log_stream(spark, log_dir)
     later = (stream.join(F.broadcast(floors), ["topic", "partition"], "left")
              .filter(F.col("_floor").isNull() | (F.col("offset") > F.col("_floor"))).drop("_floor"))
-    staged = classify_orders(_deduplicated(later))
+    staged = classify_orders(_deduplicated(later, copy_horizon))
     counts = (routed_orders(valid_orders(staged)).filter(F.col("location_id").isNotNull())
               .groupBy(F.col("branch").alias("order_type"), "location_id")
               .agg(F.count(F.lit(1)).alias("order_count")))
@@ -118,7 +123,8 @@ def run_orders_count_from_latest(spark: SparkSession, log_dir: str, out_dir: str
         publish_batch(batch, paths["orders_count"], batch_id)
 
     run_until_caught_up(counts, f"{out_dir}/_progress/count", "orders-count", handler=publish,
-                        output_mode="update", available_now=available_now, processing_time=every)
+                        output_mode="update",
+                        available_now=available_now, processing_time=every)
     return paths
 
 

@@ -27,6 +27,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+def drop_copies(stream: DataFrame, ids: list[str], copy_horizon: str | None = None) -> DataFrame:
+    """Drop copies of a record that arrive in any later batch.
+
+    Without ``copy_horizon`` every record identity is remembered: exact, with
+    state that grows with the number of distinct records (kept in RocksDB).
+    With a horizon such as ``"3 days"`` an identity is forgotten once event
+    time has moved that far past the record, which bounds the state; a record
+    arriving more than the horizon behind the newest event time is then
+    dropped as late, so the horizon must exceed the log's worst lateness.
+    Copies carry the same record time, so adding it to the identity is exact.
+    """
+    if copy_horizon is None:
+        return stream.dropDuplicates(ids)
+    return stream.withWatermark("timestamp", copy_horizon).dropDuplicates([*ids, "timestamp"])
+
+
 def publish_batch(changes: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one batch's changed rows into ``table_dir/batch_id=<id>``, replacing a previous attempt."""
     changes.write.mode("overwrite").parquet(f"{table_dir}/{BATCH_COLUMN}={batch_id}")

@@ -25,15 +25,18 @@ from keyflow.plans.words import SEPARATOR, WORD_EVENTS_LOG, WORD_ID, word_facts
 from keyflow.session import run_folder
 from keyflow.sources.logs import read_log_stream, table_path
 from keyflow.sources.sinks import print_lines
-from keyflow.streaming.runtime import DELETED_COLUMN, publish_batch, read_table, run_until_caught_up, use_rocksdb_state
+from keyflow.streaming.runtime import (
+    DELETED_COLUMN, drop_copies, publish_batch, read_table, run_until_caught_up, use_rocksdb_state,
+)
 
 
 def run_word_stats_stream(spark: SparkSession, log_path: str, out_dir: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True, every: str | None = None) -> dict[str, str]:
+                          max_files_per_trigger: int | None = None, available_now: bool = True,
+        every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
     """Publish the ``count``, ``reduce-words`` and ``aggregate-store`` tables, changed keys per batch."""
     use_rocksdb_state(spark)
     paths = {name: f"{out_dir}/{name}" for name in ["count", "reduce-words", "aggregate-store"]}
-    facts = word_facts(read_log_stream(spark, log_path, max_files_per_trigger)).dropDuplicates(WORD_ID)
+    facts = drop_copies(word_facts(read_log_stream(spark, log_path, max_files_per_trigger)), WORD_ID, copy_horizon)
     state = facts.groupBy("key").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.collect_list(F.struct("offset", "partition", "value")).alias("_values"),
@@ -53,7 +56,8 @@ def run_word_stats_stream(spark: SparkSession, log_path: str, out_dir: str,
         stats.unpersist()
 
     run_until_caught_up(state, f"{out_dir}/_progress", "word-aggregates-app", handler=handle,
-                        output_mode="update", available_now=available_now, processing_time=every)
+                        output_mode="update",
+                        available_now=available_now, processing_time=every)
     return paths
 
 
@@ -66,7 +70,8 @@ def read_word_stats(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 
 
 def run_word_table_stream(spark: SparkSession, log_path: str, out_dir: str, min_length: int = MIN_LENGTH,
-                          max_files_per_trigger: int | None = None, available_now: bool = True, every: str | None = None) -> dict[str, str]:
+                          max_files_per_trigger: int | None = None, available_now: bool = True,
+        every: str | None = None) -> dict[str, str]:
     """Keep the ``words-store`` table equal to the filtered words table: upserts and deletions per batch."""
     use_rocksdb_state(spark)
     paths = {STORE_NAME: f"{out_dir}/{STORE_NAME}"}
@@ -79,7 +84,8 @@ def run_word_table_stream(spark: SparkSession, log_path: str, out_dir: str, min_
         publish_batch(changes, paths[STORE_NAME], batch_id)
 
     run_until_caught_up(latest, f"{out_dir}/_progress", "words-table-app", handler=handle,
-                        output_mode="update", available_now=available_now, processing_time=every)
+                        output_mode="update",
+                        available_now=available_now, processing_time=every)
     return paths
 
 

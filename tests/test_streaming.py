@@ -190,3 +190,16 @@ def test_asof_stream_matches_batch_once_event_time_passes(spark, scratch):
     batch = abbreviations.asof_pairs(left, right).filter(F.col("key") != "S")
     cols = ["key", "offset", "abbreviation", "description"]
     assert rows(streamed, *cols) == rows(batch, *cols)
+
+
+def test_orders_revenue_stream_with_bounded_copy_state(spark, scratch):
+    raw = read_log(spark, table("order_records"))
+    run = fresh(scratch, "orders-horizon")
+    for piece in land_in_parts(raw, 3):
+        write_part(piece, f"{run}/log")
+    paths = order_streams.run_orders_revenue_stream(spark, f"{run}/log", f"{run}/job", max_files_per_trigger=1,
+                                                    copy_horizon="3 days")
+    streamed = read_table(spark, paths["orders_revenue"], ["order_type", "location_id"])
+    batch = orders.revenue_by_type_location(orders.valid_orders(orders.stage_orders(raw)))
+    cols = ["order_type", "location_id", "order_count", "revenue"]
+    assert rows(streamed, *cols) == rows(batch, *cols)
