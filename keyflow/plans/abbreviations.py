@@ -118,7 +118,7 @@ def abbreviation_window_outer_join(spark: SparkSession, data_dir: str) -> DataFr
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the landed tables as views under their names),
+# The same results stated in SQL (DuckDB, over the landed tables as views under their names),
 # used by the tests to check the Spark plans above.
 # ---------------------------------------------------------------------------
 

@@ -22,6 +22,7 @@ from keyflow.sources.sinks import print_lines
 WORD_UPDATES_LOG = "word_updates"
 APP_NAME = "words-table-app"
 STORE_NAME = "words-store"
+# Label printed in front of each change line of the words table.
 PRINT_LABEL = "words-ktable"
 WORD_ORDER = ["offset", "partition"]
 WORD_ID = ["partition", "offset"]
@@ -97,7 +98,7 @@ def word_table_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the landed tables as views under their names),
+# The same results stated in SQL (DuckDB, over the landed tables as views under their names),
 # used by the tests to check the Spark plans above.
 # ---------------------------------------------------------------------------
 
