@@ -53,9 +53,8 @@ def _is_scalar(kind: Column) -> Column:
 
 
 def _unknown(keys: Column, allowed: list[str]) -> Column:
-    """The keys not in ``allowed``."""
-    allowed_arr = F.array(*[F.lit(k) for k in allowed])
-    return F.filter(keys, lambda k: ~F.array_contains(allowed_arr, k))
+    """The keys not in ``allowed`` (``array_except`` keeps this inside generated code)."""
+    return F.array_except(keys, F.array(*[F.lit(k) for k in allowed]))
 
 
 def _parse_object(df: DataFrame, value: str) -> DataFrame:
@@ -64,15 +63,20 @@ def _parse_object(df: DataFrame, value: str) -> DataFrame:
     return parsed.withColumn("_keys", F.map_keys(F.try_variant_get("_v", "$", "map<string,variant>")))
 
 
+# Characters that count as blanks around a payload.
+BLANKS = " \t\n\r\f\u000b"
+
+
 def _envelope_reason(value: Column, v: Column, keys: Column, allowed: list[str]) -> Column:
     """Reasons shared by all payloads, in the order they are checked."""
     unknown = _unknown(keys, allowed)
+    trimmed = F.rtrim(value, F.lit(BLANKS))
     return (F.when(value.isNull(), F.lit("null value"))
-            .when(value.rlike(r"^\s*$"), F.lit("empty text"))
+            .when(F.length(trimmed) == 0, F.lit("empty text"))
             .when(v.isNull(), F.lit("not valid JSON (unparseable, truncated or repeated field)"))
             .when(F.is_variant_null(v), F.lit("JSON null instead of an object"))
             .when(keys.isNull(), F.lit("not a JSON object"))
-            .when(~value.rlike(r"\}\s*$"), F.lit("text after the JSON object"))
+            .when(~trimmed.endswith("}"), F.lit("text after the JSON object"))
             .when(F.size(unknown) > 0, F.concat(F.lit("unknown field: "), F.array_join(unknown, ", "))))
 
 
@@ -109,6 +113,27 @@ def decode_greetings(log: DataFrame, value: str = "value") -> DataFrame:
     return df.withColumn("reject_reason", reason).drop("_v", "_keys", "_msg_kind", "_bad_time")
 
 
+# Merged schema of a line-item array whose elements are all objects (or nulls) with only known
+# fields of scalar kinds; anything else is checked element by element.
+_SIMPLE_ITEMS = (r"^ARRAY<(VOID|OBJECT<((amount: (BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)"
+                 r"|count: (BIGINT|VOID)|item: (STRING|VOID))(, |>))+)>$")
+
+
+def _item_problem(items: Column, money: str) -> Column:
+    """Why a line-item array is invalid, element by element, or null when it is fine."""
+    keys = F.transform(items, lambda e: F.map_keys(F.try_variant_get(e, "$", "map<string,variant>")))
+    not_object = F.exists(F.arrays_zip(items.alias("e"), keys.alias("k")),
+                          lambda z: ~F.is_variant_null(z["e"]) & z["k"].isNull())
+    unknown = F.exists(keys, lambda k: F.size(_unknown(k, LINE_ITEM_KEYS)) > 0)
+    bad_value = F.exists(items, lambda e: (
+        (_present(e, "count") & F.try_variant_get(e, "$.count", "int").isNull())
+        | (_present(e, "amount") & F.try_variant_get(e, "$.amount", money).isNull())
+        | (_present(e, "item") & ~_is_scalar(_kind(e, "item")))))
+    return (F.when(not_object, F.lit("line item is not a JSON object"))
+            .when(unknown, F.lit("unknown line item field"))
+            .when(bad_value, F.lit("line item field of the wrong kind")))
+
+
 def decode_orders(log: DataFrame, value: str = "value", scale: int = 2) -> DataFrame:
     """Decode Order payloads, strictly.
 
@@ -120,45 +145,39 @@ def decode_orders(log: DataFrame, value: str = "value", scale: int = 2) -> DataF
     absent, null or zoneless ISO text (seconds optional).  A quoted integer
     ``orderId`` is read as that integer.  Amounts are rounded half-up to
     ``scale`` decimals; line items keep their order.
+
+    Line items are checked through the merged schema of the array, one
+    string test that stays in generated code; only arrays whose schema is
+    not plainly valid are inspected element by element.
     """
     money = f"decimal(18,{scale})"
+    item_type = f"array<struct<item:string,count:int,amount:{money}>>"
     df = _parse_object(log, value)
     v, keys = F.col("_v"), F.col("_keys")
-    items_raw = F.try_variant_get(v, "$.orderLineItems", "array<variant>")
     ordered, bad_time = _local_date_time(v, "orderedDateTime")
+    items = _field(v, "orderLineItems")
     df = df.withColumns({
         "order_id": F.try_variant_get(v, "$.orderId", "int"),
         "location_id": F.try_variant_get(v, "$.locationId", "string"),
         "final_amount": F.try_variant_get(v, "$.finalAmount", money),
         "order_type": F.try_variant_get(v, "$.orderType", "string"),
-        "_items": items_raw,
+        "order_line_items": F.try_variant_get(v, "$.orderLineItems", item_type),
         "ordered_date_time": ordered,
+        "_items": F.try_variant_get(v, "$.orderLineItems", "array<variant>"),
+        "_items_simple": F.schema_of_variant(items).rlike(_SIMPLE_ITEMS),
         "_type_kind": _kind(v, "orderType"),
         "_bad_id": _present(v, "orderId") & F.try_variant_get(v, "$.orderId", "int").isNull(),
         "_bad_location": _present(v, "locationId") & ~_is_scalar(_kind(v, "locationId")),
         "_amount_present": _present(v, "finalAmount"),
-        "_bad_items": _present(v, "orderLineItems") & items_raw.isNull(),
+        "_bad_items": _present(v, "orderLineItems") & F.try_variant_get(v, "$.orderLineItems", "array<variant>").isNull(),
         "_bad_time": bad_time,
     })
-    item_keys = F.transform(F.col("_items"), lambda e: F.map_keys(F.try_variant_get(e, "$", "map<string,variant>")))
-    df = df.withColumns({
-        "_item_not_object": F.exists(
-            F.arrays_zip(F.col("_items").alias("e"), item_keys.alias("k")),
-            lambda z: ~F.is_variant_null(z["e"]) & z["k"].isNull()),
-        "_item_unknown": F.exists(item_keys, lambda k: F.size(_unknown(k, LINE_ITEM_KEYS)) > 0),
-        "_item_bad_value": F.exists(F.col("_items"), lambda e: (
-            (_present(e, "count") & F.try_variant_get(e, "$.count", "int").isNull())
-            | (_present(e, "amount") & F.try_variant_get(e, "$.amount", money).isNull())
-            | (_present(e, "item") & ~_is_scalar(_kind(e, "item"))))),
-        "order_line_items": F.transform(F.col("_items"), lambda e: F.when(~F.is_variant_null(e), F.struct(
-            F.try_variant_get(e, "$.item", "string").alias("item"),
-            F.try_variant_get(e, "$.count", "int").alias("count"),
-            F.try_variant_get(e, "$.amount", money).alias("amount")))),
-    })
+    df = df.withColumn("_item_problem", F.when(F.col("_items").isNull() | F.col("_items_simple"), F.lit(None))
+                       .otherwise(_item_problem(F.col("_items"), money)))
     order_type = F.col("order_type")
+    problem = F.col("_item_problem")
     reason = (_envelope_reason(F.col(value), v, keys, ORDER_KEYS)
-              .when(F.col("_item_not_object"), F.lit("line item is not a JSON object"))
-              .when(F.col("_item_unknown"), F.lit("unknown line item field"))
+              .when(problem.isNotNull(), problem)
               .when((F.col("_type_kind") != "STRING") | order_type.isNull() | ~order_type.isin(*ORDER_TYPES),
                     F.lit("orderType is not GENERAL or RESTAURANT"))
               .when(F.col("final_amount").isNull() & ~F.col("_amount_present"), F.lit("finalAmount is missing or null"))
@@ -166,11 +185,10 @@ def decode_orders(log: DataFrame, value: str = "value", scale: int = 2) -> DataF
               .when(F.col("_bad_time"), F.lit("orderedDateTime is not zoneless ISO date-time text"))
               .when(F.col("_bad_id"), F.lit("orderId is not an integer"))
               .when(F.col("_bad_location"), F.lit("locationId is not a scalar"))
-              .when(F.col("_bad_items"), F.lit("orderLineItems is not an array"))
-              .when(F.col("_item_bad_value"), F.lit("line item field of the wrong kind")))
+              .when(F.col("_bad_items"), F.lit("orderLineItems is not an array")))
     return (df.withColumn("reject_reason", reason)
-            .drop("_v", "_keys", "_items", "_type_kind", "_bad_id", "_bad_location", "_amount_present",
-                  "_bad_items", "_bad_time", "_item_not_object", "_item_unknown", "_item_bad_value"))
+            .drop("_v", "_keys", "_items", "_items_simple", "_type_kind", "_bad_id", "_bad_location",
+                  "_amount_present", "_bad_items", "_bad_time", "_item_problem"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
