@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from keyflow.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
 from keyflow.operators.tables import table_snapshot
 from keyflow.plans.abbreviations import ABBREVIATIONS_LOG, DESCRIPTIONS_LOG, JOIN_WINDOW_SECONDS, TABLE_ORDER
-from keyflow.session import run_folder
+from keyflow.session import materialize, run_folder
 from keyflow.sources.logs import keyed, read_log, read_log_stream, table_path
 from keyflow.streaming import asof_state
 from keyflow.streaming.asof_state import ASOF_OUTPUT, ASOF_STATE, asof_step
@@ -100,19 +100,29 @@ def run_window_join_stream(spark: SparkSession, abbreviations_path: str, descrip
 
 
 def run_lookup_stream(spark: SparkSession, abbreviations_path: str, descriptions_path: str, out_dir: str,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, max_files_per_trigger: int | None = None,
-                      available_now: bool = True,
-        every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
-    """Enrich each fact from the description table as it stands when its batch runs."""
+                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, refresh_batches: int = 1,
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
+    """Enrich each fact from the description table as it stands when its batch runs.
+
+    The table is rebuilt from the description log every ``refresh_batches``
+    batches (every batch by default), written once to the checkpoint folder,
+    and broadcast when its row count allows; between refreshes batches reuse
+    the written table.
+    """
     use_rocksdb_state(spark)
     paths = {"enriched_abbreviations": f"{out_dir}/enriched_abbreviations"}
     facts = drop_copies(keyed(read_log_stream(spark, abbreviations_path, max_files_per_trigger)),
                         ["partition", "offset"], copy_horizon)
+    current: dict = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table = table_snapshot(read_log(spark, descriptions_path), order=TABLE_ORDER).select(
-            F.col("key").alias("code"), F.col("value").alias("description"))
-        side, _ = sized_broadcast(table, max_broadcast_rows)
+        if "table" not in current or batch_id - current["built_at"] >= refresh_batches:
+            table = table_snapshot(read_log(spark, descriptions_path), order=TABLE_ORDER).select(
+                F.col("key").alias("code"), F.col("value").alias("description"))
+            current["table"], _ = sized_broadcast(materialize(table), max_broadcast_rows)
+            current["built_at"] = batch_id
+        side = current["table"]
         out = batch.join(side, batch["key"] == side["code"]).select(
             "key", "offset", F.col("value").alias("abbreviation"), "description")
         publish_batch(out, paths["enriched_abbreviations"], batch_id)

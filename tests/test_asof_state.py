@@ -1,0 +1,71 @@
+"""The per-key state of the streaming as-of join: facts wait for event time, versions are pruned."""
+
+from __future__ import annotations
+
+import json
+
+import pandas as pd
+
+from keyflow.streaming.asof_state import asof_step
+
+SECOND = 1_000_000
+
+
+class GroupStateStandIn:
+    """Just enough of Spark's GroupState to drive the state function directly."""
+
+    def __init__(self, watermark_ms: int, stored: tuple | None = None):
+        self.watermark_ms, self.stored, self.timeout = watermark_ms, stored, None
+
+    @property
+    def exists(self):
+        return self.stored is not None
+
+    @property
+    def get(self):
+        return self.stored
+
+    def update(self, value):
+        self.stored = value
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout = ms
+
+
+def rows(*records):
+    return pd.DataFrame(records, columns=["_side", "micros", "offset", "partition", "value"])
+
+
+def run(state, *batches):
+    out = list(asof_step(("K",), iter(batches), state))
+    return pd.concat(out) if out else pd.DataFrame(columns=["offset", "description"])
+
+
+def test_facts_wait_for_event_time_and_versions_are_pruned():
+    batch = rows((0, 10 * SECOND, 0, 0, "d10"), (0, 20 * SECOND, 1, 0, "d20"), (0, 30 * SECOND, 2, 0, None),
+                 (1, 15 * SECOND, 0, 0, "f15"), (1, 25 * SECOND, 1, 0, "f25"), (1, 35 * SECOND, 2, 0, "f35"))
+    state = GroupStateStandIn(watermark_ms=0)
+    assert run(state, batch).empty
+    assert state.timeout == 15_000 + 1
+
+    state.watermark_ms = 26_000
+    out = run(state)
+    assert sorted(zip(out["offset"], out["description"])) == [(0, "d10"), (1, "d20")]
+    versions, pending = (json.loads(x) for x in state.stored)
+    assert [v[0] for v in versions] == [20 * SECOND, 30 * SECOND]
+    assert [f[0] for f in pending] == [35 * SECOND]
+
+    state.watermark_ms = 40_000
+    assert run(state).empty
+    versions, pending = (json.loads(x) for x in state.stored)
+    assert [v[0] for v in versions] == [30 * SECOND] and pending == []
+
+
+def test_equal_times_count_as_before():
+    batch = rows((0, 10 * SECOND, 0, 0, "old"), (0, 10 * SECOND, 1, 0, "new"), (1, 10 * SECOND, 0, 0, "f"))
+    state = GroupStateStandIn(watermark_ms=11_000)
+    out = run(state, batch)
+    assert list(out["description"]) == ["new"]

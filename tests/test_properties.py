@@ -11,7 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.operators.aggregates import keyed_stats
+from keyflow.operators.aggregates import keyed_stats, ordered_fold_python
 from keyflow.operators.joins import window_outer_join
 from keyflow.operators.scan import offset_chunk, prefix_scan
 from keyflow.plans import words
@@ -104,3 +104,22 @@ def test_distinct_estimate_within_five_percent(spark):
     assert exact.keys() == estimate.keys()
     worst = max(abs(estimate[k] - exact[k]) / exact[k] for k in exact)
     assert worst <= 0.05, worst
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_python_fold_matches_column_fold(spark, seed):
+    data = random_records(seed)
+    facts = log(spark, "t", data).dropDuplicates(["partition", "offset"])
+    folded = ordered_fold_python(
+        facts, ["key"], ["offset", "partition"], "value",
+        zero=lambda: (0, ""), step=lambda acc, v: (acc[0] + 1, v if len(v) > len(acc[1]) else acc[1]),
+        finish=lambda acc: {"records": acc[0], "longest": acc[1]},
+        schema="key string, records long, longest string")
+    expected = {}
+    for key in {r[0] for r in data}:
+        mine = sorted({r for r in data if r[0] == key}, key=lambda r: (r[3], r[2]))
+        longest = ""
+        for r in mine:
+            longest = r[1] if len(r[1]) > len(longest) else longest
+        expected[key] = (len(mine), longest)
+    assert {r["key"]: (r["records"], r["longest"]) for r in folded.collect()} == expected
