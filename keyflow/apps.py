@@ -67,6 +67,7 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen application."""
     parser = argparse.ArgumentParser(prog="keyflow.apps", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("app", choices=["orders", "greetings", "words", "words-table", "joins"])

@@ -96,18 +96,22 @@ def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def abbreviation_asof_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each abbreviation fact with the description its code had at the fact's time (stream-to-table join)."""
     return asof_pairs(*_logs(spark, data_dir))
 
 
 def abbreviation_global_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each abbreviation fact enriched from the final description table, replicated to every task when small."""
     return global_lookup(*_logs(spark, data_dir))
 
 
 def abbreviation_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current abbreviation table joined with the current description table on the code."""
     return current_pairs(*_logs(spark, data_dir))
 
 
 def abbreviation_table_join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each record of either log, the code's joined pair or its deletion."""
     return pair_changes(*_logs(spark, data_dir))
 
 

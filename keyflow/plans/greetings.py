@@ -70,10 +70,12 @@ def stage_greetings(log: DataFrame) -> DataFrame:
 
 
 def valid_greetings(staged: DataFrame) -> DataFrame:
+    """Decoded greetings that strict decoding accepted."""
     return staged.filter(F.col("status") == "valid").select(*GREETING_COLUMNS)
 
 
 def greeting_rejects(staged: DataFrame) -> DataFrame:
+    """Greeting records strict decoding rejected, with raw value and reason."""
     return staged.filter(F.col("status") == "rejected").select(*RECORD_ID, "key", "value", "reason")
 
 
@@ -205,30 +207,37 @@ def greetings_uppercase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def greetings_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded greetings carrying the failure marker, which the application drops."""
     return failed_greetings(_greetings(spark, data_dir))
 
 
 def greetings_error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct undecodable greeting records against the budget of two, with the outcome."""
     return error_budget(stage_greetings(read_greeting_logs(spark, _paths(data_dir))), DEFAULT_MAX_REJECTS)
 
 
 def greetings_long_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed greetings whose message is longer than ten code points."""
     return long_greetings(_greetings(spark, data_dir))
 
 
 def greetings_map_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greetings with key and message upper-cased together."""
     return upper_key_and_message(_greetings(spark, data_dir))
 
 
 def greetings_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One upper-cased character record per code point of each greeting, same key."""
     return characters(_greetings(spark, data_dir))
 
 
 def greetings_character_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per code point of each greeting, keyed by its upper-cased form."""
     return character_pairs(_greetings(spark, data_dir))
 
 
 def greetings_character_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each character occurs across the published greetings."""
     return character_counts(uppercase(_greetings(spark, data_dir)))
 
 

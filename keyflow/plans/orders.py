@@ -167,6 +167,7 @@ def ingest_orders(spark: SparkSession, log_path: str, out_dir: str) -> str:
 
 
 def read_staged(spark: SparkSession, staged_path: str) -> DataFrame:
+    """The decoded-orders table written by ``ingest_orders``."""
     return spark.read.parquet(staged_path)
 
 

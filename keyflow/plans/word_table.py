@@ -76,6 +76,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words log read as a table: the current word per key."""
     return snapshot(_log(spark, data_dir))
 
 
@@ -86,14 +87,17 @@ def word_table_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_table_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After each keyed update: the key's new filtered value, or null when it left the table."""
     return changelog(_log(spark, data_dir)).drop("timestamp")
 
 
 def word_changelog_print(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filtered words change stream rendered as labelled console lines."""
     return print_changelog(changelog(_log(spark, data_dir)))
 
 
 def word_table_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filtered words changes reduced to each key's last change per five-second interval."""
     return coalesced(changelog(_log(spark, data_dir)))
 
 

@@ -165,20 +165,24 @@ def _paths(data_dir: str) -> tuple[str, str]:
 
 
 def abbreviation_table_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the table-to-table join continuously; return the published joined table."""
     paths = run_table_join_stream(spark, *_paths(data_dir), run_folder(spark, "joins-table"))
     return read_table(spark, paths["abbreviation_pairs"], ["key"])
 
 
 def abbreviation_window_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the five-second outer join continuously; return the pairs and released records."""
     paths = run_window_join_stream(spark, *_paths(data_dir), run_folder(spark, "joins-window"))
     return spark.read.parquet(paths["abbreviation_window_pairs"])
 
 
 def abbreviation_global_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the lookup enrichment continuously; return the enriched facts."""
     paths = run_lookup_stream(spark, *_paths(data_dir), run_folder(spark, "joins-lookup"))
     return read_appended(spark, paths["enriched_abbreviations"])
 
 
 def abbreviation_asof_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the as-of join continuously; return the facts event time has passed."""
     paths = run_asof_stream(spark, *_paths(data_dir), run_folder(spark, "joins-asof"))
     return spark.read.parquet(paths["abbreviation_asof_pairs"])

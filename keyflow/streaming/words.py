@@ -62,6 +62,7 @@ def run_word_stats_stream(spark: SparkSession, log_path: str, out_dir: str,
 
 
 def read_word_stats(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The three published word tables joined per key."""
     count = read_table(spark, paths["count"], ["key"])
     reduced = read_table(spark, paths["reduce-words"], ["key"])
     store = read_table(spark, paths["aggregate-store"], ["key"])
@@ -110,10 +111,12 @@ def run_word_changelog_console(spark: SparkSession, log_path: str, out_dir: str,
 # ---------------------------------------------------------------------------
 
 def word_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the word aggregation continuously; return the published statistics per key."""
     paths = run_word_stats_stream(spark, table_path(data_dir, WORD_EVENTS_LOG), run_folder(spark, "word-stats"))
     return read_word_stats(spark, paths)
 
 
 def word_table_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the words store continuously; return the store's current contents."""
     paths = run_word_table_stream(spark, table_path(data_dir, WORD_UPDATES_LOG), run_folder(spark, "words-store"))
     return read_table(spark, paths[STORE_NAME], ["key"])
