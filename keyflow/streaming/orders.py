@@ -1,8 +1,9 @@
 """The orders application as continuous jobs over the orders log read as a stream.
 
-* ``run_orders_ingest_stream`` appends typed orders and a quarantine, batch by batch.
-* ``run_orders_revenue_stream`` keeps the count-and-revenue table per
-  (order type, store) current, and quarantines rejects per batch.
+* ``run_orders_ingest_stream`` decodes the log once into a table of typed
+  orders and quarantined records, committed exactly once per batch.
+* ``run_orders_revenue_stream`` reads that table as a stream and keeps the
+  count-and-revenue table per (order type, store) current.
 * ``run_orders_count_from_latest`` starts at the log end on its first run and
   afterwards resumes from its saved progress.
 
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from keyflow.plans.orders import (
-    ORDER_ID_COLS, ORDERS_LOG, classify_orders, order_rejects, revenue_by_type_location, routed_orders,
-    valid_orders,
+    ORDER_ID_COLS, ORDERS_LOG, classify_orders, revenue_by_type_location, routed_orders, valid_orders,
 )
+from keyflow.schemas import ENVELOPE, ORDER_COLUMNS
 from keyflow.session import run_folder
 from keyflow.sources.logs import read_log, read_log_stream, table_path
 from keyflow.streaming.runtime import (
-    drop_copies, publish_batch, read_appended, read_table, run_until_caught_up, use_rocksdb_state,
+    drop_copies, publish_batch, read_table, run_until_caught_up, use_rocksdb_state,
 )
 
 GROUP_KEYS = ["order_type", "location_id"]
@@ -35,52 +36,77 @@ def _deduplicated(stream: DataFrame, copy_horizon: str | None) -> DataFrame:
     return drop_copies(stream, ORDER_ID_COLS, copy_horizon)
 
 
+def decoded_schema(spark: SparkSession):
+    """Schema of the decoded-orders table (typed fields, raw value and reason of rejects, status)."""
+    return classify_orders(spark.createDataFrame([], ENVELOPE)).schema
+
+
 def run_orders_ingest_stream(spark: SparkSession, log_path: str, out_dir: str,
                              max_files_per_trigger: int | None = None, available_now: bool = True,
-        every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
-    """Decode the orders log continuously into ``orders`` (typed rows) and ``quarantine`` (rejects with reasons)."""
+                             every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
+    """Decode the orders log continuously into the ``orders_decoded`` table, partitioned by status.
+
+    ``status=valid`` holds the typed orders and ``status=rejected`` the
+    quarantine (raw value and reason).  The table is written by Spark's file
+    sink, which commits each batch's files exactly once, so a retried batch
+    or a restart never adds a row twice, and later jobs can read the table
+    as a stream of committed files.
+    """
     use_rocksdb_state(spark)
-    paths = {"orders": f"{out_dir}/orders", "quarantine": f"{out_dir}/quarantine"}
-    stream = _deduplicated(read_log_stream(spark, log_path, max_files_per_trigger), copy_horizon)
+    paths = {"orders_decoded": f"{out_dir}/orders_decoded"}
+    staged = classify_orders(_deduplicated(read_log_stream(spark, log_path, max_files_per_trigger), copy_horizon))
+    writer = (staged.writeStream.queryName("orders-ingest").format("parquet").partitionBy("status")
+              .option("path", paths["orders_decoded"]).option("checkpointLocation", f"{out_dir}/_progress/ingest")
+              .outputMode("append"))
+    _run(writer, available_now, every)
+    return paths
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        staged = classify_orders(batch).persist()
-        publish_batch(valid_orders(staged), paths["orders"], batch_id)
-        publish_batch(order_rejects(staged), paths["quarantine"], batch_id)
-        staged.unpersist()
 
-    run_until_caught_up(stream, f"{out_dir}/_progress/ingest", "orders-ingest", handler=handle,
-                        available_now=available_now, processing_time=every)
-    return paths
+def _run(writer, available_now: bool, every: str | None):
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        return query
+    return writer.trigger(processingTime=every).start() if every else writer.start()
+
+
+def typed_orders(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The valid, typed orders written by the ingest stream."""
+    return spark.read.parquet(paths["orders_decoded"]).filter(F.col("status") == "valid").select(*ORDER_COLUMNS)
+
+
+def quarantined_orders(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The rejected records written by the ingest stream: partition, offset, raw value and reason."""
+    rows = spark.read.parquet(paths["orders_decoded"]).filter(F.col("status") == "rejected")
+    return rows.select("partition", "offset", "value", "reason")
 
 
 def run_orders_revenue_stream(spark: SparkSession, log_path: str, out_dir: str,
                               max_files_per_trigger: int | None = None, available_now: bool = True,
-                              every: str | None = None,
-        copy_horizon: str | None = None) -> dict[str, str]:
-    """Keep ``orders_revenue`` (order_count, revenue per type and store) current and quarantine rejects.
-
-    Two queries share the source: the quarantine appends rejects per batch;
-    the revenue query is a streaming aggregation whose changed groups are
-    published per batch.  Each has its own progress folder, so either can
-    be stopped and resumed without loss or double counting.
+                              every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
+    """Keep ``orders_revenue`` (order_count, revenue per type and store) current, with a quarantine.
+
+    Two stages: the ingest stream de-duplicates and decodes the log once into
+    the decoded-orders table (valid orders and quarantine); the revenue
+    query reads that table's committed files as a stream and keeps a
+    streaming aggregation whose changed groups are published per batch.
+    Each stage has its own progress folder, so either can be stopped and
+    resumed without loss or double counting.
     """
-    use_rocksdb_state(spark)
-    paths = {"orders_revenue": f"{out_dir}/orders_revenue", "quarantine": f"{out_dir}/quarantine"}
-    staged = classify_orders(_deduplicated(read_log_stream(spark, log_path, max_files_per_trigger), copy_horizon))
-
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, paths["quarantine"], batch_id)
+    paths = run_orders_ingest_stream(spark, log_path, out_dir, max_files_per_trigger, available_now, every,
+                                     copy_horizon)
+    paths["orders_revenue"] = f"{out_dir}/orders_revenue"
+    decoded = (spark.readStream.schema(decoded_schema(spark)).parquet(paths["orders_decoded"])
+               .filter(F.col("status") == "valid"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         publish_batch(batch, paths["orders_revenue"], batch_id)
 
-    run_until_caught_up(order_rejects(staged), f"{out_dir}/_progress/quarantine", "orders-quarantine",
-                        handler=quarantine,
-                        available_now=available_now, processing_time=every)
-    run_until_caught_up(revenue_by_type_location(valid_orders(staged)), f"{out_dir}/_progress/revenue",
-                        "orders-revenue", handler=publish, output_mode="update",
-                        available_now=available_now, processing_time=every)
+    run_until_caught_up(revenue_by_type_location(decoded.select(*ORDER_COLUMNS)), f"{out_dir}/_progress/revenue",
+                        "orders-revenue", handler=publish, output_mode="update", available_now=available_now,
+                        processing_time=every)
     return paths
 
 
@@ -133,9 +159,9 @@ def run_orders_count_from_latest(spark: SparkSession, log_dir: str, out_dir: str
 # ---------------------------------------------------------------------------
 
 def orders_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest stream over the orders log; return the typed table it appended."""
+    """Run the ingest stream over the orders log; return the typed orders it wrote."""
     paths = run_orders_ingest_stream(spark, table_path(data_dir, ORDERS_LOG), run_folder(spark, "orders-ingest"))
-    return read_appended(spark, paths["orders"])
+    return typed_orders(spark, paths)
 
 
 def orders_stream_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def test_orders_revenue_stream_with_restart(spark, scratch):
     batch = orders.revenue_by_type_location(orders.valid_orders(orders.stage_orders(raw)))
     cols = ["order_type", "location_id", "order_count", "revenue"]
     assert rows(streamed, *cols) == rows(batch, *cols)
-    quarantined = read_appended(spark, paths["quarantine"])
+    quarantined = order_streams.quarantined_orders(spark, paths)
     assert quarantined.count() == orders.order_rejects(orders.stage_orders(raw)).count()
 
 
@@ -75,9 +75,9 @@ def test_orders_ingest_stream_matches_batch(spark, scratch):
         write_part(piece, f"{run}/log")
     paths = order_streams.run_orders_ingest_stream(spark, f"{run}/log", f"{run}/job", max_files_per_trigger=1)
     staged = orders.stage_orders(raw)
-    assert rows(read_appended(spark, paths["orders"]), "partition", "offset") == rows(
+    assert rows(order_streams.typed_orders(spark, paths), "partition", "offset") == rows(
         orders.valid_orders(staged), "partition", "offset")
-    assert rows(read_appended(spark, paths["quarantine"]), "partition", "offset", "reason") == rows(
+    assert rows(order_streams.quarantined_orders(spark, paths), "partition", "offset", "reason") == rows(
         orders.order_rejects(staged), "partition", "offset", "reason")
 
 
