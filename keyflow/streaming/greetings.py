@@ -2,10 +2,12 @@
 
 Both logs are read as file streams and merged; copies of a record that
 arrive in different batches are dropped by a stateful de-duplication on
-(topic, partition, offset).  Each batch quarantines its rejects first, then
-counts all rejects so far (from the quarantine, so the count survives
-restarts and a retried batch replaces rather than adds its rejects), and
-fails before publishing any good row once the count exceeds the budget.
+(topic, partition, offset).  Each batch quarantines its rejects first and
+publishes their number as a one-row count under its batch id; the sum of
+those counts is the reject total so far, which survives restarts, counts a
+retried batch once (its folder is replaced) and costs one tiny read per
+batch.  Once the total exceeds the budget the batch fails before it
+publishes any good row.
 Kept greetings are published as Greetings JSON with their source identity,
 one folder per batch, so a retried batch never publishes twice.
 """
@@ -30,9 +32,11 @@ from keyflow.streaming.runtime import (
 )
 
 
-def _rejects_so_far(spark: SparkSession, rejects_dir: str, batch_id: int) -> int:
+def _rejects_so_far(spark: SparkSession, counts_dir: str, batch_id: int) -> int:
+    """Rejects of all batches up to ``batch_id``, summed from the one-row count each batch publishes."""
     try:
-        return spark.read.parquet(rejects_dir).filter(F.col(BATCH_COLUMN) <= batch_id).count()
+        counts = spark.read.parquet(counts_dir).filter(F.col(BATCH_COLUMN) <= batch_id)
+        return counts.agg(F.sum("rejects")).first()[0] or 0
     except AnalysisException:
         return 0
 
@@ -47,15 +51,18 @@ def run_greetings_stream(spark: SparkSession, log_paths: list[str], out_dir: str
     """
     use_rocksdb_state(spark)
     paths = {OUTPUT_TOPIC: f"{out_dir}/{OUTPUT_TOPIC}", "rejects": f"{out_dir}/rejects",
-             "metrics": f"{out_dir}/metrics"}
+             "reject_counts": f"{out_dir}/reject_counts", "metrics": f"{out_dir}/metrics"}
     merged = merge_logs(*[read_log_stream(spark, p, max_files_per_trigger) for p in log_paths])
     observed, _ = peek(merged, "greetings-input", F.count(F.lit(1)).alias("records"))
     stream = drop_copies(observed, RECORD_ID, copy_horizon)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = classify_greetings(batch).persist()
-        publish_batch(greeting_rejects(staged), paths["rejects"], batch_id)
-        rejects = _rejects_so_far(spark, paths["rejects"], batch_id)
+        rejected = greeting_rejects(staged)
+        publish_batch(rejected, paths["rejects"], batch_id)
+        count = spark.createDataFrame([(rejected.count(),)], "rejects long")
+        publish_batch(count, paths["reject_counts"], batch_id)
+        rejects = _rejects_so_far(spark, paths["reject_counts"], batch_id)
         if max_rejects is not None and rejects > max_rejects:
             staged.unpersist()
             raise ErrorBudgetExceeded(f"{rejects} undecodable records exceed the budget of {max_rejects}")

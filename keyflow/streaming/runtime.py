@@ -23,8 +23,13 @@ DELETED_COLUMN = "_deleted"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (off the JVM heap, spilling to local disk, checkpointed)."""
+    """Keep streaming state in RocksDB (off the JVM heap, spilling to local disk, checkpointed).
+
+    Changelog checkpointing uploads each batch's changes instead of a full
+    snapshot, which keeps commit time flat as state grows.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def drop_copies(stream: DataFrame, ids: list[str], copy_horizon: str | None = None) -> DataFrame:
