@@ -123,3 +123,22 @@ def test_python_fold_matches_column_fold(spark, seed):
             longest = r[1] if len(r[1]) > len(longest) else longest
         expected[key] = (len(mine), longest)
     assert {r["key"]: (r["records"], r["longest"]) for r in folded.collect()} == expected
+
+
+def test_user_reduce_equals_hyphen_concatenation(spark):
+    facts = words.word_facts(spark.read.parquet(f"{data_dir('sf0.01')}/word_events.parquet"))
+    assert rows(words.hyphen_reduce(facts), "key", "reduced") == rows(words.reduce_concat(facts), "key", "reduced")
+
+
+def test_user_fold_profile_matches_brute_force(spark):
+    data = random_records(5)
+    out = words.word_profile_fold(words.word_facts(log(spark, "t", data)))
+    expected = {}
+    for key in {r[0] for r in data}:
+        mine = [r[1] for r in sorted({r for r in data if r[0] == key}, key=lambda r: (r[3], r[2]))]
+        longest = None
+        for w in mine:
+            longest = w if longest is None or len(w) > len(longest) else longest
+        expected[key] = (len(mine), sum(len(w) for w in mine), longest, mine[-1])
+    got = {r["key"]: (r["records"], r["characters"], r["longest"], r["last"]) for r in out.collect()}
+    assert got == expected
