@@ -112,24 +112,27 @@ def window_outer_join(left: DataFrame, right: DataFrame, window_seconds: float,
     with a null key never match).  Output columns are the inputs' columns
     prefixed ``l_`` and ``r_``.
 
-    Matching is an equi-join on (key, time bucket of the window's width):
-    each left record probes its own bucket and the two neighbours, so every
-    pair within the window is found exactly once and a hot key never pairs
-    records that are far apart in time.  Unmatched records are found with
+    Matching is an equi-join on (key, time bucket twice the window wide):
+    each left record probes the one or two buckets its window touches, so
+    every pair within the window is found exactly once, the left side is
+    shuffled at most twice over, and a hot key never pairs records that are
+    far apart in time.  Unmatched records are found with
     anti-joins on record identity (``ids``); the matches are written once
     to the shared checkpoint folder so those three uses do not recompute them.
     """
     ids = ids or ["partition", "offset"]
     width = int(round(window_seconds * 1_000_000))
-    bucket_width = max(width, 1)
+    bucket_width = max(2 * width, 1)
     lcols = {c: F.col(c).alias(f"l_{c}") for c in left.columns}
     rcols = {c: F.col(c).alias(f"r_{c}") for c in right.columns}
     l = left.select(*lcols.values())
     r = right.select(*rcols.values())
-    l_bucket = F.floor(F.unix_micros(F.col(f"l_{ts}")) / bucket_width)
+    l_micros = F.unix_micros(F.col(f"l_{ts}"))
+    first = F.floor((l_micros - width) / bucket_width)
+    last = F.floor((l_micros + width) / bucket_width)
     r_bucket = F.floor(F.unix_micros(F.col(f"r_{ts}")) / bucket_width)
     probes = (l.filter(F.col(f"l_{key}").isNotNull())
-              .withColumn("_b", F.explode(F.array(l_bucket - 1, l_bucket, l_bucket + 1))))
+              .withColumn("_b", F.explode(F.sequence(first, last))))
     targets = r.filter(F.col(f"r_{key}").isNotNull()).withColumn("_b", r_bucket)
     gap = F.abs(F.unix_micros(F.col(f"l_{ts}")) - F.unix_micros(F.col(f"r_{ts}")))
     matches = materialize(
