@@ -38,7 +38,7 @@ def _field(v: Column, name: str) -> Column:
 
 
 def _kind(v: Column, name: str) -> Column:
-    """JSON kind of a scalar field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID (JSON null), OBJECT<..>, ARRAY<..>."""
+    """JSON kind of a field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID (JSON null), OBJECT<..>, ARRAY<..>."""
     return F.schema_of_variant(_field(v, name))
 
 
@@ -169,7 +169,8 @@ def decode_orders(log: DataFrame, value: str = "value", scale: int = 2) -> DataF
         "_bad_id": _present(v, "orderId") & F.try_variant_get(v, "$.orderId", "int").isNull(),
         "_bad_location": _present(v, "locationId") & ~_is_scalar(_kind(v, "locationId")),
         "_amount_present": _present(v, "finalAmount"),
-        "_bad_items": _present(v, "orderLineItems") & F.try_variant_get(v, "$.orderLineItems", "array<variant>").isNull(),
+        "_bad_items": _present(v, "orderLineItems")
+                      & F.try_variant_get(v, "$.orderLineItems", "array<variant>").isNull(),
         "_bad_time": bad_time,
     })
     df = df.withColumn("_item_problem", F.when(F.col("_items").isNull() | F.col("_items_simple"), F.lit(None))

@@ -24,3 +24,21 @@ def longer_than(text: Column | str, n: int) -> Column:
     """True when ``text`` has more than ``n`` code points (null for null text)."""
     text = F.col(text) if isinstance(text, str) else text
     return F.length(text) > n
+
+
+# Multi-letter upper-case mappings of the Latin letters and ligatures that occur in text logs:
+# sharp s and the Latin small ligatures ff, fi, fl, ffi, ffl, long s t and st.
+MULTI_LETTER_UPPER = [("ß", "SS"), ("ﬀ", "FF"), ("ﬁ", "FI"), ("ﬂ", "FL"), ("ﬃ", "FFI"), ("ﬄ", "FFL"),
+                      ("ﬅ", "ST"), ("ﬆ", "ST")]
+
+
+def full_upper_sql(expr: str) -> str:
+    """A DuckDB SQL expression upper-casing ``expr`` like Spark's ``upper``.
+
+    DuckDB maps one code point to one code point, so the multi-letter
+    mappings are applied first; used by the SQL statements that state the
+    expected results of queries.
+    """
+    for src, dst in MULTI_LETTER_UPPER:
+        expr = f"replace({expr}, '{src}', '{dst}')"
+    return f"upper({expr})"

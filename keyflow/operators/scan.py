@@ -61,11 +61,9 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
     ordered = F.struct(*[F.col(c) for c in order])
     chunk_aggs = [F.sum(f"_c_{n}").alias(f"_t_{n}") for n in sums]
     chunk_aggs += [F.max(f"_c_{n}").alias(f"_t_{n}") for n in maxes]
-    chunk_aggs += [
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(ordered.alias("o"), F.col(f"_c_{n}").alias("v")))),
-                                 lambda x: x["v"]), sep).alias(f"_t_{n}")
-        for n, (_, sep) in concats.items()
-    ]
+    for n, (_, sep) in concats.items():
+        in_order = F.sort_array(F.collect_list(F.struct(ordered.alias("o"), F.col(f"_c_{n}").alias("v"))))
+        chunk_aggs.append(F.array_join(F.transform(in_order, lambda x: x["v"]), sep).alias(f"_t_{n}"))
     totals = base.groupBy(*part).agg(*chunk_aggs)
 
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)

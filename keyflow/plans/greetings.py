@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.json import decode_greetings, greeting_json
-from keyflow.functions.text import code_points, longer_than
+from keyflow.functions.text import code_points, full_upper_sql, longer_than
 from keyflow.operators.transforms import (
     failures, flat_map_records, flat_map_values, guarded_map, map_records, peek,
 )
@@ -264,15 +264,6 @@ def greetings_bulk_publish(spark: SparkSession, data_dir: str, topic: str = OUTP
 # used by the tests to check the Spark plans above.
 # ---------------------------------------------------------------------------
 
-def _full_upper_sql(x: str) -> str:
-    """DuckDB upper-casing with the Unicode multi-letter mappings it lacks (ß and the Latin ligatures)."""
-    mapped = x
-    for src, dst in [("ß", "SS"), ("ﬀ", "FF"), ("ﬁ", "FI"), ("ﬂ", "FL"), ("ﬃ", "FFI"), ("ﬄ", "FFL"),
-                     ("ﬅ", "ST"), ("ﬆ", "ST")]:
-        mapped = f"replace({mapped}, '{src}', '{dst}')"
-    return f"upper({mapped})"
-
-
 # Distinct records of both greeting logs, before decoding.
 GREETING_RECORDS_SQL = """
 SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM greeting_records
@@ -298,7 +289,8 @@ FROM typed
 WHERE list_has_all(['message', 'timeStamp'], keys) AND msg_kind = 'VARCHAR'
   AND (time_kind IS NULL OR time_kind = 'NULL'
        OR (time_kind = 'VARCHAR'
-           AND regexp_full_match(time_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]{{1,9}})?)?')
+           AND regexp_full_match(time_text,
+                   '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]{{1,9}})?)?')
            AND TRY_CAST(time_text AS TIMESTAMP) IS NOT NULL))
 """
 
@@ -306,7 +298,7 @@ GREETINGS_INGEST_SQL = VALID_GREETINGS_SQL
 
 # Keyed, non-failing greetings with upper-cased messages.
 UPPERCASE_SQL = f"""
-SELECT topic, "partition", "offset", key, {_full_upper_sql("message")} AS message, time_stamp
+SELECT topic, "partition", "offset", key, {full_upper_sql("message")} AS message, time_stamp
 FROM ({VALID_GREETINGS_SQL}) g WHERE key IS NOT NULL AND message <> 'Transient Error'
 """
 
@@ -331,7 +323,7 @@ WHERE key IS NOT NULL AND length(message) > 10
 
 # Key and message upper-cased together.
 MAP_RECORDS_SQL = f"""
-SELECT topic, "partition", "offset", {_full_upper_sql("key")} AS key, {_full_upper_sql("message")} AS message,
+SELECT topic, "partition", "offset", {full_upper_sql("key")} AS key, {full_upper_sql("message")} AS message,
        time_stamp
 FROM ({VALID_GREETINGS_SQL}) g
 """
@@ -344,12 +336,12 @@ FROM (SELECT *, regexp_extract_all(message, '(?s).') AS chars FROM ({VALID_GREET
 # One upper-cased character record per code point, same key.
 CHARACTERS_SQL = f"""
 SELECT topic, "partition", "offset", CAST(position AS INTEGER) AS position, key,
-       {_full_upper_sql("c")} AS character FROM ({_CHARS_SQL}) s
+       {full_upper_sql("c")} AS character FROM ({_CHARS_SQL}) s
 """
 
 # One record per code point keyed by its upper-cased form.
 CHARACTER_PAIRS_SQL = f"""
-SELECT topic, "partition", "offset", CAST(position AS INTEGER) AS position, {_full_upper_sql("c")} AS new_key,
+SELECT topic, "partition", "offset", CAST(position AS INTEGER) AS position, {full_upper_sql("c")} AS new_key,
        c AS new_value FROM ({_CHARS_SQL}) s
 """
 

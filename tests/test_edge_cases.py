@@ -167,8 +167,9 @@ def test_full_unicode_upper_case(spark):
 
 
 def test_code_point_lengths(spark):
-    raw = numbered(spark, "greetings", [("k", json.dumps({"message": "😀😀😀😀😀😀😀😀😀😀"}, ensure_ascii=False)),
-                                        ("k2", json.dumps({"message": "😀😀😀😀😀😀😀😀😀😀😀"}, ensure_ascii=False))])
+    ten, eleven = "😀" * 10, "😀" * 11
+    raw = numbered(spark, "greetings", [("k", json.dumps({"message": ten}, ensure_ascii=False)),
+                                        ("k2", json.dumps({"message": eleven}, ensure_ascii=False))])
     out = greetings.long_greetings(greetings.valid_greetings(greetings.stage_greetings(raw)))
     assert rows(out, "key") == [("k2",)]
 
