@@ -203,3 +203,17 @@ def test_orders_revenue_stream_with_bounded_copy_state(spark, scratch):
     batch = orders.revenue_by_type_location(orders.valid_orders(orders.stage_orders(raw)))
     cols = ["order_type", "location_id", "order_count", "revenue"]
     assert rows(streamed, *cols) == rows(batch, *cols)
+
+
+def test_greetings_budget_counts_rejects_across_restarts(spark, scratch):
+    # Broken payloads made up for the test.
+    first = [("k1", '{"message":"Hello"}', 0, 0, 1), ("k2", "{broken", 0, 1, 2), ("k3", "", 0, 2, 3)]
+    second = [("k4", '{"message":"Hi again"}', 0, 3, 4), ("k5", "not json", 0, 4, 5), ("k6", "[1]", 0, 5, 6)]
+    run = fresh(scratch, "budget-restart")
+    write_part(log(spark, "greetings", first), f"{run}/log")
+    greeting_streams.run_greetings_stream(spark, [f"{run}/log"], f"{run}/job", max_rejects=3)
+    write_part(log(spark, "greetings", second), f"{run}/log")
+    with pytest.raises(Exception, match="4 undecodable records exceed the budget of 3"):
+        greeting_streams.run_greetings_stream(spark, [f"{run}/log"], f"{run}/job", max_rejects=3)
+    published = read_appended(spark, f"{run}/job/greetings_uppercase")
+    assert rows(published, "key") == [("k1",)]
