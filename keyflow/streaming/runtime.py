@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -53,18 +54,60 @@ def publish_batch(changes: DataFrame, table_dir: str, batch_id: int) -> None:
     changes.write.mode("overwrite").parquet(f"{table_dir}/{BATCH_COLUMN}={batch_id}")
 
 
-def read_table(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
-    """The current contents of a table published per batch: the last row per key, deletions dropped."""
+COMPACTED = "_compacted"
+
+
+def _compaction_point(spark: SparkSession, table_dir: str) -> int | None:
+    """The last batch id folded into a finished snapshot, if any (from the snapshot manifest)."""
+    try:
+        return spark.read.parquet(f"{table_dir}/{COMPACTED}/_manifest").agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def _contents(spark: SparkSession, table_dir: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """The last row per key over the newest finished snapshot and the batches after it (up to ``upto``)."""
     rows = spark.read.parquet(table_dir)
+    if upto is not None:
+        rows = rows.filter(F.col(BATCH_COLUMN) <= upto)
+    snapshot_at = _compaction_point(spark, table_dir)
+    if snapshot_at is not None and (upto is None or snapshot_at <= upto):
+        snapshot = spark.read.parquet(f"{table_dir}/{COMPACTED}/upto={snapshot_at}").withColumn(
+            BATCH_COLUMN, F.lit(snapshot_at))
+        rows = rows.filter(F.col(BATCH_COLUMN) > snapshot_at).unionByName(snapshot, allowMissingColumns=True)
     value_cols = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
-    last = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in value_cols])).alias("_last")
-    latest = rows.groupBy(*keys).agg(last)
-    current = latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in value_cols])
+    last = F.max(F.struct(F.col(BATCH_COLUMN).cast("long"), *[F.col(c) for c in value_cols])).alias("_last")
+    current = rows.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in value_cols])
     if DELETED_COLUMN in value_cols:
-        current = current.filter(~F.col(DELETED_COLUMN)).drop(DELETED_COLUMN)
+        current = current.filter(~F.coalesce(F.col(DELETED_COLUMN), F.lit(False))).drop(DELETED_COLUMN)
     return current
 
 
+def read_table(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
+    """The current contents of a table published per batch: the last row per key, deletions dropped.
+
+    When the table has been compacted, the newest finished snapshot stands
+    for every batch up to it, and only later batch folders are read.
+    """
+    return _contents(spark, table_dir, keys)
+
+
+def compact_table(spark: SparkSession, table_dir: str, keys: list[str]) -> int:
+    """Fold every published batch into one snapshot so readers stop scanning all batch folders.
+
+    Writes the contents as of the newest batch id to ``_compacted/upto=<id>``
+    and then records that id in the snapshot manifest; readers only use
+    snapshots recorded there, so a compaction that stops half-way is never
+    read.  Nothing is deleted: batch folders up to the snapshot are simply
+    no longer read.  Safe to run while the stream keeps publishing later
+    batches.  Returns the snapshot's batch id.
+    """
+    upto = int(spark.read.parquet(table_dir).agg(F.max(BATCH_COLUMN)).first()[0])
+    _contents(spark, table_dir, keys, upto).write.mode("overwrite").parquet(f"{table_dir}/{COMPACTED}/upto={upto}")
+    spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{table_dir}/{COMPACTED}/_manifest")
+    return upto
+
+
 def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
     """All rows appended per batch (for append-only outputs such as quarantines and topics)."""
     return spark.read.parquet(table_dir).drop(BATCH_COLUMN)

@@ -20,7 +20,7 @@ from keyflow.streaming import abbreviations as abbreviation_streams
 from keyflow.streaming import greetings as greeting_streams
 from keyflow.streaming import orders as order_streams
 from keyflow.streaming import words as word_streams
-from keyflow.streaming.runtime import read_appended, read_table
+from keyflow.streaming.runtime import compact_table, read_appended, read_table
 
 from conftest import data_dir
 from helpers import log, rows
@@ -217,3 +217,23 @@ def test_greetings_budget_counts_rejects_across_restarts(spark, scratch):
         greeting_streams.run_greetings_stream(spark, [f"{run}/log"], f"{run}/job", max_rejects=3)
     published = read_appended(spark, f"{run}/job/greetings_uppercase")
     assert rows(published, "key") == [("k1",)]
+
+
+def test_compacted_store_reads_the_same(spark, scratch):
+    raw = read_log(spark, table("word_updates"))
+    run = fresh(scratch, "words-compact")
+    pieces = land_in_parts(raw, 4, reverse=True)
+    for piece in pieces[:2]:
+        write_part(piece, f"{run}/log")
+    paths = word_streams.run_word_table_stream(spark, f"{run}/log", f"{run}/job", max_files_per_trigger=1)
+    before = rows(read_table(spark, paths["words-store"], ["key"]), "key", "value")
+    compact_table(spark, paths["words-store"], ["key"])
+    assert rows(read_table(spark, paths["words-store"], ["key"]), "key", "value") == before
+    for piece in pieces[2:]:
+        write_part(piece, f"{run}/log")
+    word_streams.run_word_table_stream(spark, f"{run}/log", f"{run}/job", max_files_per_trigger=1)
+    compact_table(spark, paths["words-store"], ["key"])
+    write_part(pieces[0], f"{run}/log")
+    word_streams.run_word_table_stream(spark, f"{run}/log", f"{run}/job", max_files_per_trigger=1)
+    assert rows(read_table(spark, paths["words-store"], ["key"]), "key", "value") == rows(
+        word_table.filtered(raw), "key", "value")
