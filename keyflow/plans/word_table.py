@@ -39,11 +39,15 @@ def filtered(log: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return table_filter(snapshot(log), longer_than("value", min_length))
 
 
+def changes_with_copies(log: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """The filtered change of every keyed record, copies of records still present."""
+    records = log.filter(F.col("key").isNotNull()).select("key", "partition", "offset", "value", "timestamp")
+    return filtered_changes(records, longer_than("value", min_length))
+
+
 def changelog(log: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """key, partition, offset, value (null: the key left the filtered table), one row per distinct keyed record."""
-    records = log.filter(F.col("key").isNotNull()).select("key", "partition", "offset", "value", "timestamp")
-    changes = filtered_changes(records.dropDuplicates(WORD_ID), longer_than("value", min_length))
-    return changes
+    return changes_with_copies(log, min_length).dropDuplicates(WORD_ID)
 
 
 def print_changelog(changes: DataFrame, label: str = PRINT_LABEL) -> DataFrame:
@@ -97,8 +101,12 @@ def word_changelog_print(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_table_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filtered words changes reduced to each key's last change per five-second interval."""
-    return coalesced(changelog(_log(spark, data_dir)))
+    """Filtered words changes reduced to each key's last change per five-second interval.
+
+    The last change is a maximum, which copies of a record cannot change, so
+    no de-duplication shuffle is needed.
+    """
+    return coalesced(changes_with_copies(_log(spark, data_dir)))
 
 
 # ---------------------------------------------------------------------------
