@@ -110,6 +110,33 @@ def run_orders_revenue_stream(spark: SparkSession, log_path: str, out_dir: str,
     return paths
 
 
+def run_orders_upsert_stream(spark: SparkSession, log_path: str, out_dir: str,
+                             max_files_per_trigger: int | None = None, available_now: bool = True,
+                             every: str | None = None) -> dict[str, str]:
+    """Keep ``orders_by_id`` holding the current version of each order id, upserting changed ids per batch.
+
+    The current version is the valid record with the greatest (timestamp,
+    partition, offset); a streaming maximum per order id keeps it, so copies,
+    replays and late records in any batch leave the same table as one merge
+    of the whole log.  Invalid records never replace a version.
+    """
+    use_rocksdb_state(spark)
+    paths = {"orders_by_id": f"{out_dir}/orders_by_id"}
+    keep = [c for c in ORDER_COLUMNS if c not in ("order_id", "key")]
+    orders = valid_orders(classify_orders(read_log_stream(spark, log_path, max_files_per_trigger)))
+    version = F.struct("timestamp", "partition", "offset", *[c for c in keep if c not in
+                                                             ("timestamp", "partition", "offset")])
+    latest = (orders.filter(F.col("order_id").isNotNull()).groupBy("order_id")
+              .agg(F.max(version).alias("_v")).select("order_id", *[F.col(f"_v.{c}").alias(c) for c in keep]))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(batch, paths["orders_by_id"], batch_id)
+
+    run_until_caught_up(latest, f"{out_dir}/_progress/upsert", "orders-upsert", handler=publish,
+                        output_mode="update", available_now=available_now, processing_time=every)
+    return paths
+
+
 def _start_floors(spark: SparkSession, log_dir: str, floors_path: str) -> DataFrame:
     """Per (topic, partition), the last offset present when the job first started (saved on first start)."""
     try:
@@ -168,3 +195,9 @@ def orders_stream_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the revenue stream over the orders log; return the published revenue table."""
     paths = run_orders_revenue_stream(spark, table_path(data_dir, ORDERS_LOG), run_folder(spark, "orders-revenue"))
     return read_table(spark, paths["orders_revenue"], GROUP_KEYS)
+
+
+def orders_upsert_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the upsert job over the orders log; return the table of current versions per order id."""
+    paths = run_orders_upsert_stream(spark, table_path(data_dir, ORDERS_LOG), run_folder(spark, "orders-upsert"))
+    return read_table(spark, paths["orders_by_id"], ["order_id"])

@@ -237,3 +237,17 @@ def test_compacted_store_reads_the_same(spark, scratch):
     word_streams.run_word_table_stream(spark, f"{run}/log", f"{run}/job", max_files_per_trigger=1)
     assert rows(read_table(spark, paths["words-store"], ["key"]), "key", "value") == rows(
         word_table.filtered(raw), "key", "value")
+
+
+def test_orders_upsert_stream_equals_one_merge(spark, scratch):
+    raw = read_log(spark, table("order_records"))
+    run = fresh(scratch, "orders-upsert")
+    pieces = land_in_parts(raw, 3, reverse=True)
+    write_part(pieces[0], f"{run}/log")
+    order_streams.run_orders_upsert_stream(spark, f"{run}/log", f"{run}/job", max_files_per_trigger=1)
+    for piece in pieces[1:]:
+        write_part(piece, f"{run}/log")
+    paths = order_streams.run_orders_upsert_stream(spark, f"{run}/log", f"{run}/job", max_files_per_trigger=1)
+    cols = ["order_id", "partition", "offset", "final_amount", "order_type", "location_id"]
+    assert rows(read_table(spark, paths["orders_by_id"], ["order_id"]), *cols) == rows(
+        orders.latest_by_order_id(orders.valid_orders(orders.decoded_orders(raw))), *cols)
