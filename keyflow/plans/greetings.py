@@ -196,9 +196,21 @@ def _greetings(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_greetings(stage_greetings(read_greeting_logs(spark, _paths(data_dir))))
 
 
+def ingest_greetings(spark: SparkSession, log_paths: list[str], out_dir: str) -> str:
+    """Decode both logs once into ``out_dir/greetings_decoded``, partitioned by status (valid / rejected).
+
+    ``status=rejected`` is the quarantine: raw value and reason of every
+    distinct record that strict decoding rejects.
+    """
+    path = f"{out_dir}/greetings_decoded"
+    stage_greetings(read_greeting_logs(spark, log_paths)).write.mode("overwrite").partitionBy("status").parquet(path)
+    return path
+
+
 def greetings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded greetings of both logs, one row per distinct valid record."""
-    return _greetings(spark, data_dir)
+    """Decode both logs into the decoded-greetings table (with its quarantine); return the valid greetings."""
+    path = ingest_greetings(spark, _paths(data_dir), run_folder(spark, "greetings-ingest"))
+    return valid_greetings(spark.read.parquet(path))
 
 
 def greetings_uppercase(spark: SparkSession, data_dir: str) -> DataFrame:

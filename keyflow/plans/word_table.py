@@ -17,7 +17,7 @@ from keyflow.functions.text import longer_than
 from keyflow.operators.tables import coalesce_changes, filtered_changes, table_filter, table_snapshot
 from keyflow.session import run_folder
 from keyflow.sources.logs import read_log, table_path
-from keyflow.sources.sinks import print_lines
+from keyflow.sources.sinks import print_lines, print_to_console
 
 WORD_UPDATES_LOG = "word_updates"
 APP_NAME = "words-table-app"
@@ -95,9 +95,15 @@ def word_table_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog(_log(spark, data_dir)).drop("timestamp")
 
 
-def word_changelog_print(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filtered words change stream rendered as labelled console lines."""
-    return print_changelog(changelog(_log(spark, data_dir)))
+def word_changelog_print(spark: SparkSession, data_dir: str, preview_rows: int = 20) -> DataFrame:
+    """The filtered words change stream rendered as labelled console lines.
+
+    The first ``preview_rows`` lines are printed on the driver's console; the
+    returned DataFrame holds every line.
+    """
+    lines = print_changelog(changelog(_log(spark, data_dir)))
+    print_to_console(lines.orderBy("partition", "offset").select("line"), preview_rows)
+    return lines
 
 
 def word_table_coalesced(spark: SparkSession, data_dir: str) -> DataFrame:

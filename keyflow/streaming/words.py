@@ -91,13 +91,19 @@ def run_word_table_stream(spark: SparkSession, log_path: str, out_dir: str, min_
 
 
 def run_word_changelog_console(spark: SparkSession, log_path: str, out_dir: str, min_length: int = MIN_LENGTH,
-                               label: str = PRINT_LABEL, max_files_per_trigger: int | None = None,
+                               label: str = PRINT_LABEL, num_rows: int = 20, max_files_per_trigger: int | None = None,
                                available_now: bool = True, every: str | None = None):
-    """Print the filtered words change stream as ``[label]: key, value`` lines on Spark's console sink."""
+    """Print the filtered words change stream as ``[label]: key, value`` lines on Spark's console sink.
+
+    The console sink brings the printed rows to the driver, so each batch
+    prints at most ``num_rows`` lines; publish the lines to a log or table
+    to keep all of them.
+    """
     records = read_log_stream(spark, log_path, max_files_per_trigger).filter(F.col("key").isNotNull())
     changes = filtered_changes(records, longer_than("value", min_length))
     lines = changes.select(print_lines(changes, label).alias("line"))
     writer = (lines.writeStream.queryName("words-table-print").format("console").option("truncate", "false")
+              .option("numRows", num_rows)
               .option("checkpointLocation", f"{out_dir}/_progress_print"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every or "0 seconds")
     query = writer.start()

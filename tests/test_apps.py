@@ -28,3 +28,11 @@ def test_words_table_stream_from_the_command_line(spark, scratch):
     apps.main(["words-table", "--stream", "--log", log, "--out", out])
     assert rows(read_table(spark, f"{out}/words-store", ["key"]), "key", "value") == rows(
         word_table.filtered(read_log(spark, log)), "key", "value")
+
+
+def test_words_change_lines_print_on_the_console_sink(spark, scratch):
+    from keyflow.streaming.words import run_word_changelog_console
+    log = os.path.join(data_dir("sf0.001"), "word_updates.parquet")
+    query = run_word_changelog_console(spark, log, tempfile.mkdtemp(prefix="print-", dir=scratch), num_rows=5)
+    assert query.exception() is None
+    assert sum(p["numInputRows"] for p in query.recentProgress) > 0
