@@ -171,13 +171,15 @@ def run_greetings_application(spark: SparkSession, log_paths: list[str], out_dir
                               max_rejects: int | None = DEFAULT_MAX_REJECTS) -> DataFrame:
     """Run the greetings application: decode, check the error budget, transform and publish.
 
-    The decoded records are checkpointed once, so the budget check, the
-    published log and the returned rows all read the same materialised
-    data.  When rejects exceed ``max_rejects`` nothing is published.
+    The decoded records are checkpointed once, so the quarantine
+    (``rejects``: raw value and reason), the budget check, the published log
+    and the returned rows all read the same materialised data.  When rejects
+    exceed ``max_rejects`` no greeting is published.
     Returns the published greetings with their source identity.
     """
     spark.sparkContext.setJobGroup(APP_NAME, "greetings application", interruptOnCancel=True)
     staged = materialize(stage_greetings(read_greeting_logs(spark, log_paths)))
+    greeting_rejects(staged).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     check_error_budget(staged, max_rejects)
     kept = uppercase(valid_greetings(staged))
     append_to_log(published_records(kept), f"{out_dir}/topics")
