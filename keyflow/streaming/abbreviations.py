@@ -31,7 +31,8 @@ from keyflow.sources.logs import keyed, read_log, read_log_stream, table_path
 from keyflow.streaming import asof_state
 from keyflow.streaming.asof_state import ASOF_OUTPUT, ASOF_STATE, asof_step
 from keyflow.streaming.runtime import (
-    DELETED_COLUMN, drop_copies, publish_batch, read_appended, read_table, run_until_caught_up, use_rocksdb_state,
+    DELETED_COLUMN, drop_copies, publish_batch, read_appended, read_table, run_until_caught_up,
+    suggested_state_partitions, use_rocksdb_state,
 )
 
 RECORD_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
@@ -61,7 +62,9 @@ def run_table_join_stream(spark: SparkSession, abbreviations_path: str, descript
 
     run_until_caught_up(latest, f"{out_dir}/_progress", "joins-table-app", handler=handle,
                         output_mode="update",
-                        available_now=available_now, processing_time=every)
+                        available_now=available_now, processing_time=every,
+                        state_partitions=suggested_state_partitions(spark, [abbreviations_path,
+                                                                           descriptions_path]))
     return paths
 
 
@@ -95,7 +98,9 @@ def run_window_join_stream(spark: SparkSession, abbreviations_path: str, descrip
         F.col("l_timestamp").alias("left_timestamp"), F.col("r_timestamp").alias("right_timestamp"))
     run_until_caught_up(joined, f"{out_dir}/_progress", "joins-window-app",
                         sink=("parquet", paths["abbreviation_window_pairs"]),
-                        available_now=available_now, processing_time=every)
+                        available_now=available_now, processing_time=every,
+                        state_partitions=suggested_state_partitions(spark, [abbreviations_path,
+                                                                           descriptions_path]))
     return paths
 
 
@@ -128,7 +133,9 @@ def run_lookup_stream(spark: SparkSession, abbreviations_path: str, descriptions
         publish_batch(out, paths["enriched_abbreviations"], batch_id)
 
     run_until_caught_up(facts, f"{out_dir}/_progress", "joins-lookup-app", handler=handle,
-                        available_now=available_now, processing_time=every)
+                        available_now=available_now, processing_time=every,
+                        state_partitions=suggested_state_partitions(spark, [abbreviations_path,
+                                                                           descriptions_path]))
     return paths
 
 
@@ -152,7 +159,9 @@ def run_asof_stream(spark: SparkSession, abbreviations_path: str, descriptions_p
     ).select("key", "offset", F.timestamp_micros("micros").alias("timestamp"), "abbreviation", "description")
     run_until_caught_up(paired, f"{out_dir}/_progress", "joins-asof-app",
                         sink=("parquet", paths["abbreviation_asof_pairs"]),
-                        available_now=available_now, processing_time=every)
+                        available_now=available_now, processing_time=every,
+                        state_partitions=suggested_state_partitions(spark, [abbreviations_path,
+                                                                           descriptions_path]))
     return paths
 
 

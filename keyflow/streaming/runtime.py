@@ -17,12 +17,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from keyflow.schemas import ENVELOPE
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 BATCH_COLUMN = "batch_id"
 DELETED_COLUMN = "_deleted"
 
 
+def suggested_state_partitions(spark: SparkSession, log_paths: list[str]) -> int:
+    """State partitions for a new streaming job, sized to its input.
+
+    Four per input scan split of the logs as they stand, at least one per
+    core, and never more than the session's ``spark.sql.shuffle.partitions``.
+    A small log does not pay for hundreds of state stores, and a large one
+    gets all the configured partitions.  Spark fixes the number at a query's
+    first start and keeps it on restart.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splits = 0
+    for path in log_paths:
+        try:
+            splits += spark.read.schema(ENVELOPE).parquet(path).rdd.getNumPartitions()
+        except AnalysisException:
+            return configured
+    return max(1, min(configured, max(spark.sparkContext.defaultParallelism, 4 * splits)))
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (off the JVM heap, spilling to local disk, checkpointed).
 
@@ -54,6 +75,18 @@ def publish_batch(changes: DataFrame, table_dir: str, batch_id: int) -> None:
     changes.write.mode("overwrite").parquet(f"{table_dir}/{BATCH_COLUMN}={batch_id}")
 
 
+def start_with_partitions(writer, spark: SparkSession, state_partitions: int | None):
+    """Start a stream writer with ``state_partitions`` shuffle partitions (the stream keeps its own copy)."""
+    if not state_partitions:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 COMPACTED = "_compacted"
 
 
@@ -116,14 +149,17 @@ def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
 def run_until_caught_up(stream: DataFrame, checkpoint: str, name: str,
                         handler: Callable[[DataFrame, int], None] | None = None,
                         output_mode: str = "append", sink: tuple[str, str] | None = None,
-                        available_now: bool = True, processing_time: str | None = None):
+                        available_now: bool = True, processing_time: str | None = None,
+                        state_partitions: int | None = None):
     """Start a query with a stable name and checkpoint and, for ``available_now``, wait until it has caught up.
 
     ``handler(batch_df, batch_id)`` makes a ``foreachBatch`` sink; ``sink``
     (format, path) makes a file sink instead.  With ``available_now`` the
     query processes everything present at start (in as many batches as the
     source limits allow) and stops; otherwise it keeps running on the given
-    processing-time trigger and the running query is returned.
+    processing-time trigger and the running query is returned.  A new query
+    gets ``state_partitions`` state partitions (see
+    ``suggested_state_partitions``); a resumed one keeps its own.
     """
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if handler is not None:
@@ -134,7 +170,7 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, name: str,
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    query = writer.start()
+    query = start_with_partitions(writer, stream.sparkSession, state_partitions)
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:

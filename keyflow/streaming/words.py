@@ -26,7 +26,8 @@ from keyflow.session import run_folder
 from keyflow.sources.logs import read_log_stream, table_path
 from keyflow.sources.sinks import print_lines
 from keyflow.streaming.runtime import (
-    DELETED_COLUMN, drop_copies, publish_batch, read_table, run_until_caught_up, use_rocksdb_state,
+    DELETED_COLUMN, drop_copies, publish_batch, read_table, run_until_caught_up, suggested_state_partitions,
+    use_rocksdb_state,
 )
 
 
@@ -57,7 +58,8 @@ def run_word_stats_stream(spark: SparkSession, log_path: str, out_dir: str,
 
     run_until_caught_up(state, f"{out_dir}/_progress", "word-aggregates-app", handler=handle,
                         output_mode="update",
-                        available_now=available_now, processing_time=every)
+                        available_now=available_now, processing_time=every,
+                        state_partitions=suggested_state_partitions(spark, [log_path]))
     return paths
 
 
@@ -86,7 +88,8 @@ def run_word_table_stream(spark: SparkSession, log_path: str, out_dir: str, min_
 
     run_until_caught_up(latest, f"{out_dir}/_progress", "words-table-app", handler=handle,
                         output_mode="update",
-                        available_now=available_now, processing_time=every)
+                        available_now=available_now, processing_time=every,
+                        state_partitions=suggested_state_partitions(spark, [log_path]))
     return paths
 
 
