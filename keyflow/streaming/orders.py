@@ -120,12 +120,17 @@ def run_orders_upsert_stream(spark: SparkSession, log_path: str, out_dir: str,
     The current version is the valid record with the greatest (timestamp,
     partition, offset); a streaming maximum per order id keeps it, so copies,
     replays and late records in any batch leave the same table as one merge
-    of the whole log.  Invalid records never replace a version.
+    of the whole log.  Invalid records never replace a version.  The decoded
+    stream is observed per batch (records, rejects), which also keeps the
+    validity filter from being evaluated inside the scan a second time.
     """
     use_rocksdb_state(spark)
     paths = {"orders_by_id": f"{out_dir}/orders_by_id"}
     keep = [c for c in ORDER_COLUMNS if c not in ("order_id", "key")]
-    orders = valid_orders(classify_orders(read_log_stream(spark, log_path, max_files_per_trigger)))
+    decoded = classify_orders(read_log_stream(spark, log_path, max_files_per_trigger)).observe(
+        "orders-upsert-decoded", F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("status") == "rejected").alias("rejects"))
+    orders = valid_orders(decoded)
     version = F.struct("timestamp", "partition", "offset", *[c for c in keep if c not in
                                                              ("timestamp", "partition", "offset")])
     latest = (orders.filter(F.col("order_id").isNotNull()).groupBy("order_id")
