@@ -2,9 +2,10 @@
 
 ``run_word_stats_stream`` keeps count, hyphen concatenation and distinct set
 per key current.  Records can arrive out of offset order across batches,
-so the state keeps each key's (offset, partition, value) list and the
-concatenation is rebuilt in offset order for every changed key; the
-distinct set and count are ordinary streaming aggregates.
+so state is kept per (key, offset chunk): each chunk's words in offset
+order and its distinct words.  Batches publish their changed chunks and
+readers combine a key's chunks in chunk order, so no state row and no
+batch's work grows with a hot key.
 
 ``run_word_table_stream`` keeps the filtered words table in the
 ``words-store`` table.  The latest value per key is a streaming maximum,
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from keyflow.functions.text import longer_than
 from keyflow.operators.tables import filtered_changes
 from keyflow.plans.word_table import MIN_LENGTH, PRINT_LABEL, STORE_NAME, WORD_UPDATES_LOG
-from keyflow.plans.words import SEPARATOR, WORD_EVENTS_LOG, WORD_ID, word_facts
+from keyflow.operators.scan import offset_chunk
+from keyflow.plans.words import CHUNK_OFFSETS, SEPARATOR, WORD_EVENTS_LOG, WORD_ID, word_facts
 from keyflow.session import run_folder
 from keyflow.sources.logs import read_log_stream, table_path
 from keyflow.sources.sinks import print_lines
@@ -31,45 +33,54 @@ from keyflow.streaming.runtime import (
 )
 
 
-def run_word_stats_stream(spark: SparkSession, log_path: str, out_dir: str,
+def run_word_stats_stream(spark: SparkSession, log_path: str, out_dir: str, chunk_offsets: int = CHUNK_OFFSETS,
                           max_files_per_trigger: int | None = None, available_now: bool = True,
-        every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
-    """Publish the ``count``, ``reduce-words`` and ``aggregate-store`` tables, changed keys per batch."""
+                          every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
+    """Keep per-key word statistics current, publishing the changed (key, offset chunk) parts per batch.
+
+    State is kept per key and range of ``chunk_offsets`` offsets, so no state
+    row grows with a hot key.  Each batch publishes, for every chunk it
+    changed, the chunk's record count, its upper-cased words joined in
+    offset order, its first word and its distinct words; ``read_word_stats``
+    combines a key's chunks into ``count``, ``reduce-words`` and
+    ``aggregate-store`` rows.  Records may arrive out of offset order: a late
+    record updates its own chunk, and chunks are joined in chunk order.
+    """
     use_rocksdb_state(spark)
-    paths = {name: f"{out_dir}/{name}" for name in ["count", "reduce-words", "aggregate-store"]}
+    paths = {"word-chunks": f"{out_dir}/word-chunks"}
     facts = drop_copies(word_facts(read_log_stream(spark, log_path, max_files_per_trigger)), WORD_ID, copy_horizon)
-    state = facts.groupBy("key").agg(
-        F.count(F.lit(1)).alias("record_count"),
+    state = facts.withColumn("chunk", offset_chunk("offset", chunk_offsets)).groupBy("key", "chunk").agg(
+        F.count(F.lit(1)).alias("n"),
         F.collect_list(F.struct("offset", "partition", "value")).alias("_values"),
         F.collect_set("value").alias("_set"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ordered = F.sort_array(F.col("_values"))
-        joined = F.array_join(F.transform(ordered, lambda x: F.upper(x["value"])), SEPARATOR)
-        stats = batch.select(
-            "key", "record_count",
-            F.when(F.col("record_count") == 1, ordered[0]["value"]).otherwise(joined).alias("reduced"),
-            F.array_sort("_set").alias("value_list"),
-            F.col("record_count").alias("running_count")).persist()
-        publish_batch(stats.select("key", "record_count"), paths["count"], batch_id)
-        publish_batch(stats.select("key", "reduced"), paths["reduce-words"], batch_id)
-        publish_batch(stats.select("key", "value_list", "running_count"), paths["aggregate-store"], batch_id)
-        stats.unpersist()
+        parts = batch.select(
+            "key", "chunk", "n",
+            F.array_join(F.transform(ordered, lambda x: F.upper(x["value"])), SEPARATOR).alias("part"),
+            ordered[0]["value"].alias("first"),
+            F.array_sort("_set").alias("value_set"))
+        publish_batch(parts, paths["word-chunks"], batch_id)
 
     run_until_caught_up(state, f"{out_dir}/_progress", "word-aggregates-app", handler=handle,
-                        output_mode="update",
-                        available_now=available_now, processing_time=every,
+                        output_mode="update", available_now=available_now, processing_time=every,
                         state_partitions=suggested_state_partitions(spark, [log_path]))
     return paths
 
 
 def read_word_stats(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """The three published word tables joined per key."""
-    count = read_table(spark, paths["count"], ["key"])
-    reduced = read_table(spark, paths["reduce-words"], ["key"])
-    store = read_table(spark, paths["aggregate-store"], ["key"])
-    return count.join(reduced, "key").join(store, "key").select(
-        "key", "record_count", "reduced", "value_list", "running_count")
+    """key, record_count, reduced, value_list, running_count combined from the published chunks."""
+    chunks = read_table(spark, paths["word-chunks"], ["key", "chunk"])
+    stats = chunks.groupBy("key").agg(
+        F.sum("n").alias("record_count"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("chunk", "part"))), lambda x: x["part"]),
+                     SEPARATOR).alias("_joined"),
+        F.min_by("first", "chunk").alias("_first"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("value_set")))).alias("value_list"))
+    reduced = F.when(F.col("record_count") == 1, F.col("_first")).otherwise(F.col("_joined"))
+    return stats.select("key", F.col("record_count").cast("long"), reduced.alias("reduced"), "value_list",
+                        F.col("record_count").cast("long").alias("running_count"))
 
 
 def run_word_table_stream(spark: SparkSession, log_path: str, out_dir: str, min_length: int = MIN_LENGTH,

@@ -251,3 +251,15 @@ def test_orders_upsert_stream_equals_one_merge(spark, scratch):
     cols = ["order_id", "partition", "offset", "final_amount", "order_type", "location_id"]
     assert rows(read_table(spark, paths["orders_by_id"], ["order_id"]), *cols) == rows(
         orders.latest_by_order_id(orders.valid_orders(orders.decoded_orders(raw))), *cols)
+
+
+def test_word_stats_stream_with_many_chunks_per_key(spark, scratch):
+    raw = read_log(spark, table("word_events"))
+    run = fresh(scratch, "word-stats-chunks")
+    for piece in land_in_parts(raw, 4, reverse=True):
+        write_part(piece, f"{run}/log")
+    paths = word_streams.run_word_stats_stream(spark, f"{run}/log", f"{run}/job", chunk_offsets=8,
+                                               max_files_per_trigger=1)
+    cols = ["key", "record_count", "reduced", "value_list", "running_count"]
+    assert rows(word_streams.read_word_stats(spark, paths), *cols) == rows(
+        words.word_stats(words.word_facts(raw)), *cols)
