@@ -175,7 +175,9 @@ def run_orders_count_from_latest(spark: SparkSession, log_dir: str, out_dir: str
     stream = read_log_stream(spark, log_dir)
     later = (stream.join(F.broadcast(floors), ["topic", "partition"], "left")
              .filter(F.col("_floor").isNull() | (F.col("offset") > F.col("_floor"))).drop("_floor"))
-    staged = classify_orders(_deduplicated(later, copy_horizon))
+    staged = classify_orders(_deduplicated(later, copy_horizon)).observe(
+        "orders-count-decoded", F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("status") == "rejected").alias("rejects"))
     counts = (routed_orders(valid_orders(staged)).filter(F.col("location_id").isNotNull())
               .groupBy(F.col("branch").alias("order_type"), "location_id")
               .agg(F.count(F.lit(1)).alias("order_count")))
