@@ -58,9 +58,19 @@ def _unknown(keys: Column, allowed: list[str]) -> Column:
 
 
 def _parse_object(df: DataFrame, value: str) -> DataFrame:
-    """Adds ``_v`` (the parsed payload) and ``_keys`` (its top-level field names, null unless an object)."""
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(value)))
-    return parsed.withColumn("_keys", F.map_keys(F.try_variant_get("_v", "$", "map<string,variant>")))
+    """Adds ``_v`` (the parsed payload), ``_extra`` and ``_keys``.
+
+    The payload is parsed as the only element of a JSON array, so any text
+    after the first JSON value (other than blanks) makes the whole parse
+    fail instead of being ignored, and a second value shows up as a second
+    element (``_extra``).  ``_keys`` are the top-level field names, null
+    unless the payload is an object.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    parsed = df.withColumn("_w", wrapped)
+    parsed = parsed.withColumns({"_v": F.variant_get("_w", "$[0]", "variant"),
+                                 "_extra": F.variant_get("_w", "$[1]", "variant").isNotNull()})
+    return parsed.withColumn("_keys", F.map_keys(F.try_variant_get("_v", "$", "map<string,variant>"))).drop("_w")
 
 
 # Characters that count as blanks around a payload.
@@ -70,13 +80,12 @@ BLANKS = " \t\n\r\f\u000b"
 def _envelope_reason(value: Column, v: Column, keys: Column, allowed: list[str]) -> Column:
     """Reasons shared by all payloads, in the order they are checked."""
     unknown = _unknown(keys, allowed)
-    trimmed = F.rtrim(value, F.lit(BLANKS))
     return (F.when(value.isNull(), F.lit("null value"))
-            .when(F.length(trimmed) == 0, F.lit("empty text"))
-            .when(v.isNull(), F.lit("not valid JSON (unparseable, truncated or repeated field)"))
+            .when(F.length(F.rtrim(value, F.lit(BLANKS))) == 0, F.lit("empty text"))
+            .when(v.isNull(), F.lit("not valid JSON (unparseable, truncated, text after the value or repeated field)"))
+            .when(F.col("_extra"), F.lit("more than one JSON value"))
             .when(F.is_variant_null(v), F.lit("JSON null instead of an object"))
             .when(keys.isNull(), F.lit("not a JSON object"))
-            .when(~trimmed.endswith("}"), F.lit("text after the JSON object"))
             .when(F.size(unknown) > 0, F.concat(F.lit("unknown field: "), F.array_join(unknown, ", "))))
 
 
@@ -110,7 +119,7 @@ def decode_greetings(log: DataFrame, value: str = "value") -> DataFrame:
               .when(F.col("_msg_kind").isNull() | (F.col("_msg_kind") == "VOID"), F.lit("message is missing or null"))
               .when(F.col("_msg_kind") != "STRING", F.lit("message is not a string"))
               .when(F.col("_bad_time"), F.lit("timeStamp is not zoneless ISO date-time text")))
-    return df.withColumn("reject_reason", reason).drop("_v", "_keys", "_msg_kind", "_bad_time")
+    return df.withColumn("reject_reason", reason).drop("_v", "_extra", "_keys", "_msg_kind", "_bad_time")
 
 
 # Merged schema of a line-item array whose elements are all objects (or nulls) with only known
@@ -188,7 +197,7 @@ def decode_orders(log: DataFrame, value: str = "value", scale: int = 2) -> DataF
               .when(F.col("_bad_location"), F.lit("locationId is not a scalar"))
               .when(F.col("_bad_items"), F.lit("orderLineItems is not an array")))
     return (df.withColumn("reject_reason", reason)
-            .drop("_v", "_keys", "_items", "_items_simple", "_type_kind", "_bad_id", "_bad_location",
+            .drop("_v", "_extra", "_keys", "_items", "_items_simple", "_type_kind", "_bad_id", "_bad_location",
                   "_amount_present", "_bad_items", "_bad_time", "_item_problem"))
 
 
