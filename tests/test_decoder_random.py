@@ -1,4 +1,4 @@
-"""The strict order decoder agrees with a plain-Python validator on randomly damaged payloads.
+"""The strict order and greetings decoders agree with plain-Python validators on randomly damaged payloads.
 
 Every payload here is made up for the test: a valid order is damaged in the
 ways real logs are (missing or null fields, extra fields, quoted numbers,
@@ -17,7 +17,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from keyflow.functions.json import decode_orders
+from keyflow.functions.json import decode_greetings, decode_orders
 
 from helpers import numbered
 
@@ -144,3 +144,60 @@ def test_decoder_agrees_with_plain_rules(spark, seed):
         if got != want:
             mismatches.append((payload, want, got, row["reject_reason"]))
     assert not mismatches, mismatches[:5]
+
+
+def expected_greeting(text):
+    """(message, time_stamp) of an accepted Greetings payload, or None when it must be rejected."""
+    if text is None or not text.strip():
+        return None
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict) or not set(obj) <= {"message", "timeStamp"}:
+        return None
+    if not isinstance(obj.get("message"), str):
+        return None
+    try:
+        when = None if obj.get("timeStamp") is None else local_time(obj["timeStamp"])
+    except ValueError:
+        return None
+    return obj["message"], when
+
+
+def damaged_greetings(seed: int, n: int) -> list[str | None]:
+    rnd = random.Random(seed)
+    out = []
+    for _ in range(n):
+        greeting = {"message": rnd.choice(["Hello there", "¡Hola!", "straße", "😀 hi", "", "Transient Error"]),
+                    "timeStamp": "2026-10-05T10:11:12.5"}
+        damage = rnd.randrange(12)
+        if damage == 1:
+            del greeting[rnd.choice(["message", "timeStamp"])]
+        elif damage == 2:
+            greeting[rnd.choice(["message", "timeStamp"])] = None
+        elif damage == 3:
+            greeting["lang"] = "en"
+        elif damage == 4:
+            greeting["message"] = rnd.choice([5, ["a"], {"a": 1}, True])
+        elif damage == 5:
+            greeting["timeStamp"] = rnd.choice(["2026-10-05T10:11:12Z", "2026-10-05T10:11", "10:11", 7])
+        text = json.dumps(greeting, ensure_ascii=rnd.random() < 0.5)
+        if damage == 6:
+            text = text[: rnd.randrange(1, len(text) - 1)]
+        elif damage == 7:
+            text = rnd.choice(["", "null", "Hello there", "[1]", None, text + "}", text + " \n"])
+        out.append(text)
+    return out
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_greeting_decoder_agrees_with_plain_rules(spark, seed):
+    payloads = damaged_greetings(seed=seed, n=300)
+    decoded = decode_greetings(numbered(spark, "greetings", [("k", p) for p in payloads])).orderBy("offset").collect()
+    mismatches = []
+    for payload, row in zip(payloads, decoded):
+        got = None if row["reject_reason"] is not None else (row["message"], row["time_stamp"])
+        if got != expected_greeting(payload):
+            mismatches.append((payload, expected_greeting(payload), got, row["reject_reason"]))
+    assert not mismatches, mismatches[:5]
