@@ -1,8 +1,9 @@
 """Strict JSON decoding and encoding of log payloads, entirely in Spark SQL.
 
 Decoding parses each payload once into a VARIANT and reads every field from
-it, so the whole check runs inside whole-stage code generation with no
-Python in the path.  A record is accepted only when its payload is one JSON
+it, so the checks run inside whole-stage code generation with no Python in
+the path; only line-item arrays whose merged schema is unusual are
+inspected element by element, in a separate interpreted projection.  A record is accepted only when its payload is one JSON
 object with known fields of the right kinds; every other record keeps its
 raw text and gets a short reason (``reject_reason``), so decoders split a
 log into typed rows and a quarantine without losing anything.
