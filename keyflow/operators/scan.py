@@ -34,9 +34,13 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
                 sums: dict[str, Column] | None = None,
                 maxes: dict[str, Column] | None = None,
                 concats: dict[str, tuple[Column, str]] | None = None,
-                dedup: list[str] | None = None) -> DataFrame:
+                dedup: list[str] | None = None, keep_chunk: bool = False) -> DataFrame:
     """Add inclusive running aggregates per key, in ``order``.
 
+    With ``keep_chunk`` the output keeps ``_chunk``; the rows are still
+    hash-partitioned on (keys, ``_chunk``), so a later grouping that includes
+    those columns needs no shuffle.
+
     :param keys: grouping columns; rows with a null key are dropped.
     :param order: columns giving a strict order within a key.
     :param chunk: non-decreasing along ``order`` within a key; bounds the rows one task scans.
@@ -79,7 +83,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
     for n, (_, sep) in concats.items():
         before = F.when(F.size(f"_p_{n}") > 0, F.array_join(f"_p_{n}", sep))
         outputs[n] = F.concat_ws(sep, before, F.array_join(F.collect_list(f"_c_{n}").over(within), sep))
-    internal = ["_chunk", *[c for n in [*sums, *maxes, *concats] for c in (f"_c_{n}", f"_p_{n}")]]
+    internal = [*([] if keep_chunk else ["_chunk"]),
+                *[c for n in [*sums, *maxes, *concats] for c in (f"_c_{n}", f"_p_{n}")]]
     return joined.withColumns(outputs).drop(*internal)
 
 

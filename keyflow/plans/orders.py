@@ -115,11 +115,13 @@ def revenue_records(orders: DataFrame) -> DataFrame:
     return routed.select("partition", "offset", topic.alias("target_topic"), "key", "location_id", "final_amount")
 
 
-def running_revenue(orders: DataFrame, chunk_seconds: int = RUNNING_CHUNK_SECONDS) -> DataFrame:
+def running_revenue(orders: DataFrame, chunk_seconds: int = RUNNING_CHUNK_SECONDS,
+                    keep_chunk: bool = False) -> DataFrame:
     """After each valid order, its (order_type, location_id) group's order count and revenue so far.
 
     Orders are taken in (timestamp, partition, offset) order.  ``orders`` may
-    still hold copies; they are dropped inside the scan's own shuffle.
+    still hold copies; they are dropped inside the scan's own shuffle.  With
+    ``keep_chunk`` the rows keep the event-time chunk they were scanned in.
     """
     located = orders.filter(F.col("location_id").isNotNull()).select(
         "partition", "offset", "timestamp", "order_type", "location_id", "final_amount")
@@ -127,17 +129,28 @@ def running_revenue(orders: DataFrame, chunk_seconds: int = RUNNING_CHUNK_SECOND
         located, ["order_type", "location_id"], ["timestamp", "partition", "offset"],
         time_chunk("timestamp", chunk_seconds),
         sums={"running_order_count": F.lit(1).cast("long"), "running_order_revenue": F.col("final_amount")},
-        dedup=ORDER_ID_COLS)
+        dedup=ORDER_ID_COLS, keep_chunk=keep_chunk)
     return scanned.select("partition", "offset", "timestamp", "order_type", "location_id",
                           F.col("running_order_count").cast("long"),
-                          F.col("running_order_revenue").cast(RUNNING_MONEY))
+                          F.col("running_order_revenue").cast(RUNNING_MONEY),
+                          *(["_chunk"] if keep_chunk else []))
 
 
-def coalesced_revenue(running: DataFrame, interval_seconds: int = 5) -> DataFrame:
-    """Running revenue emitted at most once per epoch-aligned interval: the group's last value in it."""
-    return coalesce_changes(running, ["order_type", "location_id"], "timestamp",
-                            ["timestamp", "partition", "offset"], interval_seconds,
-                            ["running_order_count", "running_order_revenue"])
+def coalesced_revenue(running: DataFrame, interval_seconds: int = 5,
+                      chunk_seconds: int = RUNNING_CHUNK_SECONDS) -> DataFrame:
+    """Running revenue emitted at most once per epoch-aligned interval: the group's last value in it.
+
+    When ``running`` keeps its scan chunk and the chunk width is a multiple
+    of the interval, every interval lies inside one chunk, so grouping by the
+    chunk as well gives the same groups and reuses the scan's partitioning
+    instead of shuffling the running rows again.
+    """
+    keys = ["order_type", "location_id"]
+    if "_chunk" in running.columns and chunk_seconds % interval_seconds == 0:
+        keys.append("_chunk")
+    out = coalesce_changes(running, keys, "timestamp", ["timestamp", "partition", "offset"], interval_seconds,
+                           ["running_order_count", "running_order_revenue"])
+    return out.drop("_chunk")
 
 
 def latest_by_order_id(orders: DataFrame) -> DataFrame:
@@ -261,7 +274,7 @@ def orders_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_coalesced_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running revenue per group, last value per five-second interval."""
     orders = valid_orders(decoded_orders(_orders_log(spark, data_dir)))
-    return coalesced_revenue(running_revenue(orders))
+    return coalesced_revenue(running_revenue(orders, keep_chunk=True))
 
 
 def orders_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
