@@ -18,6 +18,7 @@ Subpackages:
 * ``keyflow.plans``     – the batch applications (orders, greetings, words,
   word table, abbreviations), one function per published result.
 * ``keyflow.streaming`` – the continuous versions of those applications.
+* ``keyflow.apps``      – command-line entry point that starts one named application.
 """
 
 __version__ = "0.1.0"
