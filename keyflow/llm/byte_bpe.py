@@ -12,15 +12,14 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.arrow_columns import with_column
 from keyflow.llm.byte_letters import LETTERS, to_letters
 
 # How byte-level vocabularies split text before merging.
@@ -203,26 +202,6 @@ def _encoder(path: str) -> BytePairEncoder:
     return _ENCODERS[path]
 
 
-def _slices(column: pa.Array, most_bytes: int = 4_000_000) -> Iterator[tuple[int, int]]:
-    """Starts and lengths of runs of about ``most_bytes``, so that very long texts are handled a few at a time."""
-    lengths = pc.binary_length(column) if pa.types.is_string(column.type) else pc.list_value_length(column)
-    group = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64) // most_bytes
-    starts = [0, *np.flatnonzero(np.diff(group)) + 1, len(column)]
-    return ((int(a), int(b - a)) for a, b in zip(starts, starts[1:]) if b > a)
-
-
-def _with_column(df: DataFrame, name: str, source: str, kind: str, make) -> DataFrame:
-    """Add a column that ``make`` computes from slices of ``source``."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in (batch.slice(*part) for part in _slices(batch[source])):
-                yield pa.RecordBatch.from_arrays([*rows.columns, make(rows[source])], [*batch.schema.names, name])
-
-    kept = df.drop(name)
-    schema = kept.withColumn(name, F.lit(None).cast(kind)).schema
-    return kept.mapInArrow(work, schema)
-
-
 def encode_texts(df: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``ids``, the tokens of column ``text``, replacing a column of that name.
 
@@ -230,22 +209,22 @@ def encode_texts(df: DataFrame, vocabulary: str) -> DataFrame:
     BPE, readable by every executor.  Special tokens written out in a text
     are single tokens.  Null and empty texts have no tokens.
     """
-    def make(texts: pa.Array) -> pa.Array:
-        ids = _encoder(vocabulary).encode([t or "" for t in texts.to_pylist()])
+    def make(rows: pa.RecordBatch) -> pa.Array:
+        ids = _encoder(vocabulary).encode([t or "" for t in rows["text"].to_pylist()])
         offsets = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
-    return _with_column(df, "ids", "text", "array<int>", make)
+    return with_column(df, "ids", "text", "array<int>", make)
 
 
 def decode_ids(df: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``decoded``, the text of column ``ids``, replacing a column of that name; null ids give an empty text."""
-    def make(ids: pa.Array) -> pa.Array:
-        encoder, values = _encoder(vocabulary), ids.values.to_numpy()
-        offsets = ids.offsets.to_numpy()
+    def make(rows: pa.RecordBatch) -> pa.Array:
+        encoder, values = _encoder(vocabulary), rows["ids"].values.to_numpy(zero_copy_only=False)
+        offsets = rows["ids"].offsets.to_numpy()
         return pa.array([encoder.decode(values[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
 
-    return _with_column(df, "decoded", "ids", "string", make)
+    return with_column(df, "decoded", "ids", "string", make)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
