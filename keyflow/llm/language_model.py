@@ -29,6 +29,7 @@ from keyflow.llm.staging import stage_table
 
 CLASSES = 64
 FEATURES = 1 << 14
+CHUNK = 16384
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 END = b""  # the token after a text's last word
 
@@ -138,8 +139,8 @@ def _steps(texts: list[str | None], weights: np.ndarray, seen: np.ndarray, bias:
     """Gradient steps over the tokens of some texts, changing ``weights`` and ``seen``."""
     hashes, classes, lengths = _WORDS.look_up(texts)
     features = context_features(hashes, lengths)
-    for at in range(0, len(classes), 8192):
-        mine, right = features[:, at:at + 8192], classes[at:at + 8192]
+    for at in range(0, len(classes), CHUNK):
+        mine, right = features[:, at:at + CHUNK], classes[at:at + CHUNK]
         slope = np.exp(log_shares(weights[mine[0]] + weights[mine[1]] + weights[mine[2]] + bias))
         slope[np.arange(len(right)), right] -= 1
         for kind in mine:
@@ -221,10 +222,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         hashes, classes, lengths = _WORDS.look_up(rows["text"].to_pylist())
         features = context_features(hashes, lengths)
         scores = -class_sizes[classes]
-        for at in range(0, len(classes), 8192):
-            mine, right = features[:, at:at + 8192], classes[at:at + 8192]
+        for at in range(0, len(classes), CHUNK):
+            mine, right = features[:, at:at + CHUNK], classes[at:at + CHUNK]
             shares = log_shares(weights[mine[0]] + weights[mine[1]] + weights[mine[2]] + bias)
-            scores[at:at + 8192] += shares[np.arange(len(right)), right] / np.log(10)
+            scores[at:at + CHUNK] += shares[np.arange(len(right)), right] / np.log(10)
         owner = np.repeat(np.arange(len(lengths)), lengths)
         place = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
         common = keys[place] == hashes if len(keys) else np.zeros(len(hashes), bool)
