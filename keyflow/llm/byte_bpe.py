@@ -66,6 +66,7 @@ class BytePairEncoder:
         for token, i in self.special.items():
             self.token_bytes += [b""] * (i + 1 - len(self.token_bytes))
             self.token_bytes[i] = token.encode()
+        self.token_sizes = np.array([len(b) for b in self.token_bytes], np.int64)
 
     def propose(self, letters: str) -> list[int]:
         """Longest tokens from left to right."""
@@ -195,7 +196,7 @@ class BytePairEncoder:
 _ENCODERS: dict[str, BytePairEncoder] = {}
 
 
-def _encoder(path: str) -> BytePairEncoder:
+def encoder(path: str) -> BytePairEncoder:
     """One encoder for each Python worker, kept from task to task."""
     if path not in _ENCODERS:
         _ENCODERS[path] = BytePairEncoder(path)
@@ -210,7 +211,7 @@ def encode_texts(df: DataFrame, vocabulary: str) -> DataFrame:
     are single tokens.  Null and empty texts have no tokens.
     """
     def make(rows: pa.RecordBatch) -> pa.Array:
-        ids = _encoder(vocabulary).encode([t or "" for t in rows["text"].to_pylist()])
+        ids = encoder(vocabulary).encode([t or "" for t in rows["text"].to_pylist()])
         offsets = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
@@ -220,9 +221,9 @@ def encode_texts(df: DataFrame, vocabulary: str) -> DataFrame:
 def decode_ids(df: DataFrame, vocabulary: str) -> DataFrame:
     """Add ``decoded``, the text of column ``ids``, replacing a column of that name; null ids give an empty text."""
     def make(rows: pa.RecordBatch) -> pa.Array:
-        encoder, values = _encoder(vocabulary), rows["ids"].values.to_numpy(zero_copy_only=False)
+        known, values = encoder(vocabulary), rows["ids"].values.to_numpy(zero_copy_only=False)
         offsets = rows["ids"].offsets.to_numpy()
-        return pa.array([encoder.decode(values[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
+        return pa.array([known.decode(values[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
 
     return with_column(df, "decoded", "ids", "string", make)
 
