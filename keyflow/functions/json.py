@@ -11,6 +11,8 @@ log into typed rows and a quarantine without losing anything.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,24 +55,34 @@ def _is_scalar(kind: Column) -> Column:
     return ~(kind.startswith("OBJECT") | kind.startswith("ARRAY"))
 
 
+def _is_number(kind: Column) -> Column:
+    """A JSON number, or text that may hold one; not a boolean, which would be read as 1 or 0."""
+    return kind.isin("BIGINT", "DOUBLE", "FLOAT", "STRING") | kind.startswith("DECIMAL")
+
+
 def _unknown(keys: Column, allowed: list[str]) -> Column:
     """The keys not in ``allowed`` (``array_except`` keeps this inside generated code)."""
     return F.array_except(keys, F.array(*[F.lit(k) for k in allowed]))
 
 
+# Follows each payload while it is parsed; made anew in each process, so that no payload can contain it.
+_MARKER = uuid.uuid4().hex
+
+
 def _parse_object(df: DataFrame, value: str) -> DataFrame:
-    """Adds ``_v`` (the parsed payload), ``_extra`` and ``_keys``.
+    """Adds ``_v`` (the parsed payload), ``_whole``, ``_extra`` and ``_keys``.
 
-    The payload is parsed as the only element of a JSON array, so any text
-    after the first JSON value (other than blanks) makes the whole parse
-    fail instead of being ignored, and a second value shows up as a second
-    element (``_extra``).  ``_keys`` are the top-level field names, null
-    unless the payload is an object.
+    The payload is parsed inside a JSON array, before a closing marker.  Only
+    if the marker is the second element was the payload one whole JSON value
+    (``_whole``): text after the value makes the parse fail or hides the
+    marker, and a second value moves it (``_extra``).  ``_keys`` are the
+    top-level field names, null unless the payload is an object.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(f',"{_MARKER}"]')))
     parsed = df.withColumn("_w", wrapped)
     parsed = parsed.withColumns({"_v": F.variant_get("_w", "$[0]", "variant"),
-                                 "_extra": F.variant_get("_w", "$[1]", "variant").isNotNull()})
+                                 "_whole": F.try_variant_get("_w", "$[1]", "string").eqNullSafe(F.lit(_MARKER)),
+                                 "_extra": F.variant_get("_w", "$[2]", "variant").isNotNull()})
     return parsed.withColumn("_keys", F.map_keys(F.try_variant_get("_v", "$", "map<string,variant>"))).drop("_w")
 
 
@@ -83,7 +95,8 @@ def _envelope_reason(value: Column, v: Column, keys: Column, allowed: list[str])
     unknown = _unknown(keys, allowed)
     return (F.when(value.isNull(), F.lit("null value"))
             .when(F.length(F.rtrim(value, F.lit(BLANKS))) == 0, F.lit("empty text"))
-            .when(v.isNull(), F.lit("not valid JSON (unparseable, truncated, text after the value or repeated field)"))
+            .when(v.isNull() | ~(F.col("_whole") | F.col("_extra")), F.lit(
+                "not valid JSON (unparseable, truncated, text after the value or repeated field)"))
             .when(F.col("_extra"), F.lit("more than one JSON value"))
             .when(F.is_variant_null(v), F.lit("JSON null instead of an object"))
             .when(keys.isNull(), F.lit("not a JSON object"))
@@ -120,7 +133,7 @@ def decode_greetings(log: DataFrame, value: str = "value") -> DataFrame:
               .when(F.col("_msg_kind").isNull() | (F.col("_msg_kind") == "VOID"), F.lit("message is missing or null"))
               .when(F.col("_msg_kind") != "STRING", F.lit("message is not a string"))
               .when(F.col("_bad_time"), F.lit("timeStamp is not zoneless ISO date-time text")))
-    return df.withColumn("reject_reason", reason).drop("_v", "_extra", "_keys", "_msg_kind", "_bad_time")
+    return df.withColumn("reject_reason", reason).drop("_v", "_whole", "_extra", "_keys", "_msg_kind", "_bad_time")
 
 
 # Merged schema of a line-item array whose elements are all objects (or nulls) with only known
@@ -128,6 +141,9 @@ def decode_greetings(log: DataFrame, value: str = "value") -> DataFrame:
 _SIMPLE_ITEMS = (r"^ARRAY<(VOID|OBJECT<((amount: (BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)"
                  r"|count: (BIGINT|VOID)|item: (STRING|VOID))(, |>))+)>$")
 
+# Text that may hold a count too large for an int (or a field name in escapes): its items are checked one by one.
+_LONG_COUNT = r'"count"\s*:\s*-?[0-9]{10}|\\u'
+
 
 def _item_problem(items: Column, money: str) -> Column:
     """Why a line-item array is invalid, element by element, or null when it is fine."""
@@ -136,8 +152,9 @@ def _item_problem(items: Column, money: str) -> Column:
                           lambda z: ~F.is_variant_null(z["e"]) & z["k"].isNull())
     unknown = F.exists(keys, lambda k: F.size(_unknown(k, LINE_ITEM_KEYS)) > 0)
     bad_value = F.exists(items, lambda e: (
-        (_present(e, "count") & F.try_variant_get(e, "$.count", "int").isNull())
-        | (_present(e, "amount") & F.try_variant_get(e, "$.amount", money).isNull())
+        (_present(e, "count") & (~_kind(e, "count").isin("BIGINT", "STRING")
+                                   | F.try_variant_get(e, "$.count", "int").isNull()))
+        | (_present(e, "amount") & (~_is_number(_kind(e, "amount")) | F.try_variant_get(e, "$.amount", money).isNull()))
         | (_present(e, "item") & ~_is_scalar(_kind(e, "item")))))
     return (F.when(not_object, F.lit("line item is not a JSON object"))
             .when(unknown, F.lit("unknown line item field"))
@@ -166,17 +183,21 @@ def decode_orders(log: DataFrame, value: str = "value", scale: int = 2) -> DataF
     v, keys = F.col("_v"), F.col("_keys")
     ordered, bad_time = _local_date_time(v, "orderedDateTime")
     items = _field(v, "orderLineItems")
+    id_kind, id_text = _kind(v, "orderId"), F.try_variant_get(v, "$.orderId", "string")
+    order_id = F.when((id_kind == "BIGINT") | ((id_kind == "STRING") & id_text.rlike(r"^\s*[+-]?[0-9]+\s*$")),
+                      F.try_variant_get(v, "$.orderId", "int"))
     df = df.withColumns({
-        "order_id": F.try_variant_get(v, "$.orderId", "int"),
+        "order_id": order_id,
         "location_id": F.try_variant_get(v, "$.locationId", "string"),
-        "final_amount": F.try_variant_get(v, "$.finalAmount", money),
+        "final_amount": F.when(_is_number(_kind(v, "finalAmount")), F.try_variant_get(v, "$.finalAmount", money)),
         "order_type": F.try_variant_get(v, "$.orderType", "string"),
         "order_line_items": F.try_variant_get(v, "$.orderLineItems", item_type),
         "ordered_date_time": ordered,
         "_items": F.try_variant_get(v, "$.orderLineItems", "array<variant>"),
-        "_items_simple": F.schema_of_variant(items).rlike(_SIMPLE_ITEMS),
+        "_items_simple": F.schema_of_variant(items).rlike(_SIMPLE_ITEMS)
+                         & ~F.col(value).rlike(_LONG_COUNT),
         "_type_kind": _kind(v, "orderType"),
-        "_bad_id": _present(v, "orderId") & F.try_variant_get(v, "$.orderId", "int").isNull(),
+        "_bad_id": _present(v, "orderId") & order_id.isNull(),
         "_bad_location": _present(v, "locationId") & ~_is_scalar(_kind(v, "locationId")),
         "_amount_present": _present(v, "finalAmount"),
         "_bad_items": _present(v, "orderLineItems")
@@ -198,7 +219,7 @@ def decode_orders(log: DataFrame, value: str = "value", scale: int = 2) -> DataF
               .when(F.col("_bad_location"), F.lit("locationId is not a scalar"))
               .when(F.col("_bad_items"), F.lit("orderLineItems is not an array")))
     return (df.withColumn("reject_reason", reason)
-            .drop("_v", "_extra", "_keys", "_items", "_items_simple", "_type_kind", "_bad_id", "_bad_location",
+            .drop("_v", "_whole", "_extra", "_keys", "_items", "_items_simple", "_type_kind", "_bad_id", "_bad_location",
                   "_amount_present", "_bad_items", "_bad_time", "_item_problem"))
 
 
@@ -218,8 +239,8 @@ def order_json(df: DataFrame | None = None) -> Column:
     Null fields are written as JSON null, amounts keep their scale and
     ``orderedDateTime`` is zoneless ISO text with microseconds.
     """
-    items = F.transform(F.col("order_line_items"), lambda x: F.struct(
-        x["item"].alias("item"), x["count"].alias("count"), x["amount"].alias("amount")))
+    items = F.transform(F.col("order_line_items"), lambda x: F.when(x.isNotNull(), F.struct(
+        x["item"].alias("item"), x["count"].alias("count"), x["amount"].alias("amount"))))
     return F.to_json(F.struct(
         F.col("order_id").alias("orderId"),
         F.col("location_id").alias("locationId"),
