@@ -4,7 +4,7 @@ from keyflow.operators.aggregates import (
     approx_distinct, count_and_sum, count_by, keyed_stats, ordered_fold, ordered_fold_python, seeded_reduce,
 )
 from keyflow.operators.joins import (
-    asof_join, lookup_join, sized_broadcast, table_join, table_join_changes, window_outer_join,
+    asof_join, lookup_join, table_join, table_join_changes, window_outer_join,
 )
 from keyflow.operators.scan import offset_chunk, prefix_scan, time_chunk
 from keyflow.operators.tables import (
@@ -20,6 +20,6 @@ __all__ = [
     "filter_records", "filtered_changes", "flat_map_records", "flat_map_values", "guarded_map",
     "keyed_stats", "latest_values", "lookup_join", "map_records", "map_values", "offset_chunk", "ordered_fold",
     "ordered_fold_python",
-    "peek", "prefix_scan", "rekey", "seeded_reduce", "sized_broadcast", "table_filter", "table_join",
+    "peek", "prefix_scan", "rekey", "seeded_reduce", "table_filter", "table_join",
     "table_join_changes", "table_snapshot", "time_chunk", "window_outer_join",
 ]

@@ -14,33 +14,13 @@ from pyspark.sql import functions as F
 from keyflow.operators.scan import prefix_scan, time_chunk
 from keyflow.session import materialize
 
-# Largest number of rows a lookup table may have to be copied to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def sized_broadcast(table: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Mark ``table`` for broadcast only when its row count is proven to be at most ``max_rows``.
-
-    The count is taken from the table itself (one aggregate job); larger
-    tables are returned unmarked and joined with a shuffle.  Pass a table
-    that is already materialised (checkpointed or written) so the count does
-    not recompute it.
-    """
-    rows = table.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return F.broadcast(table), True
-    return table, False
-
-
-def lookup_join(facts: DataFrame, table: DataFrame, fact_key: Column, table_key: str = "key",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lookup_join(facts: DataFrame, table: DataFrame, fact_key: Column, table_key: str = "key") -> DataFrame:
     """Inner join of each fact with the table row whose key equals ``fact_key``.
 
-    The table is replicated to every task when it is small enough, so facts
-    are not shuffled; otherwise both sides are shuffled on the key.
+    Spark replicates the table to every task if its size in bytes allows, so
+    facts are not shuffled; otherwise both sides are shuffled on the key.
     """
-    side, _ = sized_broadcast(table, max_broadcast_rows)
-    return facts.join(side, fact_key == side[table_key], "inner")
+    return facts.join(table, fact_key == table[table_key], "inner")
 
 
 def table_join(left: DataFrame, right: DataFrame, on: str = "key") -> DataFrame:

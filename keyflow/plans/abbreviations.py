@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.joins import asof_join, lookup_join, table_join, table_join_changes, window_outer_join
 from keyflow.operators.tables import table_snapshot
-from keyflow.session import materialize
 from keyflow.sources.logs import keyed, read_log, table_path
 
 ABBREVIATIONS_LOG = "abbreviation_records"
@@ -50,7 +49,7 @@ def asof_pairs(abbreviations: DataFrame, descriptions: DataFrame) -> DataFrame:
 
 def global_lookup(abbreviations: DataFrame, descriptions: DataFrame) -> DataFrame:
     """key, offset, abbreviation, description: each fact enriched from the final description table."""
-    table = materialize(table_snapshot(descriptions, order=TABLE_ORDER))
+    table = table_snapshot(descriptions, order=TABLE_ORDER)
     table = table.select(F.col("key").alias("code"), F.col("value").alias("description"))
     facts = abbreviation_facts(abbreviations)
     out = lookup_join(facts, table, facts["key"], table_key="code")

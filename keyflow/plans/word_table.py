@@ -95,14 +95,14 @@ def word_table_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog(_log(spark, data_dir)).drop("timestamp")
 
 
-def word_changelog_print(spark: SparkSession, data_dir: str, preview_rows: int = 20) -> DataFrame:
+def word_changelog_print(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filtered words change stream rendered as labelled console lines.
 
-    The first ``preview_rows`` lines are printed on the driver's console; the
-    returned DataFrame holds every line.
+    Every line is printed on the console of the task that has it, and is in
+    the returned DataFrame.
     """
     lines = print_changelog(changelog(_log(spark, data_dir)))
-    print_to_console(lines.orderBy("partition", "offset").select("line"), preview_rows)
+    print_to_console(lines.select("line"))
     return lines
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.schemas import ENVELOPE, RECORD_ID
+from keyflow.sources.files import is_file
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,7 +36,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path.replace("file:", "")):
+    if is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
@@ -87,19 +88,13 @@ def distinct_records(log: DataFrame, id_columns: list[str] | None = None) -> Dat
 
 
 def spread_for_decode(log: DataFrame, id_columns: list[str] | None = None) -> DataFrame:
-    """Hash-partition raw records on their identity when the scan yields fewer tasks than there are cores.
-
-    Decoding is CPU-bound.  A log landed as a few large row groups scans in
-    a few tasks; spreading it on the identity columns first lets every core
-    decode, and a later de-duplication on the same columns then needs no
-    shuffle of its own.  A large log already scans in many tasks and is
-    returned unchanged, so it is shuffled only after decoding and
-    projection, when rows are smallest.
+    """Hash-partition raw records on their identity.
+
+    Decoding is CPU-bound, and record identities spread evenly however the
+    log was landed.  A later de-duplication on the same columns needs no
+    shuffle of its own.
     """
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() < cores:
-        return log.repartition(*[F.col(c) for c in (id_columns or RECORD_ID)])
-    return log
+    return log.repartition(*[F.col(c) for c in (id_columns or RECORD_ID)])
 
 
 def keyed(log: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -73,6 +75,12 @@ def bulk_publish(records: DataFrame, topic: str = "", partition: int = 0, delay_
     return to_envelope(records, key, value, topic, partition, shifted)
 
 
-def print_to_console(lines: DataFrame, num_rows: int = 20) -> None:
-    """Print a batch of console lines (the first ``num_rows``, untruncated) on the driver's standard output."""
-    lines.show(num_rows, truncate=False)
+def print_rows(rows: Iterable[Row]) -> None:
+    """Print the first column of each row."""
+    for row in rows:
+        print(row[0])
+
+
+def print_to_console(lines: DataFrame) -> None:
+    """Print every line, untruncated, on the console of the task that has it; nothing is sent to the driver."""
+    lines.foreachPartition(print_rows)

@@ -18,21 +18,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyflow.operators.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
 from keyflow.operators.tables import table_snapshot
 from keyflow.plans.abbreviations import ABBREVIATIONS_LOG, DESCRIPTIONS_LOG, JOIN_WINDOW_SECONDS, TABLE_ORDER
-from keyflow.session import materialize, run_folder
+from keyflow.session import run_folder
 from keyflow.sources.logs import keyed, read_log, read_log_stream, table_path
 from keyflow.streaming import asof_state
 from keyflow.streaming.asof_state import ASOF_OUTPUT, ASOF_STATE, asof_step
 from keyflow.streaming.runtime import (
     DELETED_COLUMN, drop_copies, publish_batch, read_appended, read_table, run_until_caught_up,
-    suggested_state_partitions, use_rocksdb_state,
+    use_rocksdb_state,
 )
 
 RECORD_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
@@ -62,9 +63,7 @@ def run_table_join_stream(spark: SparkSession, abbreviations_path: str, descript
 
     run_until_caught_up(latest, f"{out_dir}/_progress", "joins-table-app", handler=handle,
                         output_mode="update",
-                        available_now=available_now, processing_time=every,
-                        state_partitions=suggested_state_partitions(spark, [abbreviations_path,
-                                                                           descriptions_path]))
+                        available_now=available_now, processing_time=every)
     return paths
 
 
@@ -98,21 +97,18 @@ def run_window_join_stream(spark: SparkSession, abbreviations_path: str, descrip
         F.col("l_timestamp").alias("left_timestamp"), F.col("r_timestamp").alias("right_timestamp"))
     run_until_caught_up(joined, f"{out_dir}/_progress", "joins-window-app",
                         sink=("parquet", paths["abbreviation_window_pairs"]),
-                        available_now=available_now, processing_time=every,
-                        state_partitions=suggested_state_partitions(spark, [abbreviations_path,
-                                                                           descriptions_path]))
+                        available_now=available_now, processing_time=every)
     return paths
 
 
 def run_lookup_stream(spark: SparkSession, abbreviations_path: str, descriptions_path: str, out_dir: str,
-                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, refresh_batches: int = 1,
-                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      refresh_batches: int = 1, max_files_per_trigger: int | None = None, available_now: bool = True,
                       every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
     """Enrich each fact from the description table as it stands when its batch runs.
 
     The table is rebuilt from the description log every ``refresh_batches``
-    batches (every batch by default), written once to the checkpoint folder,
-    and broadcast when its row count allows; between refreshes batches reuse
+    batches (every batch by default) and written once, so that Spark knows its
+    size and replicates it if that allows; between refreshes batches reuse
     the written table.
     """
     use_rocksdb_state(spark)
@@ -125,7 +121,9 @@ def run_lookup_stream(spark: SparkSession, abbreviations_path: str, descriptions
         if "table" not in current or batch_id - current["built_at"] >= refresh_batches:
             table = table_snapshot(read_log(spark, descriptions_path), order=TABLE_ORDER).select(
                 F.col("key").alias("code"), F.col("value").alias("description"))
-            current["table"], _ = sized_broadcast(materialize(table), max_broadcast_rows)
+            written = f"{out_dir}/_descriptions/{uuid.uuid4().hex[:12]}"
+            table.write.parquet(written)
+            current["table"] = spark.read.schema(table.schema).parquet(written)
             current["built_at"] = batch_id
         side = current["table"]
         out = batch.join(side, batch["key"] == side["code"]).select(
@@ -133,9 +131,7 @@ def run_lookup_stream(spark: SparkSession, abbreviations_path: str, descriptions
         publish_batch(out, paths["enriched_abbreviations"], batch_id)
 
     run_until_caught_up(facts, f"{out_dir}/_progress", "joins-lookup-app", handler=handle,
-                        available_now=available_now, processing_time=every,
-                        state_partitions=suggested_state_partitions(spark, [abbreviations_path,
-                                                                           descriptions_path]))
+                        available_now=available_now, processing_time=every)
     return paths
 
 
@@ -159,9 +155,7 @@ def run_asof_stream(spark: SparkSession, abbreviations_path: str, descriptions_p
     ).select("key", "offset", F.timestamp_micros("micros").alias("timestamp"), "abbreviation", "description")
     run_until_caught_up(paired, f"{out_dir}/_progress", "joins-asof-app",
                         sink=("parquet", paths["abbreviation_asof_pairs"]),
-                        available_now=available_now, processing_time=every,
-                        state_partitions=suggested_state_partitions(spark, [abbreviations_path,
-                                                                           descriptions_path]))
+                        available_now=available_now, processing_time=every)
     return paths
 
 

@@ -28,7 +28,7 @@ from keyflow.schemas import RECORD_ID
 from keyflow.session import run_folder
 from keyflow.sources.logs import merge_logs, read_log_stream, table_path
 from keyflow.streaming.runtime import (
-    BATCH_COLUMN, drop_copies, publish_batch, read_appended, run_until_caught_up, suggested_state_partitions,
+    BATCH_COLUMN, drop_copies, publish_batch, read_appended, run_until_caught_up,
     use_rocksdb_state,
 )
 
@@ -74,8 +74,7 @@ def run_greetings_stream(spark: SparkSession, log_paths: list[str], out_dir: str
         staged.unpersist()
 
     run_until_caught_up(stream, f"{out_dir}/_progress", "greetings-app", handler=handle,
-                        available_now=available_now, processing_time=every,
-                        state_partitions=suggested_state_partitions(spark, log_paths))
+                        available_now=available_now, processing_time=every)
     return paths
 
 

@@ -26,7 +26,7 @@ from keyflow.schemas import ENVELOPE, ORDER_COLUMNS
 from keyflow.session import run_folder
 from keyflow.sources.logs import read_log, read_log_stream, table_path
 from keyflow.streaming.runtime import (
-    drop_copies, publish_batch, read_table, run_until_caught_up, start_with_partitions, suggested_state_partitions,
+    drop_copies, publish_batch, read_table, run_until_caught_up, start_with_partitions,
     use_rocksdb_state,
 )
 
@@ -59,11 +59,11 @@ def run_orders_ingest_stream(spark: SparkSession, log_path: str, out_dir: str,
     writer = (staged.writeStream.queryName("orders-ingest").format("parquet").partitionBy("status")
               .option("path", paths["orders_decoded"]).option("checkpointLocation", f"{out_dir}/_progress/ingest")
               .outputMode("append"))
-    _run(spark, writer, available_now, every, suggested_state_partitions(spark, [log_path]))
+    _run(spark, writer, available_now, every)
     return paths
 
 
-def _run(spark: SparkSession, writer, available_now: bool, every: str | None, state_partitions: int):
+def _run(spark: SparkSession, writer, available_now: bool, every: str | None, state_partitions: int | None = None):
     if available_now:
         query = start_with_partitions(writer.trigger(availableNow=True), spark, state_partitions)
         query.awaitTermination()
@@ -108,7 +108,7 @@ def run_orders_revenue_stream(spark: SparkSession, log_path: str, out_dir: str,
 
     run_until_caught_up(revenue_by_type_location(decoded.select(*ORDER_COLUMNS)), f"{out_dir}/_progress/revenue",
                         "orders-revenue", handler=publish, output_mode="update", available_now=available_now,
-                        processing_time=every, state_partitions=suggested_state_partitions(spark, [log_path]))
+                        processing_time=every)
     return paths
 
 
@@ -140,8 +140,7 @@ def run_orders_upsert_stream(spark: SparkSession, log_path: str, out_dir: str,
         publish_batch(batch, paths["orders_by_id"], batch_id)
 
     run_until_caught_up(latest, f"{out_dir}/_progress/upsert", "orders-upsert", handler=publish,
-                        output_mode="update", available_now=available_now, processing_time=every,
-                        state_partitions=suggested_state_partitions(spark, [log_path]))
+                        output_mode="update", available_now=available_now, processing_time=every)
     return paths
 
 
@@ -187,8 +186,7 @@ def run_orders_count_from_latest(spark: SparkSession, log_dir: str, out_dir: str
 
     run_until_caught_up(counts, f"{out_dir}/_progress/count", "orders-count", handler=publish,
                         output_mode="update",
-                        available_now=available_now, processing_time=every,
-                        state_partitions=suggested_state_partitions(spark, [log_dir]))
+                        available_now=available_now, processing_time=every)
     return paths
 
 

@@ -11,13 +11,14 @@ and a deleted key is a row with ``_deleted`` set.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from keyflow.schemas import ENVELOPE
+from keyflow.sources.files import exists
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -25,25 +26,6 @@ BATCH_COLUMN = "batch_id"
 DELETED_COLUMN = "_deleted"
 
 
-def suggested_state_partitions(spark: SparkSession, log_paths: list[str]) -> int:
-    """State partitions for a new streaming job, sized to its input.
-
-    Four per input scan split of the logs as they stand, at least one per
-    core, and never more than the session's ``spark.sql.shuffle.partitions``.
-    A small log does not pay for hundreds of state stores, and a large one
-    gets all the configured partitions.  Spark fixes the number at a query's
-    first start and keeps it on restart.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    splits = 0
-    for path in log_paths:
-        try:
-            splits += spark.read.schema(ENVELOPE).parquet(path).rdd.getNumPartitions()
-        except AnalysisException:
-            return configured
-    return max(1, min(configured, max(spark.sparkContext.defaultParallelism, 4 * splits)))
-
-
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB (off the JVM heap, spilling to local disk, checkpointed).
 
@@ -90,12 +72,13 @@ def start_with_partitions(writer, spark: SparkSession, state_partitions: int | N
 COMPACTED = "_compacted"
 
 
-def _compaction_point(spark: SparkSession, table_dir: str) -> int | None:
-    """The last batch id folded into a finished snapshot, if any (from the snapshot manifest)."""
+def _last_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """The last batch id folded into a finished snapshot and the snapshot's folder, if any."""
     try:
-        return spark.read.parquet(f"{table_dir}/{COMPACTED}/_manifest").agg(F.max("upto")).first()[0]
+        row = spark.read.parquet(f"{table_dir}/{COMPACTED}/_manifest").agg(F.max(F.struct("upto", "folder"))).first()[0]
     except AnalysisException:
         return None
+    return row and (row["upto"], row["folder"])
 
 
 def _contents(spark: SparkSession, table_dir: str, keys: list[str], upto: int | None = None) -> DataFrame:
@@ -103,9 +86,10 @@ def _contents(spark: SparkSession, table_dir: str, keys: list[str], upto: int |
     rows = spark.read.parquet(table_dir)
     if upto is not None:
         rows = rows.filter(F.col(BATCH_COLUMN) <= upto)
-    snapshot_at = _compaction_point(spark, table_dir)
-    if snapshot_at is not None and (upto is None or snapshot_at <= upto):
-        snapshot = spark.read.parquet(f"{table_dir}/{COMPACTED}/upto={snapshot_at}").withColumn(
+    last = _last_snapshot(spark, table_dir)
+    if last is not None and (upto is None or last[0] <= upto):
+        snapshot_at, folder = last
+        snapshot = spark.read.parquet(f"{table_dir}/{COMPACTED}/{folder}").withColumn(
             BATCH_COLUMN, F.lit(snapshot_at))
         rows = rows.filter(F.col(BATCH_COLUMN) > snapshot_at).unionByName(snapshot, allowMissingColumns=True)
     value_cols = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
@@ -125,19 +109,26 @@ def read_table(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFram
     return _contents(spark, table_dir, keys)
 
 
-def compact_table(spark: SparkSession, table_dir: str, keys: list[str]) -> int:
-    """Fold every published batch into one snapshot so readers stop scanning all batch folders.
+def compact_table(spark: SparkSession, table_dir: str, keys: list[str]) -> int | None:
+    """Fold every finished batch into one snapshot so readers stop scanning all batch folders.
 
-    Writes the contents as of the newest batch id to ``_compacted/upto=<id>``
-    and then records that id in the snapshot manifest; readers only use
-    snapshots recorded there, so a compaction that stops half-way is never
-    read.  Nothing is deleted: batch folders up to the snapshot are simply
-    no longer read.  Safe to run while the stream keeps publishing later
-    batches.  Returns the snapshot's batch id.
+    A batch is finished once its folder has the marker that Spark writes
+    last, so one that is being written is left for the next time.  Each
+    snapshot gets a folder of its own below ``_compacted``, and readers only
+    use those recorded in the manifest, so a compaction that stops half-way
+    is never read.  Nothing is deleted: batch folders up to the snapshot are
+    simply no longer read.  Returns the snapshot's batch id, or None if no
+    batch is finished.
     """
-    upto = int(spark.read.parquet(table_dir).agg(F.max(BATCH_COLUMN)).first()[0])
-    _contents(spark, table_dir, keys, upto).write.mode("overwrite").parquet(f"{table_dir}/{COMPACTED}/upto={upto}")
-    spark.createDataFrame([(upto,)], "upto long").write.mode("append").parquet(f"{table_dir}/{COMPACTED}/_manifest")
+    batches = [r[0] for r in spark.read.parquet(table_dir).select(BATCH_COLUMN).distinct()
+               .orderBy(F.desc(BATCH_COLUMN)).limit(2).collect()]
+    finished = [b for b in batches if exists(spark, f"{table_dir}/{BATCH_COLUMN}={b}/_SUCCESS")]
+    if not finished:
+        return None
+    upto, folder = int(finished[0]), f"upto={finished[0]}-{uuid.uuid4().hex[:12]}"
+    _contents(spark, table_dir, keys, upto).write.parquet(f"{table_dir}/{COMPACTED}/{folder}")
+    spark.createDataFrame([(upto, folder)], "upto long, folder string").write.mode("append").parquet(
+        f"{table_dir}/{COMPACTED}/_manifest")
     return upto
 
 
@@ -158,8 +149,8 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, name: str,
     query processes everything present at start (in as many batches as the
     source limits allow) and stops; otherwise it keeps running on the given
     processing-time trigger and the running query is returned.  A new query
-    gets ``state_partitions`` state partitions (see
-    ``suggested_state_partitions``); a resumed one keeps its own.
+    gets ``state_partitions`` state partitions, by default the session's
+    ``spark.sql.shuffle.partitions``; a resumed one keeps its own.
     """
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if handler is not None:

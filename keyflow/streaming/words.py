@@ -26,9 +26,9 @@ from keyflow.operators.scan import offset_chunk
 from keyflow.plans.words import CHUNK_OFFSETS, SEPARATOR, WORD_EVENTS_LOG, WORD_ID, word_facts
 from keyflow.session import run_folder
 from keyflow.sources.logs import read_log_stream, table_path
-from keyflow.sources.sinks import print_lines
+from keyflow.sources.sinks import print_lines, print_to_console
 from keyflow.streaming.runtime import (
-    DELETED_COLUMN, drop_copies, publish_batch, read_table, run_until_caught_up, suggested_state_partitions,
+    DELETED_COLUMN, drop_copies, publish_batch, read_table, run_until_caught_up,
     use_rocksdb_state,
 )
 
@@ -64,8 +64,7 @@ def run_word_stats_stream(spark: SparkSession, log_path: str, out_dir: str, chun
         publish_batch(parts, paths["word-chunks"], batch_id)
 
     run_until_caught_up(state, f"{out_dir}/_progress", "word-aggregates-app", handler=handle,
-                        output_mode="update", available_now=available_now, processing_time=every,
-                        state_partitions=suggested_state_partitions(spark, [log_path]))
+                        output_mode="update", available_now=available_now, processing_time=every)
     return paths
 
 
@@ -99,25 +98,21 @@ def run_word_table_stream(spark: SparkSession, log_path: str, out_dir: str, min_
 
     run_until_caught_up(latest, f"{out_dir}/_progress", "words-table-app", handler=handle,
                         output_mode="update",
-                        available_now=available_now, processing_time=every,
-                        state_partitions=suggested_state_partitions(spark, [log_path]))
+                        available_now=available_now, processing_time=every)
     return paths
 
 
 def run_word_changelog_console(spark: SparkSession, log_path: str, out_dir: str, min_length: int = MIN_LENGTH,
-                               label: str = PRINT_LABEL, num_rows: int = 20, max_files_per_trigger: int | None = None,
+                               label: str = PRINT_LABEL, max_files_per_trigger: int | None = None,
                                available_now: bool = True, every: str | None = None):
-    """Print the filtered words change stream as ``[label]: key, value`` lines on Spark's console sink.
+    """Print the filtered words change stream as ``[label]: key, value`` lines.
 
-    The console sink brings the printed rows to the driver, so each batch
-    prints at most ``num_rows`` lines; publish the lines to a log or table
-    to keep all of them.
+    Every line of a batch is printed on the console of the task that has it.
     """
     records = read_log_stream(spark, log_path, max_files_per_trigger).filter(F.col("key").isNotNull())
     changes = filtered_changes(records, longer_than("value", min_length))
     lines = changes.select(print_lines(changes, label).alias("line"))
-    writer = (lines.writeStream.queryName("words-table-print").format("console").option("truncate", "false")
-              .option("numRows", num_rows)
+    writer = (lines.writeStream.queryName("words-table-print").foreachBatch(lambda batch, _: print_to_console(batch))
               .option("checkpointLocation", f"{out_dir}/_progress_print"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every or "0 seconds")
     query = writer.start()
