@@ -10,7 +10,7 @@ from keyflow.plans import word_table
 from keyflow.sources.logs import read_log
 from keyflow.streaming.runtime import read_table
 
-from conftest import data_dir
+from tables import data_dir
 from helpers import rows
 
 
@@ -30,9 +30,9 @@ def test_words_table_stream_from_the_command_line(spark, scratch):
         word_table.filtered(read_log(spark, log)), "key", "value")
 
 
-def test_words_change_lines_print_on_the_console_sink(spark, scratch):
+def test_words_change_lines_print_from_every_batch(spark, scratch):
     from keyflow.streaming.words import run_word_changelog_console
     log = os.path.join(data_dir("sf0.001"), "word_updates.parquet")
-    query = run_word_changelog_console(spark, log, tempfile.mkdtemp(prefix="print-", dir=scratch), num_rows=5)
+    query = run_word_changelog_console(spark, log, tempfile.mkdtemp(prefix="print-", dir=scratch))
     assert query.exception() is None
     assert sum(p["numInputRows"] for p in query.recentProgress) > 0

@@ -16,7 +16,7 @@ from keyflow.operators.joins import window_outer_join
 from keyflow.operators.scan import offset_chunk, prefix_scan
 from keyflow.plans import words
 
-from conftest import data_dir
+from tables import data_dir
 from helpers import log, rows
 
 SEEDS = [1, 2, 3]

@@ -22,7 +22,7 @@ from keyflow.streaming import orders as order_streams
 from keyflow.streaming import words as word_streams
 from keyflow.streaming.runtime import compact_table, read_appended, read_table
 
-from conftest import data_dir
+from tables import data_dir
 from helpers import log, rows
 
 SMALL = "sf0.001"
