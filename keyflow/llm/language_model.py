@@ -141,7 +141,9 @@ def _steps(texts: list[str | None], weights: np.ndarray, seen: np.ndarray, bias:
     features = context_features(hashes, lengths)
     for at in range(0, len(classes), CHUNK):
         mine, right = features[:, at:at + CHUNK], classes[at:at + CHUNK]
-        slope = np.exp(log_shares(weights[mine[0]] + weights[mine[1]] + weights[mine[2]] + bias))
+        slope = weights[mine[0]] + weights[mine[1]] + weights[mine[2]] + bias
+        np.exp(slope - slope.max(axis=1, keepdims=True), out=slope)
+        slope /= slope.sum(axis=1, keepdims=True)
         slope[np.arange(len(right)), right] -= 1
         for kind in mine:
             order = np.argsort(kind, kind="stable")
