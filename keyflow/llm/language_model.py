@@ -72,11 +72,37 @@ def context_features(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return (mixed >> np.uint64(50)).astype(np.int32)
 
 
-def log_shares(logits: np.ndarray) -> np.ndarray:
-    """Log-softmax of each row, in place."""
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits
+def shares(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Softmax over the classes for each token, from the weights of its three features."""
+    found = weights.take(features[0], axis=0)
+    found += weights.take(features[1], axis=0)
+    found += weights.take(features[2], axis=0)
+    found += bias
+    highest = found
+    while highest.shape[1] > 1:  # halving is faster than numpy's maximum over short rows
+        half = highest.shape[1] // 2
+        highest = np.maximum(highest[:, :half], highest[:, half:])
+    np.exp(np.subtract(found, highest, out=found), out=found)
+    found /= found.sum(axis=1, keepdims=True)
+    return found
+
+
+def sum_by_feature(features: np.ndarray, values: np.ndarray, few: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct features, how often each occurs, and the sums of their rows of ``values``.
+
+    Most features occur a few times, so the first rows of all are added at
+    once; only those with more than ``few`` are summed one by one.
+    """
+    order = np.argsort(features.astype(np.uint16), kind="stable")  # numpy sorts 16-bit numbers in linear time
+    first = np.flatnonzero(np.diff(features[order], prepend=-1))
+    times = np.diff(first, append=len(order))
+    sums = values.take(order[first], axis=0)
+    for place in range(1, few):
+        more = np.flatnonzero(times > place)
+        sums[more] += values.take(order[first[more] + place], axis=0)
+    for i in np.flatnonzero(times > few).tolist():
+        sums[i] += values.take(order[first[i] + few:first[i] + times[i]], axis=0).sum(axis=0)
+    return features[order[first]], times, sums
 
 
 @dataclass
@@ -141,16 +167,13 @@ def _steps(texts: list[str | None], weights: np.ndarray, seen: np.ndarray, bias:
     features = context_features(hashes, lengths)
     for at in range(0, len(classes), CHUNK):
         mine, right = features[:, at:at + CHUNK], classes[at:at + CHUNK]
-        slope = weights[mine[0]] + weights[mine[1]] + weights[mine[2]] + bias
-        np.exp(slope - slope.max(axis=1, keepdims=True), out=slope)
-        slope /= slope.sum(axis=1, keepdims=True)
+        slope = shares(weights, bias, mine)
         slope[np.arange(len(right)), right] -= 1
         for kind in mine:
-            order = np.argsort(kind, kind="stable")
-            first = np.flatnonzero(np.diff(kind[order], prepend=-1))
-            touched = kind[order[first]]
-            seen[touched] += np.diff(first, append=len(order))
-            weights[touched] -= rate * np.add.reduceat(slope[order], first) / np.sqrt(seen[touched])[:, None]
+            touched, times, sums = sum_by_feature(kind, slope)
+            seen[touched] += times
+            sums *= (rate / np.sqrt(seen[touched]))[:, None]
+            weights[touched] -= sums
 
 
 def _round(docs: DataFrame, weights: np.ndarray, bias: np.ndarray, rate: float) -> np.ndarray:
@@ -226,8 +249,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scores = -class_sizes[classes]
         for at in range(0, len(classes), CHUNK):
             mine, right = features[:, at:at + CHUNK], classes[at:at + CHUNK]
-            shares = log_shares(weights[mine[0]] + weights[mine[1]] + weights[mine[2]] + bias)
-            scores[at:at + CHUNK] += shares[np.arange(len(right)), right] / np.log(10)
+            found = shares(weights, bias, mine)[np.arange(len(right)), right]
+            scores[at:at + CHUNK] += np.log10(np.maximum(found, np.finfo(np.float32).tiny))
         owner = np.repeat(np.arange(len(lengths)), lengths)
         place = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
         common = keys[place] == hashes if len(keys) else np.zeros(len(hashes), bool)
