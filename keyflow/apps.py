@@ -4,7 +4,7 @@
     python -m keyflow.apps greetings --log GREETINGS_LOG --log SPANISH_LOG --out OUT_DIR [--max-rejects 2]
     python -m keyflow.apps words    --log WORD_EVENTS_LOG --out OUT_DIR
     python -m keyflow.apps words-table --log WORD_UPDATES_LOG --out OUT_DIR
-    python -m keyflow.apps joins    --log ABBREVIATIONS_LOG --log DESCRIPTIONS_LOG --out OUT_DIR
+    python -m keyflow.apps joins    --log ABBREVIATIONS_LOG --log DESCRIPTIONS_LOG --out OUT_DIR [--join window]
 
 Add ``--stream`` to run the continuous version (it processes what is
 available and stops; add ``--every 5s`` to keep running on that trigger).
@@ -54,14 +54,14 @@ def _run(args: argparse.Namespace) -> None:
         else:
             run_word_table_application(spark, args.log[0], args.out)
     elif args.app == "joins":
-        from keyflow.plans.abbreviations import window_pairs
+        from keyflow.plans.abbreviations import JOINS
         from keyflow.sources.logs import read_log
-        from keyflow.streaming.abbreviations import run_window_join_stream
+        from keyflow.streaming.abbreviations import JOIN_STREAMS
         if args.stream:
-            run_window_join_stream(spark, args.log[0], args.log[1], args.out, **extra)
+            JOIN_STREAMS[args.join](spark, args.log[0], args.log[1], args.out, **extra)
         else:
-            window_pairs(read_log(spark, args.log[0]), read_log(spark, args.log[1])).write.mode(
-                "overwrite").parquet(f"{args.out}/abbreviation_window_pairs")
+            JOINS[args.join](read_log(spark, args.log[0]), read_log(spark, args.log[1])).write.mode(
+                "overwrite").parquet(f"{args.out}/abbreviation_{args.join}_pairs")
     if not available_now:
         spark.streams.awaitAnyTermination()
 
@@ -75,6 +75,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="folder for published tables and progress")
     parser.add_argument("--stream", action="store_true", help="run the continuous version")
     parser.add_argument("--every", default=None, help="keep streaming on this processing-time trigger")
+    parser.add_argument("--join", choices=["asof", "lookup", "table", "window"], default="window",
+                        help="how the joins application pairs its logs")
     parser.add_argument("--max-rejects", type=int, default=2, help="error budget of the greetings application")
     _run(parser.parse_args(argv))
 

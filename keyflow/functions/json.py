@@ -90,17 +90,19 @@ def _parse_object(df: DataFrame, value: str) -> DataFrame:
 BLANKS = " \t\n\r\f\u000b"
 
 
-def _envelope_reason(value: Column, v: Column, keys: Column, allowed: list[str]) -> Column:
-    """Reasons shared by all payloads, in the order they are checked."""
-    unknown = _unknown(keys, allowed)
-    return (F.when(value.isNull(), F.lit("null value"))
+def _envelope_reason(value: Column, v: Column, keys: Column, allowed: list[str] | None) -> Column:
+    """Reasons shared by all payloads, in the order they are checked; ``allowed`` None allows every field."""
+    reason = (F.when(value.isNull(), F.lit("null value"))
             .when(F.length(F.rtrim(value, F.lit(BLANKS))) == 0, F.lit("empty text"))
             .when(v.isNull() | ~(F.col("_whole") | F.col("_extra")), F.lit(
                 "not valid JSON (unparseable, truncated, text after the value or repeated field)"))
             .when(F.col("_extra"), F.lit("more than one JSON value"))
             .when(F.is_variant_null(v), F.lit("JSON null instead of an object"))
-            .when(keys.isNull(), F.lit("not a JSON object"))
-            .when(F.size(unknown) > 0, F.concat(F.lit("unknown field: "), F.array_join(unknown, ", "))))
+            .when(keys.isNull(), F.lit("not a JSON object")))
+    if allowed is None:
+        return reason
+    unknown = _unknown(keys, allowed)
+    return reason.when(F.size(unknown) > 0, F.concat(F.lit("unknown field: "), F.array_join(unknown, ", ")))
 
 
 def _local_date_time(v: Column, name: str) -> tuple[Column, Column]:
@@ -145,7 +147,7 @@ _SIMPLE_ITEMS = (r"^ARRAY<(VOID|OBJECT<((amount: (BIGINT|DOUBLE|DECIMAL\(\d+,\d+
 _LONG_COUNT = r'"count"\s*:\s*-?[0-9]{10}|\\u'
 
 
-def _item_problem(items: Column, money: str) -> Column:
+def _item_problem(items: Column, money: str, known_fields_only: bool) -> Column:
     """Why a line-item array is invalid, element by element, or null when it is fine."""
     keys = F.transform(items, lambda e: F.map_keys(F.try_variant_get(e, "$", "map<string,variant>")))
     not_object = F.exists(F.arrays_zip(items.alias("e"), keys.alias("k")),
@@ -157,11 +159,11 @@ def _item_problem(items: Column, money: str) -> Column:
         | (_present(e, "amount") & (~_is_number(_kind(e, "amount")) | F.try_variant_get(e, "$.amount", money).isNull()))
         | (_present(e, "item") & ~_is_scalar(_kind(e, "item")))))
     return (F.when(not_object, F.lit("line item is not a JSON object"))
-            .when(unknown, F.lit("unknown line item field"))
+            .when(unknown & F.lit(known_fields_only), F.lit("unknown line item field"))
             .when(bad_value, F.lit("line item field of the wrong kind")))
 
 
-def decode_orders(log: DataFrame, value: str = "value", scale: int = 2) -> DataFrame:
+def decode_orders(log: DataFrame, value: str = "value", scale: int = 2, known_fields_only: bool = True) -> DataFrame:
     """Decode Order payloads, strictly.
 
     Adds ``order_id``, ``location_id``, ``final_amount``, ``order_type``,
@@ -171,7 +173,8 @@ def decode_orders(log: DataFrame, value: str = "value", scale: int = 2) -> DataF
     GENERAL or RESTAURANT; a non-null ``finalAmount``; ``orderedDateTime``
     absent, null or zoneless ISO text (seconds optional).  A quoted integer
     ``orderId`` is read as that integer.  Amounts are rounded half-up to
-    ``scale`` decimals; line items keep their order.
+    ``scale`` decimals; line items keep their order.  Without
+    ``known_fields_only`` other fields are ignored, also in line items.
 
     Line items are checked through the merged schema of the array, one
     string test that stays in generated code; only arrays whose schema is
@@ -205,10 +208,10 @@ def decode_orders(log: DataFrame, value: str = "value", scale: int = 2) -> DataF
         "_bad_time": bad_time,
     })
     df = df.withColumn("_item_problem", F.when(F.col("_items").isNull() | F.col("_items_simple"), F.lit(None))
-                       .otherwise(_item_problem(F.col("_items"), money)))
+                       .otherwise(_item_problem(F.col("_items"), money, known_fields_only)))
     order_type = F.col("order_type")
     problem = F.col("_item_problem")
-    reason = (_envelope_reason(F.col(value), v, keys, ORDER_KEYS)
+    reason = (_envelope_reason(F.col(value), v, keys, ORDER_KEYS if known_fields_only else None)
               .when(problem.isNotNull(), problem)
               .when((F.col("_type_kind") != "STRING") | order_type.isNull() | ~order_type.isin(*ORDER_TYPES),
                     F.lit("orderType is not GENERAL or RESTAURANT"))

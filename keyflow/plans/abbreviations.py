@@ -17,10 +17,13 @@ partition and offset) count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.joins import asof_join, lookup_join, table_join, table_join_changes, window_outer_join
+from keyflow.operators.scan import time_chunk
 from keyflow.operators.tables import table_snapshot
 from keyflow.sources.logs import keyed, read_log, table_path
 
@@ -85,6 +88,43 @@ def window_pairs(abbreviations: DataFrame, descriptions: DataFrame,
                       F.col("l_timestamp").alias("left_timestamp"), F.col("r_timestamp").alias("right_timestamp"))
 
 
+# The joins of the application by name.
+JOINS = {"asof": asof_pairs, "lookup": global_lookup, "table": current_pairs, "window": window_pairs}
+
+
+def joined_values(abbreviations: DataFrame, descriptions: DataFrame, join: str,
+                  joiner: Callable[[Column, Column], Column]) -> DataFrame:
+    """``key`` and ``joined``, what ``joiner`` makes of each pair of values, for one of ``JOINS``.
+
+    In the window join either value can be null.
+    """
+    pairs = JOINS[join](abbreviations, descriptions)
+    return pairs.select("key", joiner(F.col("abbreviation"), F.col("description")).alias("joined"))
+
+
+def description_history(descriptions: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
+    """key, offset, description, valid_from, valid_to: every description a code has had, and when it held.
+
+    A code's next record ends a period, also if it is a tombstone; the
+    current description has no ``valid_to``.  Records replaced at the same
+    instant never held and are left out.
+
+    A code's records are ordered in chunks of event time.  The last of a
+    chunk finds its successor in a small table of each chunk's first time, so
+    a code with very many records isn't ordered by one task.
+    """
+    records = descriptions.filter(F.col("key").isNotNull()).withColumn("_chunk", time_chunk("timestamp", chunk_seconds))
+    starts = records.groupBy("key", "_chunk").agg(F.min("timestamp").alias("_start"))
+    starts = starts.select("key", "_chunk", F.lead("_start").over(Window.partitionBy("key").orderBy("_chunk")).alias("_next"))
+    following = F.lead("timestamp").over(Window.partitionBy("key", "_chunk").orderBy("timestamp", "offset", "partition"))
+    periods = (records.repartition("key", "_chunk").dropDuplicates(["key", "_chunk", *RECORD_ID])
+               .withColumn("_following", following).join(starts, ["key", "_chunk"])
+               .withColumn("valid_to", F.coalesce("_following", "_next")))
+    held = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("timestamp"))
+    return periods.filter(F.col("value").isNotNull() & held).select(
+        "key", "offset", F.col("value").alias("description"), F.col("timestamp").alias("valid_from"), "valid_to")
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of landed logs (spark, data_dir) -> DataFrame
 # ---------------------------------------------------------------------------
@@ -120,6 +160,21 @@ def abbreviation_window_outer_join(spark: SparkSession, data_dir: str) -> DataFr
     return window_pairs(*_logs(spark, data_dir))
 
 
+def abbreviation_description_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every description a code has had, with the period in which it held."""
+    return description_history(read_log(spark, table_path(data_dir, DESCRIPTIONS_LOG)))
+
+
+def custom_value_joiner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the four joins with a joiner that writes "abbreviation stands for description"."""
+    def sentence(abbreviation: Column, description: Column) -> Column:
+        return F.concat_ws(" stands for ", F.coalesce(abbreviation, F.lit("?")), F.coalesce(description, F.lit("?")))
+
+    logs = _logs(spark, data_dir)
+    joined = [joined_values(*logs, name, sentence).select(F.lit(name).alias("join"), "key", "joined") for name in JOINS]
+    return joined[0].unionByName(joined[1]).unionByName(joined[2]).unionByName(joined[3])
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB, over the landed tables as views under their names),
 # used by the tests to check the Spark plans above.
@@ -154,6 +209,14 @@ SELECT key, value FROM (SELECT DISTINCT key, value, "partition", "offset" FROM {
 QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) = 1 AND value IS NOT NULL
 """
 
+# Every description with the period in which it held.
+DESCRIPTION_HISTORY_SQL = f"""
+SELECT key, "offset", value AS description, "timestamp" AS valid_from, valid_to
+FROM (SELECT *, lead("timestamp") OVER (PARTITION BY key ORDER BY "timestamp", "offset", "partition") AS valid_to
+      FROM ({_VERSIONS_SQL}) v) p
+WHERE value IS NOT NULL AND (valid_to IS NULL OR valid_to > "timestamp")
+"""
+
 # Each fact enriched from the final description table.
 GLOBAL_LOOKUP_SQL = f"""
 SELECT f.key, f."offset", f.value AS abbreviation, d.value AS description

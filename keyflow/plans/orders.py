@@ -163,6 +163,19 @@ def latest_by_order_id(orders: DataFrame) -> DataFrame:
     return latest.select("order_id", *keep)
 
 
+def item_sales(orders: DataFrame) -> DataFrame:
+    """Lines, units and sales of each item per order type.
+
+    An item's ``amount`` is already the total of its line.  Null line items
+    and those without an item are skipped; a null count or amount adds 0.
+    """
+    lines = orders.select("order_type", F.inline("order_line_items")).filter(F.col("item").isNotNull())
+    return lines.groupBy("order_type", "item").agg(
+        F.count("*").alias("line_count"),
+        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("units"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(RUNNING_MONEY).alias("sales"))
+
+
 def order_json_records(orders: DataFrame) -> DataFrame:
     """Each valid order written back as Order JSON: partition, offset, key and value."""
     return orders.select("partition", "offset", "key", order_json().alias("value"))
@@ -184,6 +197,28 @@ def read_staged(spark: SparkSession, staged_path: str) -> DataFrame:
     return spark.read.parquet(staged_path)
 
 
+def replay_quarantine(spark: SparkSession, staged_path: str) -> DataFrame:
+    """Accept the quarantined orders whose only fault is a field that the schema doesn't know; returns them.
+
+    They are added to the typed orders of the table at ``staged_path``.
+    Replaying again adds nothing, as ``open_rejects`` leaves out what has been
+    recovered; the others stay in quarantine with their reason.
+    """
+    waiting = open_rejects(read_staged(spark, staged_path)).select("partition", "offset", "timestamp", "key", "value")
+    decoded = decode_orders(waiting, known_fields_only=False)
+    recovered = materialize(decoded.filter(F.col("reject_reason").isNull()).select(*ORDER_COLUMNS))
+    (recovered.withColumns({"value": F.lit(None).cast("string"), "reason": F.lit(None).cast("string"),
+                            "status": F.lit("valid")})
+     .write.mode("append").partitionBy("status").parquet(staged_path))
+    return recovered
+
+
+def open_rejects(staged: DataFrame) -> DataFrame:
+    """Quarantined records that no replay has recovered."""
+    accepted = staged.filter(F.col("status") == "valid").select(*ORDER_ID_COLS)
+    return staged.filter(F.col("status") == "rejected").join(accepted, ORDER_ID_COLS, "left_anti")
+
+
 def run_orders_application(spark: SparkSession, log_path: str, out_dir: str) -> dict[str, str]:
     """Run the orders application and return the paths of what it published.
 
@@ -277,6 +312,17 @@ def orders_coalesced_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return coalesced_revenue(running_revenue(orders, keep_chunk=True))
 
 
+def orders_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and sales of each item per order type."""
+    return item_sales(valid_orders(stage_orders(_orders_log(spark, data_dir))))
+
+
+def orders_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the log, then recover the orders rejected only for unknown fields; return those."""
+    staged = ingest_orders(spark, table_path(data_dir, ORDERS_LOG), run_folder(spark, "orders-replay"))
+    return replay_quarantine(spark, staged)
+
+
 def orders_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid orders back out as Order JSON records in a log folder; return them."""
     orders = valid_orders(stage_orders(_orders_log(spark, data_dir)))
@@ -365,6 +411,14 @@ SELECT "partition", "offset",
 FROM ({VALID_ORDERS_SQL}) v
 """
 
+# Lines, units and sales of each item per order type.
+ITEM_SALES_SQL = f"""
+SELECT order_type, line.item AS item, count(*) AS line_count, CAST(coalesce(sum(line.count), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(line.amount), 0) AS DECIMAL(28,2)) AS sales
+FROM (SELECT order_type, unnest(order_line_items) AS line FROM ({VALID_ORDERS_SQL}) v) l
+WHERE line.item IS NOT NULL GROUP BY order_type, line.item
+"""
+
 # Running count and revenue per (order type, store) after each order.
 RUNNING_REVENUE_SQL = f"""
 SELECT "partition", "offset", order_type, location_id,

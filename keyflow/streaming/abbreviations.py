@@ -159,6 +159,11 @@ def run_asof_stream(spark: SparkSession, abbreviations_path: str, descriptions_p
     return paths
 
 
+# The continuous joins by name, as in the batch application.
+JOIN_STREAMS = {"asof": run_asof_stream, "lookup": run_lookup_stream, "table": run_table_join_stream,
+                "window": run_window_join_stream}
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of landed logs (spark, data_dir) -> DataFrame
 # ---------------------------------------------------------------------------
