@@ -29,7 +29,8 @@ from keyflow.llm.staging import stage_table
 
 CLASSES = 64
 FEATURES = 1 << 14
-CHUNK = 16384
+CHUNK = 16384  # tokens in one gradient step
+BLOCK = 2048  # tokens scored at once, so that their classes fit the processor's cache
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 END = b""  # the token after a text's last word
 
@@ -247,10 +248,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         hashes, classes, lengths = _WORDS.look_up(rows["text"].to_pylist())
         features = context_features(hashes, lengths)
         scores = -class_sizes[classes]
-        for at in range(0, len(classes), CHUNK):
-            mine, right = features[:, at:at + CHUNK], classes[at:at + CHUNK]
+        for at in range(0, len(classes), BLOCK):
+            mine, right = features[:, at:at + BLOCK], classes[at:at + BLOCK]
             found = shares(weights, bias, mine)[np.arange(len(right)), right]
-            scores[at:at + CHUNK] += np.log10(np.maximum(found, np.finfo(np.float32).tiny))
+            scores[at:at + BLOCK] += np.log10(np.maximum(found, np.finfo(np.float32).tiny))
         owner = np.repeat(np.arange(len(lengths)), lengths)
         place = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
         common = keys[place] == hashes if len(keys) else np.zeros(len(hashes), bool)
