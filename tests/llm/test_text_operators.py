@@ -200,6 +200,18 @@ def test_quality_counts(docs):
     assert divergence.score_quality(docs.limit(0)).count() == 0
 
 
+def test_rare_languages_are_not_measured_against_others(spark):
+    rare = [" ".join(rng.choice(["zu", "ka", "mo", "tiri", "ossa", "belu"]) + rng.choice("aeiou") for _ in range(80)) for _ in range(4)]
+    common = [(i, sentence(300), "en") for i in range(40)] * 25
+    rows = [(1000, rare[0], "xx"), (1001, rare[1], "xx"), (1002, rare[2], None), (1003, rare[3], ""), (1004, "ka", "xx")]
+    docs = spark.createDataFrame([*common, *rows], "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r for r in divergence.score_quality(docs).select("doc_id", "quality.*").collect()}
+    assert [found[i]["kept"] for i in range(1000, 1005)] == [True] * 4 + [False]
+    assert all(found[i]["word_distance"] is None for i in range(1000, 1005)) and found[0]["word_distance"] is not None
+    own = {r["of_lang"]: r["reference"]["said"] for r in divergence.language_references(docs, least_words=100).collect()}
+    assert own == {"en": 300_000, "xx": 161}
+
+
 def test_toxicity_learns_from_labels(spark):
     # Invented insults stand for toxic words; half of the rows carry them.
     rows = [(i, sentence(20) + (f" you {rng.choice(['grubmonk', 'snarfel'])}{i % 7} !" if i % 2 else "")) for i in range(400)]
