@@ -5,10 +5,18 @@ its share of the class.  The class is a softmax over weights of hashed
 features: the word before, the pair before, and the word before that one.
 Classes are word endings, which tell languages and word forms apart.
 
+The hashed weights have a fixed size, so many contexts share a row.  What
+followed each context of the training texts is therefore also counted, in a
+table that grows with them, and corrects the softmax: first by the word
+before the last, then by the last word, then by the pair.  Each correction
+takes the estimate before it as ``PRIOR`` further observations, so the
+classes' probabilities still add up to one.
+
 Training counts every word of the training texts, then updates the weights in
 rounds: each task takes gradient steps on its own texts, and the steps of all
 tasks are averaged for each feature.  Counts of the most frequent words go to
-every task; the other words of each text meet their counts in a join.
+every task; the other words of each text, and all contexts, meet their counts
+in joins.
 """
 
 from __future__ import annotations
@@ -32,6 +40,8 @@ FEATURES = 1 << 14
 CHUNK = 16384  # tokens in one gradient step
 BLOCK = 2048  # tokens scored at once, so that their classes fit the processor's cache
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+PRIOR = 4.0  # how many observations of a context the estimate without it is worth
+CONTEXTS = ["one", "pair", "skip"]  # the word before, the pair before, and the word before that one
 END = b""  # the token after a text's last word
 
 
@@ -62,15 +72,19 @@ class Words(dict):
 _WORDS = Words()
 
 
-def context_features(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Three features of each token: the word before, the pair before, and the word before that one."""
+def context_keys(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the three ``CONTEXTS`` of each token."""
     h = hashes.view(np.uint64)
     one, two = np.roll(h, 1), np.roll(h, 2)
     starts = np.cumsum(lengths) - lengths
     one[starts] = two[starts] = 1
     two[(starts + 1)[lengths > 1]] = 1
-    mixed = np.stack([one * MIXERS[0], (one ^ two * MIXERS[1]) * MIXERS[0], (two + MIXERS[2]) * MIXERS[1]])
-    return (mixed >> np.uint64(50)).astype(np.int32)
+    return np.stack([one * MIXERS[0], (one ^ two * MIXERS[1]) * MIXERS[0], (two + MIXERS[2]) * MIXERS[1]])
+
+
+def context_features(keys: np.ndarray) -> np.ndarray:
+    """The rows of the hashed weights that contexts share."""
+    return (keys >> np.uint64(50)).astype(np.int32)
 
 
 def shares(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -108,7 +122,10 @@ def sum_by_feature(features: np.ndarray, values: np.ndarray, few: int = 8) -> tu
 
 @dataclass
 class LanguageModel:
-    """Weights, class totals, and the words' counts: the frequent ones in memory, all in a table of ``key`` and ``n``."""
+    """Weights, class totals, and the words' counts: the frequent ones in memory, all in a table of ``key`` and ``n``.
+
+    ``contexts`` has what followed each context: ``kind``, ``context``, ``total`` and ``seen``, a count for each class.
+    """
 
     weights: np.ndarray
     bias: np.ndarray
@@ -117,6 +134,7 @@ class LanguageModel:
     frequent_keys: np.ndarray
     frequent_counts: np.ndarray
     counts: DataFrame
+    contexts: DataFrame
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -147,6 +165,22 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("key").agg(F.min("class").alias("class"), F.sum("n").alias("n")))
 
 
+def count_contexts(docs: DataFrame) -> DataFrame:
+    """How often each class followed each context of column ``text``."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                hashes, classes, lengths = _WORDS.look_up(batch["text"].slice(at, 500).to_pylist())
+                for kind, keys in enumerate(context_keys(hashes, lengths)):
+                    yield pa.RecordBatch.from_pydict({"kind": np.full(len(keys), kind, np.int32), "context": keys.view(np.int64),
+                                                      "class": classes.astype(np.int32)})
+
+    return (docs.select("text").mapInArrow(work, "kind int, context long, class int")
+            .groupBy("kind", "context", "class").agg(F.count("*").alias("n"))
+            .groupBy("kind", "context").agg(F.sum("n").alias("total"),
+                                            F.map_from_entries(F.collect_list(F.struct("class", "n"))).alias("seen")))
+
+
 def _frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys and counts of the most frequent words, at most ``most``."""
     size = F.floor(F.log2("n") * 8).cast("int")
@@ -165,7 +199,7 @@ def _frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
 def _steps(texts: list[str | None], weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, rate: float) -> None:
     """Gradient steps over the tokens of some texts, changing ``weights`` and ``seen``."""
     hashes, classes, lengths = _WORDS.look_up(texts)
-    features = context_features(hashes, lengths)
+    features = context_features(context_keys(hashes, lengths))
     for at in range(0, len(classes), CHUNK):
         mine, right = features[:, at:at + CHUNK], classes[at:at + CHUNK]
         slope = shares(weights, bias, mine)
@@ -224,7 +258,39 @@ def train_language_model(docs: DataFrame, rounds: int = 2, rate: float = 0.3, mo
     weights = np.zeros((FEATURES, CLASSES), np.float32)
     for number in range(rounds):
         weights = _round(docs.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number), weights, bias, rate)
-    return LanguageModel(weights, bias, tokens, words, *_frequent(counts, most_frequent), counts.select("key", "n"))
+    return LanguageModel(weights, bias, tokens, words, *_frequent(counts, most_frequent), counts.select("key", "n"),
+                         stage_table(count_contexts(docs), "context-counts"))
+
+
+def _class_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id`` and ``class_score``, the log10 probability of each token's class given the words before it."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, bias = shared.value
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                rows = batch.slice(start, 500)
+                hashes, classes, lengths = _WORDS.look_up(rows["text"].to_pylist())
+                keys = context_keys(hashes, lengths)
+                features, found = context_features(keys), np.empty(len(classes))
+                for at in range(0, len(classes), BLOCK):
+                    mine, right = features[:, at:at + BLOCK], classes[at:at + BLOCK]
+                    found[at:at + BLOCK] = shares(weights, bias, mine)[np.arange(len(right)), right]
+                owner = pa.array(np.repeat(np.arange(len(lengths)), lengths))
+                yield pa.RecordBatch.from_arrays(
+                    [rows["doc_id"].take(owner), pa.array(classes.astype(np.int32)),
+                     pa.array(np.maximum(found, np.finfo(np.float32).tiny)), *map(pa.array, keys.view(np.int64))],
+                    ["doc_id", "class", "share", *CONTEXTS])
+
+    kind = docs.select("doc_id", F.lit(0).alias("class"), F.lit(0.0).alias("share"), *[F.lit(0).cast("long").alias(c) for c in CONTEXTS])
+    tokens = docs.select("doc_id", "text").mapInArrow(work, kind.schema)
+    for name in ("skip", "one", "pair"):
+        context = model.contexts.filter(F.col("kind") == CONTEXTS.index(name)).select(F.col("context").alias(name), "total", "seen")
+        share = ((F.coalesce(F.col("seen")[F.col("class")], F.lit(0)) + PRIOR * F.col("share"))
+                 / (F.coalesce("total", F.lit(0)) + PRIOR))
+        tokens = tokens.join(context, name, "left").withColumn("share", share).drop(name, "total", "seen")
+    return tokens.select("doc_id", F.log10("share").alias("class_score"))
 
 
 SCORED = {"n_tokens": "long", "class_score": "double", "frequent_score": "double", "n_frequent": "long", "rare": "array<long>"}
@@ -240,25 +306,19 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scores add up.
     """
     shared = docs.sparkSession.sparkContext.broadcast((
-        model.weights, model.bias, np.log10(model.class_tokens + 0.5 * (model.class_words + 1)),
+        np.log10(model.class_tokens + 0.5 * (model.class_words + 1)),
         model.frequent_keys, np.log10(model.frequent_counts + 0.5)))
 
     def make(rows: pa.RecordBatch) -> pa.Array:
-        weights, bias, class_sizes, keys, logs = shared.value
+        class_sizes, keys, logs = shared.value
         hashes, classes, lengths = _WORDS.look_up(rows["text"].to_pylist())
-        features = context_features(hashes, lengths)
-        scores = -class_sizes[classes]
-        for at in range(0, len(classes), BLOCK):
-            mine, right = features[:, at:at + BLOCK], classes[at:at + BLOCK]
-            found = shares(weights, bias, mine)[np.arange(len(right)), right]
-            scores[at:at + BLOCK] += np.log10(np.maximum(found, np.finfo(np.float32).tiny))
         owner = np.repeat(np.arange(len(lengths)), lengths)
         place = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
         common = keys[place] == hashes if len(keys) else np.zeros(len(hashes), bool)
         known = np.bincount(owner[common], logs[place[common]], len(lengths))
         n_rare = np.bincount(owner[~common], minlength=len(lengths))
         rare = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *n_rare]), pa.int32()), pa.array(hashes[~common]))
-        return pa.StructArray.from_arrays([pa.array(lengths), pa.array(np.bincount(owner, scores, len(lengths))),
+        return pa.StructArray.from_arrays([pa.array(lengths), pa.array(np.bincount(owner, -class_sizes[classes], len(lengths))),
                                            pa.array(known), pa.array(lengths - n_rare), rare], list(SCORED))
 
     kind = ", ".join(f"{field}: {of}" for field, of in SCORED.items())
@@ -269,7 +329,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "rare", lambda key: F.struct(F.lit(False).alias("is_document"), key.alias("key")))))).select(
         "doc_id", "is_document", "key",
         *[F.when(F.col("is_document"), F.col(c)).alias(c) for c in SCORED if c != "rare"])
-    found = looked_up.join(model.counts, "key", "left")
+    found = looked_up.join(model.counts, "key", "left").unionByName(_class_scores(docs, model), allowMissingColumns=True)
     rare = F.when(~F.col("is_document"), F.log10(F.coalesce("n", F.lit(0)) + 0.5))
     n, v = float(model.class_tokens.sum()), float(model.class_words.sum())
     sums = found.groupBy("doc_id").agg(

@@ -237,3 +237,16 @@ def test_language_model_counts_and_gains(docs):
             base = sum(np.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in words)
             assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(counts[w] > 0 for w in words), n)
             assert r["base_score"] == pytest.approx(base) and r["score"] < 0
+
+
+def test_language_model_tells_many_contexts_apart(spark):
+    endings = [f"x{a}{b}" for a in "abcdef" for b in "ghijk"]
+    follows = {(i, j): rng.choice(endings) for i in range(200) for j in range(200)}
+    texts = spark.createDataFrame([(f"a{i} b{j} {word}",) for (i, j), word in follows.items()], "text string").repartition(4)
+    model = language_model.train_language_model(texts.union(texts).union(texts))
+    asked = rng.sample(sorted(follows), 300)
+    pairs = [(2 * n + wrong, f"a{i} b{j} " + (rng.choice([e for e in endings if e != follows[i, j]]) if wrong else follows[i, j]))
+             for n, (i, j) in enumerate(asked) for wrong in (0, 1)]
+    found = {r["doc_id"]: r["score"] for r in language_model.score_texts(
+        spark.createDataFrame(pairs, "doc_id long, text string"), model).collect()}
+    assert sum(found[2 * n] > found[2 * n + 1] for n in range(300)) >= 285
