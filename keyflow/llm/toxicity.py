@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,27 +69,24 @@ def learn_lexicon(labelled: DataFrame, entries: int = 1000, least_texts: int = 4
     each found in ``least_texts`` toxic texts and at least five times as
     often there as elsewhere.
     """
-    def counting(only: set[bytes] | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-        def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            counts = Counter()
-            for batch in batches:
-                for text in batch["text"]:
-                    keys = {k for w in set(_words(text)) for k in lexicon_keys(w)}
-                    counts.update(keys if only is None else keys & only)
-            yield pd.DataFrame({"key": list(counts), "n": list(counts.values())})
-        return work
-
-    def texts_with(rows: DataFrame, only: set[bytes] | None) -> DataFrame:
-        return rows.select("text").mapInPandas(counting(only), "key binary, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update({k for w in set(_words(text)) for k in lexicon_keys(w)})
+        yield pd.DataFrame({"key": list(counts), "n": list(counts.values())})
+
+    def texts_with(toxic: int, n: str) -> DataFrame:
+        rows = labelled.filter(F.col("toxic") == toxic).select("text")
+        return rows.mapInPandas(work, "key binary, n long").groupBy("key").agg(F.sum("n").alias(n))
 
     n_toxic, n_other = (labelled.filter(F.col("toxic") == x).count() for x in (1, 0))
-    often = texts_with(labelled.filter("toxic = 1"), None).filter(F.col("n") >= least_texts)
-    toxic = {bytes(r["key"]): r["n"] for r in often.orderBy(F.desc("n"), "key").limit(20 * entries).collect()}
-    other = {bytes(r["key"]): r["n"] for r in texts_with(labelled.filter("toxic = 0"), set(toxic)).collect()}
-    odds = {k: math.log((n + 0.1) / (n_toxic + 1)) - math.log((other.get(k, 0) + 0.1) / (n_other + 1))
-            for k, n in toxic.items()}
-    best = sorted((k for k in odds if odds[k] >= math.log(5)), key=lambda k: (-odds[k] * math.sqrt(toxic[k]), k))
-    return {k: odds[k] for k in best[:entries]}
+    odds = (F.log((F.col("n") + 0.1) / (n_toxic + 1))
+            - F.log((F.coalesce("others", F.lit(0)) + 0.1) / (n_other + 1)))
+    found = texts_with(1, "n").filter(F.col("n") >= least_texts).join(texts_with(0, "others"), "key", "left")
+    best = (found.withColumn("odds", odds).filter(F.col("odds") >= math.log(5))
+            .orderBy(F.desc(F.col("odds") * F.sqrt("n")), "key").limit(entries))
+    return {bytes(r["key"]): r["odds"] for r in best.collect()}
 
 
 @dataclass

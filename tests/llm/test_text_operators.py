@@ -224,6 +224,13 @@ def test_toxicity_learns_from_labels(spark):
     assert {r["score"] for r in toxicity.score_toxicity(docs, alone).collect()} == {0.0}
 
 
+def test_frequent_words_do_not_hide_rare_toxic_ones(spark):
+    # An invented insult in half of the toxic texts, among ordinary words that all texts have.
+    usual = " ".join(f"w{i}" for i in range(30))
+    rows = [(usual + " grub" * (i % 4 == 1), i % 2) for i in range(20)]
+    assert list(toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"), entries=1)) == [b"grub"]
+
+
 def test_language_model_counts_and_gains(docs):
     held_out = {i for i in range(len(TEXTS)) if zlib.crc32(str(i).encode()) % 5 == 1}
     train = docs.filter(~docs.doc_id.isin(list(held_out)))
