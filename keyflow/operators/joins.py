@@ -83,30 +83,22 @@ def table_join_changes(left: DataFrame, right: DataFrame, key: str = "key", ts:
                           F.when(both, F.col("_r.v")).alias("right_value"))
 
 
-def window_outer_join(left: DataFrame, right: DataFrame, window_seconds: float, key: str = "key",
-                      ts: str = "timestamp", ids: list[str] | None = None) -> DataFrame:
-    """Full outer join of two logs on equal keys and record times at most ``window_seconds`` apart.
+def window_matches(left: DataFrame, right: DataFrame, window_seconds: float, key: str = "key",
+                   ts: str = "timestamp") -> DataFrame:
+    """All pairs with equal keys and record times at most ``window_seconds`` apart, bounds included.
 
-    Bounds are inclusive.  Every matching pair gives a row; each record of
-    either side without a partner gives one row padded with nulls (records
-    with a null key never match).  Output columns are the inputs' columns
-    prefixed ``l_`` and ``r_``.
+    Output columns are the inputs' columns prefixed ``l_`` and ``r_``.
 
     Matching is an equi-join on (key, time bucket twice the window wide):
     each left record probes the one or two buckets its window touches, so
     every pair within the window is found exactly once, the left side is
     shuffled at most twice over, and a hot key never pairs records that are
-    far apart in time.  Unmatched records are found with
-    anti-joins on record identity (``ids``); the matches are written once
-    to the shared checkpoint folder so those three uses do not recompute them.
+    far apart in time.
     """
-    ids = ids or ["partition", "offset"]
     width = int(round(window_seconds * 1_000_000))
     bucket_width = max(2 * width, 1)
-    lcols = {c: F.col(c).alias(f"l_{c}") for c in left.columns}
-    rcols = {c: F.col(c).alias(f"r_{c}") for c in right.columns}
-    l = left.select(*lcols.values())
-    r = right.select(*rcols.values())
+    l = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns])
+    r = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns])
     l_micros = F.unix_micros(F.col(f"l_{ts}"))
     first = F.floor((l_micros - width) / bucket_width)
     last = F.floor((l_micros + width) / bucket_width)
@@ -115,10 +107,26 @@ def window_outer_join(left: DataFrame, right: DataFrame, window_seconds: float,
               .withColumn("_b", F.explode(F.sequence(first, last))))
     targets = r.filter(F.col(f"r_{key}").isNotNull()).withColumn("_b", r_bucket)
     gap = F.abs(F.unix_micros(F.col(f"l_{ts}")) - F.unix_micros(F.col(f"r_{ts}")))
-    matches = materialize(
-        probes.join(targets, (probes[f"l_{key}"] == targets[f"r_{key}"]) & (probes["_b"] == targets["_b"]))
-        .filter(gap <= width)
-        .drop("_b"))
+    return (probes.join(targets, (probes[f"l_{key}"] == targets[f"r_{key}"]) & (probes["_b"] == targets["_b"]))
+            .filter(gap <= width)
+            .drop("_b"))
+
+
+def window_outer_join(left: DataFrame, right: DataFrame, window_seconds: float, key: str = "key",
+                      ts: str = "timestamp", ids: list[str] | None = None) -> DataFrame:
+    """Full outer join of two logs on equal keys and record times at most ``window_seconds`` apart.
+
+    Every pair of ``window_matches`` gives a row; each record of either side
+    without a partner gives one row padded with nulls (records with a null
+    key never match).  Output columns are the inputs' columns prefixed ``l_``
+    and ``r_``.  Unmatched records are found with anti-joins on record
+    identity (``ids``); the matches are written once to the shared checkpoint
+    folder so those three uses do not recompute them.
+    """
+    ids = ids or ["partition", "offset"]
+    l = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns])
+    r = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns])
+    matches = materialize(window_matches(left, right, window_seconds, key, ts))
     matched_l = matches.select(*[F.col(f"l_{c}").alias(f"l_{c}") for c in ids]).distinct()
     matched_r = matches.select(*[F.col(f"r_{c}").alias(f"r_{c}") for c in ids]).distinct()
     lonely_l = l.join(matched_l, [f"l_{c}" for c in ids], "left_anti")

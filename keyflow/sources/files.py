@@ -20,3 +20,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file and not a folder, in any store that Spark reads."""
     store, where = _file_system(spark, path)
     return store.exists(where) and store.getFileStatus(where).isFile()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written itself and no longer needs."""
+    store, where = _file_system(spark, path)
+    store.delete(where, True)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make an empty folder, so that a stream can watch it before anything is written."""
+    store, where = _file_system(spark, path)
+    store.mkdirs(where)

@@ -27,12 +27,16 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
-def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, path: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed log as a stream of files.
 
     ``path`` may be a folder that receives new parquet files, or a single
-    parquet file (its folder is watched with a filter on its name).
+    parquet file (its folder is watched with a filter on its name).  A
+    streaming DataFrame of envelope rows, such as ``read_kafka`` gives, is
+    returned as it is, so that every continuous job also runs on live topics.
     """
+    if isinstance(path, DataFrame):
+        return path.select(*ENVELOPE.names)
     reader = spark.readStream.schema(ENVELOPE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

@@ -5,9 +5,8 @@
   and replays change nothing); a changed key is published as its joined
   pair or as a deletion.
 * ``run_window_join_stream`` is the five-second full outer join of the two
-  streams.  Watermarks of window plus grace close the join windows; matched
-  pairs are emitted at once and unmatched records once their window has
-  closed.  Records behind the watermark are dropped.
+  streams.  Matched pairs are emitted at once and unmatched records once no
+  partner can come; records behind the watermark are dropped and counted.
 * ``run_lookup_stream`` enriches facts from a replicated description table
   that is reloaded for every batch, so updates appear while the job runs.
 * ``run_asof_stream`` is the stream-to-table as-of join: per code, facts
@@ -35,6 +34,7 @@ from keyflow.streaming.runtime import (
     DELETED_COLUMN, drop_copies, publish_batch, read_appended, read_table, run_until_caught_up,
     use_rocksdb_state,
 )
+from keyflow.streaming.window_join import both_sides, read_window_join, window_join_step
 
 RECORD_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 
@@ -67,40 +67,33 @@ def run_table_join_stream(spark: SparkSession, abbreviations_path: str, descript
     return paths
 
 
-def run_window_join_stream(spark: SparkSession, abbreviations_path: str, descriptions_path: str, out_dir: str,
-                           window_seconds: int = JOIN_WINDOW_SECONDS, grace_seconds: int = 0,
+def run_window_join_stream(spark: SparkSession, abbreviations: str | DataFrame, descriptions: str | DataFrame, out_dir: str,
+                           window_seconds: float = JOIN_WINDOW_SECONDS, grace_seconds: float = 0,
                            max_files_per_trigger: int | None = None, available_now: bool = True,
-        every: str | None = None) -> dict[str, str]:
-    """Full outer join within ``window_seconds`` (inclusive), appended to ``abbreviation_window_pairs``.
+                           every: str | None = None) -> dict[str, str]:
+    """Full outer join of facts and descriptions at most ``window_seconds`` apart, as ``keyflow.streaming.window_join`` does it.
 
-    The watermark delay is the window plus the grace period: a record can
-    still find a partner up to ``window_seconds`` later in event time.
+    Each side is a landed log or a streaming DataFrame of envelope rows.
+    ``read_window_pairs`` reads the result.
     """
-    use_rocksdb_state(spark)
-    paths = {"abbreviation_window_pairs": f"{out_dir}/abbreviation_window_pairs"}
-    delay = f"{window_seconds + grace_seconds} seconds"
-
-    def side(path: str, prefix: str) -> DataFrame:
-        records = read_log_stream(spark, path, max_files_per_trigger).filter(F.col("value").isNotNull())
-        records = records.withWatermark("timestamp", delay).dropDuplicates(["partition", "offset", "timestamp"])
-        return records.select(*[F.col(c).alias(f"{prefix}_{c}") for c in RECORD_COLUMNS])
-
-    left = side(abbreviations_path, "l")
-    right = side(descriptions_path, "r")
-    condition = ((F.col("l_key") == F.col("r_key"))
-                 & (F.col("r_timestamp") >= F.col("l_timestamp") - F.expr(f"INTERVAL {window_seconds} SECONDS"))
-                 & (F.col("r_timestamp") <= F.col("l_timestamp") + F.expr(f"INTERVAL {window_seconds} SECONDS")))
-    joined = left.join(right, condition, "full_outer").select(
-        F.coalesce("l_key", "r_key").alias("key"),
-        F.col("l_offset").alias("left_offset"), F.col("r_offset").alias("right_offset"),
-        F.col("l_value").alias("abbreviation"), F.col("r_value").alias("description"),
-        F.col("l_timestamp").alias("left_timestamp"), F.col("r_timestamp").alias("right_timestamp"))
-    run_until_caught_up(joined, f"{out_dir}/_progress", "joins-window-app",
-                        sink=("parquet", paths["abbreviation_window_pairs"]),
+    left = read_log_stream(spark, abbreviations, max_files_per_trigger)
+    right = read_log_stream(spark, descriptions, max_files_per_trigger)
+    paths = {"abbreviation_window_join": f"{out_dir}/abbreviation_window_join"}
+    run_until_caught_up(both_sides(left, right), f"{out_dir}/_progress", "joins-window-app",
+                        handler=window_join_step(paths["abbreviation_window_join"], window_seconds, grace_seconds),
                         available_now=available_now, processing_time=every)
     return paths
 
 
+def read_window_pairs(spark: SparkSession, paths: dict[str, str], released_only: bool = False) -> DataFrame:
+    """The joined pairs, and each record without partner beside nulls; ``released_only`` leaves out those that may still find one."""
+    joined = read_window_join(spark, paths["abbreviation_window_join"], released_only)
+    return joined.select(F.coalesce("l_key", "r_key").alias("key"),
+                         F.col("l_offset").alias("left_offset"), F.col("r_offset").alias("right_offset"),
+                         F.col("l_value").alias("abbreviation"), F.col("r_value").alias("description"),
+                         F.col("l_timestamp").alias("left_timestamp"), F.col("r_timestamp").alias("right_timestamp"))
+
+
 def run_lookup_stream(spark: SparkSession, abbreviations_path: str, descriptions_path: str, out_dir: str,
                       refresh_batches: int = 1, max_files_per_trigger: int | None = None, available_now: bool = True,
                       every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
@@ -181,7 +174,7 @@ def abbreviation_table_join_stream(spark: SparkSession, data_dir: str) -> DataFr
 def abbreviation_window_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the five-second outer join continuously; return the pairs and released records."""
     paths = run_window_join_stream(spark, *_paths(data_dir), run_folder(spark, "joins-window"))
-    return spark.read.parquet(paths["abbreviation_window_pairs"])
+    return read_window_pairs(spark, paths)
 
 
 def abbreviation_global_lookup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
