@@ -385,6 +385,11 @@ WHERE list_has_all(['orderId', 'locationId', 'finalAmount', 'orderType', 'orderL
 
 ORDERS_INGEST_SQL = VALID_ORDERS_SQL
 
+ORDERS_BY_TYPE_SQL = f"""
+SELECT CASE order_type WHEN 'GENERAL' THEN 'general_orders' ELSE 'restaurant_orders' END AS target_table, *
+FROM ({VALID_ORDERS_SQL})
+"""
+
 # Orders and exact revenue per (order type, store); orders without a store are skipped.
 REVENUE_BY_TYPE_LOCATION_SQL = f"""
 SELECT order_type, location_id, count(*) AS order_count, CAST(sum(final_amount) AS DECIMAL(28,2)) AS revenue

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from keyflow.functions.json import greeting_json
 from keyflow.operators.transforms import peek
@@ -27,19 +26,8 @@ from keyflow.plans.greetings import (
 from keyflow.schemas import RECORD_ID
 from keyflow.session import run_folder
 from keyflow.sources.logs import merge_logs, read_log_stream, table_path
-from keyflow.streaming.runtime import (
-    BATCH_COLUMN, drop_copies, publish_batch, read_appended, run_until_caught_up,
-    use_rocksdb_state,
-)
-
-
-def _rejects_so_far(spark: SparkSession, counts_dir: str, batch_id: int) -> int:
-    """Rejects of all batches up to ``batch_id``, summed from the one-row count each batch publishes."""
-    try:
-        counts = spark.read.parquet(counts_dir).filter(F.col(BATCH_COLUMN) <= batch_id)
-        return counts.agg(F.sum("rejects")).first()[0] or 0
-    except AnalysisException:
-        return 0
+from keyflow.streaming.error_budget import settle_rejects
+from keyflow.streaming.runtime import drop_copies, publish_batch, read_appended, run_until_caught_up, use_rocksdb_state
 
 
 def run_greetings_stream(spark: SparkSession, log_paths: list[str], out_dir: str, max_rejects: int | None = None,
@@ -59,14 +47,11 @@ def run_greetings_stream(spark: SparkSession, log_paths: list[str], out_dir: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         staged = classify_greetings(batch).persist()
-        rejected = greeting_rejects(staged)
-        publish_batch(rejected, paths["rejects"], batch_id)
-        count = spark.createDataFrame([(rejected.count(),)], "rejects long")
-        publish_batch(count, paths["reject_counts"], batch_id)
-        rejects = _rejects_so_far(spark, paths["reject_counts"], batch_id)
-        if max_rejects is not None and rejects > max_rejects:
+        try:
+            settle_rejects(greeting_rejects(staged), paths["rejects"], paths["reject_counts"], batch_id, max_rejects)
+        except ErrorBudgetExceeded:
             staged.unpersist()
-            raise ErrorBudgetExceeded(f"{rejects} undecodable records exceed the budget of {max_rejects}")
+            raise
         greetings = valid_greetings(staged)
         kept = uppercase(greetings).withColumn("value", greeting_json())
         publish_batch(kept, paths[OUTPUT_TOPIC], batch_id)

@@ -4,6 +4,8 @@
   orders and quarantined records, committed exactly once per batch.
 * ``run_orders_revenue_stream`` reads that table as a stream and keeps the
   count-and-revenue table per (order type, store) current.
+* ``run_orders_by_type_stream`` writes the orders of each type into a table
+  of its own, within a budget of undecodable records.
 * ``run_orders_count_from_latest`` starts at the log end on its first run and
   afterwards resumes from its saved progress.
 
@@ -20,13 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from keyflow.plans.orders import (
-    ORDER_ID_COLS, ORDERS_LOG, classify_orders, revenue_by_type_location, routed_orders, valid_orders,
+    BRANCH_TOPICS, ORDER_ID_COLS, ORDERS_LOG, classify_orders, order_rejects, revenue_by_type_location, routed_orders,
+    valid_orders,
 )
 from keyflow.schemas import ENVELOPE, ORDER_COLUMNS
 from keyflow.session import run_folder
-from keyflow.sources.logs import read_log, read_log_stream, table_path
+from keyflow.sources.logs import merge_logs, read_log, read_log_stream, table_path
+from keyflow.streaming.error_budget import settle_rejects
 from keyflow.streaming.runtime import (
-    drop_copies, publish_batch, read_table, run_until_caught_up, start_with_partitions,
+    BATCH_COLUMN, drop_copies, publish_batch, read_table, run_until_caught_up, start_with_partitions,
     use_rocksdb_state,
 )
 
@@ -112,6 +116,47 @@ def run_orders_revenue_stream(spark: SparkSession, log_path: str, out_dir: str,
     return paths
 
 
+def run_orders_by_type_stream(spark: SparkSession, log: str | DataFrame, out_dir: str, max_rejects: int | None = None,
+                              max_files_per_trigger: int | None = None, available_now: bool = True,
+                              every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
+    """Write each valid order into the table of its type, ``general_orders`` or ``restaurant_orders``.
+
+    ``log`` is a landed log or any stream of envelope rows.  Rejected records
+    go to ``rejects`` with their raw value and reason.  Once the rejects of
+    all batches exceed ``max_rejects`` the job fails with
+    ``ErrorBudgetExceeded``, before it writes valid orders of that batch.  It
+    takes up that batch again when it is restarted.
+
+    A batch appears in both tables at once: ``read_orders_by_type`` reads the
+    batches listed in ``batches``, where each is entered last.  One that
+    stopped between the tables is written again under its own id.
+    """
+    use_rocksdb_state(spark)
+    paths = {name: f"{out_dir}/{name}" for name in (*BRANCH_TOPICS.values(), "rejects", "reject_counts", "batches")}
+    stream = _deduplicated(read_log_stream(spark, log, max_files_per_trigger), copy_horizon)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        staged = classify_orders(batch).persist()
+        try:
+            settle_rejects(order_rejects(staged), paths["rejects"], paths["reject_counts"], batch_id, max_rejects)
+            for order_type, name in BRANCH_TOPICS.items():
+                publish_batch(valid_orders(staged).filter(F.col("order_type") == order_type), paths[name], batch_id)
+        finally:
+            staged.unpersist()
+        publish_batch(spark.range(1).select(F.current_timestamp().alias("finished")), paths["batches"], batch_id)
+
+    run_until_caught_up(stream, f"{out_dir}/_progress/by-type", "orders-by-type", handler=handle,
+                        available_now=available_now, processing_time=every)
+    return paths
+
+
+def read_orders_by_type(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The orders of all finished batches, with ``target_table`` and ``batch_id``."""
+    finished = spark.read.parquet(paths["batches"]).select(BATCH_COLUMN)
+    tables = [spark.read.parquet(paths[name]).withColumn("target_table", F.lit(name)) for name in BRANCH_TOPICS.values()]
+    return merge_logs(*tables).join(F.broadcast(finished), BATCH_COLUMN).select("target_table", *ORDER_COLUMNS, BATCH_COLUMN)
+
+
 def run_orders_upsert_stream(spark: SparkSession, log_path: str, out_dir: str,
                              max_files_per_trigger: int | None = None, available_now: bool = True,
                              every: str | None = None) -> dict[str, str]:
@@ -206,6 +251,12 @@ def orders_stream_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, paths["orders_revenue"], GROUP_KEYS)
 
 
+def orders_by_type_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the orders log by type as a continuous job; return the rows of both tables."""
+    paths = run_orders_by_type_stream(spark, table_path(data_dir, ORDERS_LOG), run_folder(spark, "orders-by-type"))
+    return read_orders_by_type(spark, paths).drop(BATCH_COLUMN)
+
+
 def orders_upsert_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the upsert job over the orders log; return the table of current versions per order id."""
     paths = run_orders_upsert_stream(spark, table_path(data_dir, ORDERS_LOG), run_folder(spark, "orders-upsert"))
