@@ -136,6 +136,12 @@ CHANGELOG_SQL = f"""
 SELECT key, "partition", "offset", CASE WHEN length(value) > 2 THEN value END AS value FROM ({WORD_UPDATES_SQL}) u
 """
 
+# The last change of each key.
+LAST_CHANGES_SQL = f"""
+SELECT key, "partition", "offset", value FROM ({CHANGELOG_SQL}) c
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) = 1
+"""
+
 CHANGELOG_PRINT_SQL = f"""
 SELECT "partition", "offset", '[words-ktable]: ' || key || ', ' || coalesce(value, 'null') AS line
 FROM ({CHANGELOG_SQL}) c

@@ -174,7 +174,7 @@ def test_window_join_stream_releases_unmatched_records(spark, scratch):
     write_part(left, f"{run}/left")
     write_part(right, f"{run}/right")
     paths = abbreviation_streams.run_window_join_stream(spark, f"{run}/left", f"{run}/right", f"{run}/job")
-    streamed = spark.read.parquet(paths["abbreviation_window_pairs"]).filter(F.col("key") != "S")
+    streamed = abbreviation_streams.read_window_pairs(spark, paths).filter(F.col("key") != "S")
     batch = abbreviations.window_pairs(left, right).filter(F.col("key") != "S")
     cols = ["key", "left_offset", "right_offset"]
     assert rows(streamed, *cols) == rows(batch, *cols)
