@@ -3,20 +3,14 @@
 A word's probability is that of its class, given the words before it, times
 its share of the class.  The class is a softmax over weights of hashed
 features: the word before, the pair before, and the word before that one.
-Classes are word endings, which tell languages and word forms apart.
-
-The hashed weights have a fixed size, so many contexts share a row.  What
-followed each context of the training texts is therefore also counted, in a
-table that grows with them, and corrects the softmax: first by the word
-before the last, then by the last word, then by the pair.  Each correction
-takes the estimate before it as ``PRIOR`` further observations, so the
-classes' probabilities still add up to one.
+Classes are word endings, which tell languages and word forms apart.  Each
+kind of feature has weights of its own, of a fixed size, so that they fit in
+every task; the words' counts grow with the texts.
 
 Training counts every word of the training texts, then updates the weights in
 rounds: each task takes gradient steps on its own texts, and the steps of all
 tasks are averaged for each feature.  Counts of the most frequent words go to
-every task; the other words of each text, and all contexts, meet their counts
-in joins.
+every task; the other words of each text meet their counts in a join.
 """
 
 from __future__ import annotations
@@ -36,12 +30,11 @@ from keyflow.llm.arrow_columns import with_column
 from keyflow.llm.staging import stage_table
 
 CLASSES = 64
-FEATURES = 1 << 14
+BITS = 15  # each kind of context has 2 ** BITS rows of weights; more tell more contexts apart, at 256 bytes a row in every task
+ROWS = 1 << BITS
 CHUNK = 16384  # tokens in one gradient step
 BLOCK = 2048  # tokens scored at once, so that their classes fit the processor's cache
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-PRIOR = 4.0  # how many observations of a context the estimate without it is worth
-CONTEXTS = ["one", "pair", "skip"]  # the word before, the pair before, and the word before that one
 END = b""  # the token after a text's last word
 
 
@@ -64,42 +57,35 @@ class Words(dict):
         if len(self.hashes) > self.most:
             self.clear()
             self.hashes, self.classes = array("q"), array("B")
-        numbers = [[self[w] for w in (t or "").encode().lower().split()] + [self[END]] for t in texts]
-        flat = np.fromiter((n for row in numbers for n in row), np.int64)
-        return np.array(self.hashes)[flat], np.array(self.classes)[flat], np.array([len(row) for row in numbers], np.int64)
+        numbers, ends = [], [0]
+        for text in texts:
+            numbers += map(self.__getitem__, (text or "").encode().lower().split())
+            numbers.append(self[END])
+            ends.append(len(numbers))
+        flat = np.array(numbers, np.int64)
+        return np.array(self.hashes)[flat], np.array(self.classes)[flat], np.diff(ends)
 
 
 _WORDS = Words()
 
 
-def context_keys(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the three ``CONTEXTS`` of each token."""
+def context_features(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The rows of three features of each token: the word before, the pair before, and the word before that one."""
     h = hashes.view(np.uint64)
     one, two = np.roll(h, 1), np.roll(h, 2)
     starts = np.cumsum(lengths) - lengths
     one[starts] = two[starts] = 1
     two[(starts + 1)[lengths > 1]] = 1
-    return np.stack([one * MIXERS[0], (one ^ two * MIXERS[1]) * MIXERS[0], (two + MIXERS[2]) * MIXERS[1]])
-
-
-def context_features(keys: np.ndarray) -> np.ndarray:
-    """The rows of the hashed weights that contexts share."""
-    return (keys >> np.uint64(50)).astype(np.int32)
+    mixed = np.stack([one * MIXERS[0], (one ^ two * MIXERS[1]) * MIXERS[0], (two + MIXERS[2]) * MIXERS[1]])
+    return (mixed >> np.uint64(64 - BITS)).astype(np.int32) + np.arange(3, dtype=np.int32)[:, None] * ROWS
 
 
-def shares(weights: np.ndarray, bias: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Softmax over the classes for each token, from the weights of its three features."""
+def logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """For each token the sum of the weights of its three features, one column for each class."""
     found = weights.take(features[0], axis=0)
     found += weights.take(features[1], axis=0)
     found += weights.take(features[2], axis=0)
-    found += bias
-    highest = found
-    while highest.shape[1] > 1:  # halving is faster than numpy's maximum over short rows
-        half = highest.shape[1] // 2
-        highest = np.maximum(highest[:, :half], highest[:, half:])
-    np.exp(np.subtract(found, highest, out=found), out=found)
-    found /= found.sum(axis=1, keepdims=True)
-    return found
+    return np.minimum(found, 80, out=found)  # so that its exponential is finite
 
 
 def sum_by_feature(features: np.ndarray, values: np.ndarray, few: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,7 +94,7 @@ def sum_by_feature(features: np.ndarray, values: np.ndarray, few: int = 8) -> tu
     Most features occur a few times, so the first rows of all are added at
     once; only those with more than ``few`` are summed one by one.
     """
-    order = np.argsort(features.astype(np.uint16), kind="stable")  # numpy sorts 16-bit numbers in linear time
+    order = np.argsort((features % ROWS).astype(np.uint16), kind="stable")  # numpy sorts 16-bit numbers in linear time
     first = np.flatnonzero(np.diff(features[order], prepend=-1))
     times = np.diff(first, append=len(order))
     sums = values.take(order[first], axis=0)
@@ -122,19 +108,14 @@ def sum_by_feature(features: np.ndarray, values: np.ndarray, few: int = 8) -> tu
 
 @dataclass
 class LanguageModel:
-    """Weights, class totals, and the words' counts: the frequent ones in memory, all in a table of ``key`` and ``n``.
-
-    ``contexts`` has what followed each context: ``kind``, ``context``, ``total`` and ``seen``, a count for each class.
-    """
+    """Weights, class totals, and the words' counts: the frequent ones in memory, all in a table of ``key`` and ``n``."""
 
     weights: np.ndarray
-    bias: np.ndarray
     class_tokens: np.ndarray
     class_words: np.ndarray
     frequent_keys: np.ndarray
     frequent_counts: np.ndarray
     counts: DataFrame
-    contexts: DataFrame
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -165,22 +146,6 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("key").agg(F.min("class").alias("class"), F.sum("n").alias("n")))
 
 
-def count_contexts(docs: DataFrame) -> DataFrame:
-    """How often each class followed each context of column ``text``."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                hashes, classes, lengths = _WORDS.look_up(batch["text"].slice(at, 500).to_pylist())
-                for kind, keys in enumerate(context_keys(hashes, lengths)):
-                    yield pa.RecordBatch.from_pydict({"kind": np.full(len(keys), kind, np.int32), "context": keys.view(np.int64),
-                                                      "class": classes.astype(np.int32)})
-
-    return (docs.select("text").mapInArrow(work, "kind int, context long, class int")
-            .groupBy("kind", "context", "class").agg(F.count("*").alias("n"))
-            .groupBy("kind", "context").agg(F.sum("n").alias("total"),
-                                            F.map_from_entries(F.collect_list(F.struct("class", "n"))).alias("seen")))
-
-
 def _frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys and counts of the most frequent words, at most ``most``."""
     size = F.floor(F.log2("n") * 8).cast("int")
@@ -196,13 +161,17 @@ def _frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
     return found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
 
 
-def _steps(texts: list[str | None], weights: np.ndarray, seen: np.ndarray, bias: np.ndarray, rate: float) -> None:
+def _steps(texts: list[str | None], weights: np.ndarray, seen: np.ndarray, rate: float) -> None:
     """Gradient steps over the tokens of some texts, changing ``weights`` and ``seen``."""
     hashes, classes, lengths = _WORDS.look_up(texts)
-    features = context_features(context_keys(hashes, lengths))
+    features = context_features(hashes, lengths)
     for at in range(0, len(classes), CHUNK):
         mine, right = features[:, at:at + CHUNK], classes[at:at + CHUNK]
-        slope = shares(weights, bias, mine)
+        slope = np.empty((len(right), CLASSES), np.float32)
+        for start in range(0, len(right), BLOCK):
+            odds = logits(weights, mine[:, start:start + BLOCK])
+            np.exp(odds, out=odds)
+            np.multiply(odds, (1 / odds.sum(axis=1))[:, None], out=slope[start:start + BLOCK])
         slope[np.arange(len(right)), right] -= 1
         for kind in mine:
             touched, times, sums = sum_by_feature(kind, slope)
@@ -211,39 +180,38 @@ def _steps(texts: list[str | None], weights: np.ndarray, seen: np.ndarray, bias:
             weights[touched] -= sums
 
 
-def _round(docs: DataFrame, weights: np.ndarray, bias: np.ndarray, rate: float) -> np.ndarray:
+def _round(docs: DataFrame, weights: np.ndarray, rate: float) -> np.ndarray:
     """Weights after each task's steps over its texts, averaged by how often the tasks met each feature."""
-    shared = docs.sparkSession.sparkContext.broadcast((weights, bias))
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def rows(change: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"feature": np.flatnonzero(seen).astype(np.int32), "seen": seen[seen > 0],
+                                           "change": pa.array([c.tobytes() for c in change.astype(np.float16)], pa.binary())})
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, offset = shared.value
-        mine, seen = before.copy(), np.zeros(FEATURES, np.float32)
+        mine, seen = shared.value.copy(), np.zeros(3 * ROWS)
         for batch in batches:
             for at in range(0, len(batch), 500):
-                _steps(batch["text"].slice(at, 500).to_pylist(), mine, seen, offset, rate)
-        touched = np.flatnonzero(seen)
-        change = (mine[touched] - before[touched]) * seen[touched, None]
-        yield pa.RecordBatch.from_pydict({"feature": touched.astype(np.int32), "seen": seen[touched].astype(np.float64),
-                                          "change": pa.array([c.tobytes() for c in change], pa.binary())})
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        change, seen = np.zeros((FEATURES, CLASSES), np.float32), np.zeros(FEATURES)
+                _steps(batch["text"].slice(at, 500).to_pylist(), mine, seen, rate)
+        yield rows((mine - shared.value)[seen > 0], seen)
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        change, seen = np.zeros((3 * ROWS, CLASSES), np.float32), np.zeros(3 * ROWS)
         for batch in batches:
             for feature, n, step in zip(*(batch[c].to_pylist() for c in ("feature", "seen", "change"))):
-                change[feature] += np.frombuffer(step, np.float32)
+                change[feature] += np.frombuffer(step, np.float16) * np.float32(n)
                 seen[feature] += n
-        found = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"feature": found.astype(np.int32), "seen": seen[found],
-                                          "change": pa.array([c.tobytes() for c in change[found]], pa.binary())})
+        yield rows(change[seen > 0] / seen[seen > 0, None], seen)
 
     kind = "feature int, seen double, change binary"
+    found = docs.select("text").mapInArrow(learn, kind).repartition("feature").mapInArrow(average, kind).toArrow()
     after = weights.copy()
-    for row in docs.select("text").mapInArrow(learn, kind).repartition("feature").mapInArrow(add_up, kind).collect():
-        after[row["feature"]] += np.frombuffer(row["change"], np.float32) / row["seen"]
+    if len(found):
+        after[found["feature"].to_numpy()] += np.frombuffer(b"".join(found["change"].to_pylist()), np.float16).reshape(-1, CLASSES)
     return after
 
 
-def train_language_model(docs: DataFrame, rounds: int = 2, rate: float = 0.3, most_frequent: int = 1 << 17) -> LanguageModel:
+def train_language_model(docs: DataFrame, rounds: int = 2, rate: float = 0.6, most_frequent: int = 1 << 17) -> LanguageModel:
     """Count all words of column ``text`` and fit the class weights; each round takes its own share of the texts.
 
     Null texts are empty, and an empty table gives a model in which every
@@ -254,43 +222,11 @@ def train_language_model(docs: DataFrame, rounds: int = 2, rate: float = 0.3, mo
     tokens, words = np.zeros(CLASSES), np.zeros(CLASSES)
     for row in counts.groupBy("class").agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).collect():
         tokens[row["class"]], words[row["class"]] = row["tokens"], row["words"]
-    bias = np.log((tokens + 1) / (tokens + 1).sum()).astype(np.float32)
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
+    weights = np.zeros((3 * ROWS, CLASSES), np.float32)
+    weights[:ROWS] = np.log((tokens + 1) / (tokens + 1).sum())  # without any evidence, a class is as likely as it is frequent
     for number in range(rounds):
-        weights = _round(docs.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number), weights, bias, rate)
-    return LanguageModel(weights, bias, tokens, words, *_frequent(counts, most_frequent), counts.select("key", "n"),
-                         stage_table(count_contexts(docs), "context-counts"))
-
-
-def _class_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id`` and ``class_score``, the log10 probability of each token's class given the words before it."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias))
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                rows = batch.slice(start, 500)
-                hashes, classes, lengths = _WORDS.look_up(rows["text"].to_pylist())
-                keys = context_keys(hashes, lengths)
-                features, found = context_features(keys), np.empty(len(classes))
-                for at in range(0, len(classes), BLOCK):
-                    mine, right = features[:, at:at + BLOCK], classes[at:at + BLOCK]
-                    found[at:at + BLOCK] = shares(weights, bias, mine)[np.arange(len(right)), right]
-                owner = pa.array(np.repeat(np.arange(len(lengths)), lengths))
-                yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"].take(owner), pa.array(classes.astype(np.int32)),
-                     pa.array(np.maximum(found, np.finfo(np.float32).tiny)), *map(pa.array, keys.view(np.int64))],
-                    ["doc_id", "class", "share", *CONTEXTS])
-
-    kind = docs.select("doc_id", F.lit(0).alias("class"), F.lit(0.0).alias("share"), *[F.lit(0).cast("long").alias(c) for c in CONTEXTS])
-    tokens = docs.select("doc_id", "text").mapInArrow(work, kind.schema)
-    for name in ("skip", "one", "pair"):
-        context = model.contexts.filter(F.col("kind") == CONTEXTS.index(name)).select(F.col("context").alias(name), "total", "seen")
-        share = ((F.coalesce(F.col("seen")[F.col("class")], F.lit(0)) + PRIOR * F.col("share"))
-                 / (F.coalesce("total", F.lit(0)) + PRIOR))
-        tokens = tokens.join(context, name, "left").withColumn("share", share).drop(name, "total", "seen")
-    return tokens.select("doc_id", F.log10("share").alias("class_score"))
+        weights = _round(docs.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number), weights, rate)
+    return LanguageModel(weights, tokens, words, *_frequent(counts, most_frequent), counts.select("key", "n"))
 
 
 SCORED = {"n_tokens": "long", "class_score": "double", "frequent_score": "double", "n_frequent": "long", "rare": "array<long>"}
@@ -306,19 +242,26 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scores add up.
     """
     shared = docs.sparkSession.sparkContext.broadcast((
-        np.log10(model.class_tokens + 0.5 * (model.class_words + 1)),
+        model.weights, np.log10(model.class_tokens + 0.5 * (model.class_words + 1)),
         model.frequent_keys, np.log10(model.frequent_counts + 0.5)))
 
     def make(rows: pa.RecordBatch) -> pa.Array:
-        class_sizes, keys, logs = shared.value
+        weights, class_sizes, keys, logs = shared.value
         hashes, classes, lengths = _WORDS.look_up(rows["text"].to_pylist())
+        features = context_features(hashes, lengths)
+        scores = -class_sizes[classes]
+        for at in range(0, len(classes), BLOCK):
+            mine, right = features[:, at:at + BLOCK], classes[at:at + BLOCK]
+            found = logits(weights, mine)
+            scores[at:at + BLOCK] += found[np.arange(len(right)), right] / np.log(10)
+            scores[at:at + BLOCK] -= np.log10(np.exp(found, out=found).sum(axis=1))
         owner = np.repeat(np.arange(len(lengths)), lengths)
         place = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
         common = keys[place] == hashes if len(keys) else np.zeros(len(hashes), bool)
         known = np.bincount(owner[common], logs[place[common]], len(lengths))
         n_rare = np.bincount(owner[~common], minlength=len(lengths))
         rare = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *n_rare]), pa.int32()), pa.array(hashes[~common]))
-        return pa.StructArray.from_arrays([pa.array(lengths), pa.array(np.bincount(owner, -class_sizes[classes], len(lengths))),
+        return pa.StructArray.from_arrays([pa.array(lengths), pa.array(np.bincount(owner, scores, len(lengths))),
                                            pa.array(known), pa.array(lengths - n_rare), rare], list(SCORED))
 
     kind = ", ".join(f"{field}: {of}" for field, of in SCORED.items())
@@ -329,7 +272,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "rare", lambda key: F.struct(F.lit(False).alias("is_document"), key.alias("key")))))).select(
         "doc_id", "is_document", "key",
         *[F.when(F.col("is_document"), F.col(c)).alias(c) for c in SCORED if c != "rare"])
-    found = looked_up.join(model.counts, "key", "left").unionByName(_class_scores(docs, model), allowMissingColumns=True)
+    found = looked_up.join(model.counts, "key", "left")
     rare = F.when(~F.col("is_document"), F.log10(F.coalesce("n", F.lit(0)) + 0.5))
     n, v = float(model.class_tokens.sum()), float(model.class_words.sum())
     sums = found.groupBy("doc_id").agg(

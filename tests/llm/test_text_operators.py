@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keyflow.llm import byte_bpe, chat, decontaminate, divergence, language_model, simhash, token_files, toxicity, warc
@@ -248,7 +249,7 @@ def test_language_model_counts_and_gains(docs):
 
 def test_language_model_tells_many_contexts_apart(spark):
     endings = [f"x{a}{b}" for a in "abcdef" for b in "ghijk"]
-    follows = {(i, j): rng.choice(endings) for i in range(200) for j in range(200)}
+    follows = {(i, j): rng.choice(endings) for i in range(60) for j in range(60)}
     texts = spark.createDataFrame([(f"a{i} b{j} {word}",) for (i, j), word in follows.items()], "text string").repartition(4)
     model = language_model.train_language_model(texts.union(texts).union(texts))
     asked = rng.sample(sorted(follows), 300)
@@ -257,3 +258,34 @@ def test_language_model_tells_many_contexts_apart(spark):
     found = {r["doc_id"]: r["score"] for r in language_model.score_texts(
         spark.createDataFrame(pairs, "doc_id long, text string"), model).collect()}
     assert sum(found[2 * n] > found[2 * n + 1] for n in range(300)) >= 285
+
+
+def test_language_model_scores_equal_a_plain_calculation(spark, docs):
+    model = language_model.train_language_model(docs.unionByName(docs))
+    hashed = lambda word: xxhash.xxh64_intdigest(word)
+    row = lambda kind, value: model.weights[kind * language_model.ROWS + ((value % 2 ** 64) >> (64 - language_model.BITS))]
+    m1, m2, m3 = (int(m) for m in language_model.MIXERS)
+    counts = Counter(w for t in TEXTS for w in [*re.findall(rb"[^\x20\x09-\x0D]+", ascii_lower(t).encode()), b""] * 2)
+    of = {w: 1 + xxhash.xxh32_intdigest(w.rstrip(b".,;:!?")[-2:]) % 63 if w else 0 for w in counts}
+    sizes = Counter()
+    for word, n in counts.items():
+        sizes[of[word]] += n + 0.5
+    for r in language_model.score_texts(docs, model).collect():
+        one = two = 1
+        total = 0
+        for word in [*re.findall(rb"[^\x20\x09-\x0D]+", ascii_lower(TEXTS[r["doc_id"]]).encode()), b""]:
+            odds = np.exp((row(0, one * m1) + row(1, (one ^ two * m2 % 2 ** 64) * m1) + row(2, (two + m3) * m2)).astype(float))
+            total += np.log10(odds[of[word]] / odds.sum() * (counts[word] + 0.5) / (sizes[of[word]] + 0.5))
+            one, two = hashed(word), one
+        assert r["score"] == pytest.approx(total, rel=1e-4)
+
+
+def test_language_model_of_odd_tables(spark):
+    """Nothing to learn from, nothing to score, and rows that share an id, which count as one document."""
+    none = spark.createDataFrame([], "doc_id long, text string")
+    rows = spark.createDataFrame([(1, "a b"), (1, None), (None, "c"), (2, "word " * 50_000)], "doc_id long, text string")
+    empty = language_model.train_language_model(none)
+    found = {r["doc_id"]: r for r in language_model.score_texts(rows.withColumn("score", F.lit("mine")), empty).collect()}
+    assert {i: (r["n_tokens"], r["n_known"], r["train_tokens"]) for i, r in found.items()} == {
+        1: (4, 0, 0), None: (2, 0, 0), 2: (50_001, 0, 0)}
+    assert language_model.score_texts(none, empty).count() == 0
