@@ -1,20 +1,22 @@
 """Score texts with a hashed maximum-entropy language model.
 
 A word's probability is that of its class, given the words before it, times
-its share of the class.  The class is a softmax over weights of hashed
-features: the word before, the pair before, and the word before that one.
-Classes are word endings, which tell languages and word forms apart.  Each
-kind of feature has weights of its own, of a fixed size, so that they fit in
-every task; the words' counts grow with the texts.
+its share of the class.  The class takes two choices among eight: a group, and
+a class in that group.  Each is a softmax over weights of hashed features: the
+word before, the pair before, and the word before that one.  Classes are word
+endings, which tell languages and word forms apart.  Each kind of feature has
+weights of its own, of a fixed size, so that they fit in every task; the words'
+counts grow with the texts.
 
 Training counts every word of the training texts, then updates the weights in
 rounds: each task takes gradient steps on its own texts, and the steps of all
-tasks are averaged for each feature.  Counts of the most frequent words go to
+tasks are averaged for each row of weights.  Counts of the most frequent words go to
 every task; the other words of each text meet their counts in a join.
 """
 
 from __future__ import annotations
 
+import math
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -29,11 +31,13 @@ from pyspark.sql import functions as F
 from keyflow.llm.arrow_columns import with_column
 from keyflow.llm.staging import stage_table
 
-CLASSES = 64
-BITS = 15  # each kind of context has 2 ** BITS rows of weights; more tell more contexts apart, at 256 bytes a row in every task
-ROWS = 1 << BITS
-CHUNK = 16384  # tokens in one gradient step
-BLOCK = 2048  # tokens scored at once, so that their classes fit the processor's cache
+WAYS = 8  # of each choice
+CLASSES = WAYS * WAYS
+BITS = 15  # each kind of feature has 2 ** BITS blocks of weights; more tell more contexts apart, at 288 bytes a block in every task
+ROWS = (WAYS + 1) << BITS  # the first row of a block chooses the group, the others a class in each group
+CHUNK = 1 << 17  # choices in one gradient step
+BLOCK = 4096  # choices made at once, so that their weights fit the processor's cache
+TASK_TOKENS = 2_000_000  # about how many tokens a task learns from before the tasks' weights are averaged
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 END = b""  # the token after a text's last word
 
@@ -69,41 +73,35 @@ class Words(dict):
 _WORDS = Words()
 
 
-def context_features(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The rows of three features of each token: the word before, the pair before, and the word before that one."""
+def find_choices(hashes: np.ndarray, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two choices of every token: the rows of their three features, and which of the ways is right."""
     h = hashes.view(np.uint64)
     one, two = np.roll(h, 1), np.roll(h, 2)
     starts = np.cumsum(lengths) - lengths
     one[starts] = two[starts] = 1
     two[(starts + 1)[lengths > 1]] = 1
     mixed = np.stack([one * MIXERS[0], (one ^ two * MIXERS[1]) * MIXERS[0], (two + MIXERS[2]) * MIXERS[1]])
-    return (mixed >> np.uint64(64 - BITS)).astype(np.int32) + np.arange(3, dtype=np.int32)[:, None] * ROWS
+    blocks = (mixed >> np.uint64(64 - BITS)).astype(np.int32) * (WAYS + 1) + np.arange(3, dtype=np.int32)[:, None] * ROWS
+    group, member = np.divmod(classes.astype(np.int32), WAYS)
+    return np.stack([blocks, blocks + 1 + group], axis=2).reshape(3, -1), np.stack([group, member], axis=1).ravel()
 
 
-def logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """For each token the sum of the weights of its three features, one column for each class."""
-    found = weights.take(features[0], axis=0)
-    found += weights.take(features[1], axis=0)
-    found += weights.take(features[2], axis=0)
+def logits(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each choice the sum of the weights of its three features."""
+    found = weights.take(rows[0], axis=0)
+    found += weights.take(rows[1], axis=0)
+    found += weights.take(rows[2], axis=0)
     return np.minimum(found, 80, out=found)  # so that its exponential is finite
 
 
-def sum_by_feature(features: np.ndarray, values: np.ndarray, few: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct features, how often each occurs, and the sums of their rows of ``values``.
-
-    Most features occur a few times, so the first rows of all are added at
-    once; only those with more than ``few`` are summed one by one.
-    """
-    order = np.argsort((features % ROWS).astype(np.uint16), kind="stable")  # numpy sorts 16-bit numbers in linear time
-    first = np.flatnonzero(np.diff(features[order], prepend=-1))
-    times = np.diff(first, append=len(order))
-    sums = values.take(order[first], axis=0)
-    for place in range(1, few):
-        more = np.flatnonzero(times > place)
-        sums[more] += values.take(order[first[more] + place], axis=0)
-    for i in np.flatnonzero(times > few).tolist():
-        sums[i] += values.take(order[first[i] + few:first[i] + times[i]], axis=0).sum(axis=0)
-    return features[order[first]], times, sums
+def sum_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows, how often each occurs, and the sums of their ``values``."""
+    # Numpy sorts 16-bit numbers in linear time, so the rows are sorted by their lower and then by their upper half.
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    order = order[np.argsort((rows[order] >> 16).astype(np.uint16), kind="stable")]
+    ordered = rows[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[first], np.diff(first, append=len(order)), np.add.reduceat(values.take(order, axis=0), first, axis=0)
 
 
 @dataclass
@@ -163,29 +161,29 @@ def _frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _steps(texts: list[str | None], weights: np.ndarray, seen: np.ndarray, rate: float) -> None:
     """Gradient steps over the tokens of some texts, changing ``weights`` and ``seen``."""
-    hashes, classes, lengths = _WORDS.look_up(texts)
-    features = context_features(hashes, lengths)
-    for at in range(0, len(classes), CHUNK):
-        mine, right = features[:, at:at + CHUNK], classes[at:at + CHUNK]
-        slope = np.empty((len(right), CLASSES), np.float32)
-        for start in range(0, len(right), BLOCK):
+    choices, right = find_choices(*_WORDS.look_up(texts))
+    ones = np.ones(WAYS, np.float32)
+    for at in range(0, len(right), CHUNK):
+        mine, chosen = choices[:, at:at + CHUNK], right[at:at + CHUNK]
+        slope = np.empty((len(chosen), WAYS), np.float32)
+        for start in range(0, len(chosen), BLOCK):
             odds = logits(weights, mine[:, start:start + BLOCK])
             np.exp(odds, out=odds)
-            np.multiply(odds, (1 / odds.sum(axis=1))[:, None], out=slope[start:start + BLOCK])
-        slope[np.arange(len(right)), right] -= 1
+            np.multiply(odds, (1 / (odds @ ones))[:, None], out=slope[start:start + BLOCK])
+        slope[np.arange(len(chosen)), chosen] -= 1
         for kind in mine:
-            touched, times, sums = sum_by_feature(kind, slope)
+            touched, times, sums = sum_by_row(kind, slope)
             seen[touched] += times
-            sums *= (rate / np.sqrt(seen[touched]))[:, None]
+            sums *= (rate / np.sqrt(seen[touched])).astype(np.float32)[:, None]
             weights[touched] -= sums
 
 
 def _round(docs: DataFrame, weights: np.ndarray, rate: float) -> np.ndarray:
-    """Weights after each task's steps over its texts, averaged by how often the tasks met each feature."""
+    """Weights after each task's steps over its texts, averaged by how often the tasks met each row."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def rows(change: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"feature": np.flatnonzero(seen).astype(np.int32), "seen": seen[seen > 0],
+        return pa.RecordBatch.from_pydict({"row": np.flatnonzero(seen).astype(np.int32), "seen": seen[seen > 0],
                                            "change": pa.array([c.tobytes() for c in change.astype(np.float16)], pa.binary())})
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,22 +194,22 @@ def _round(docs: DataFrame, weights: np.ndarray, rate: float) -> np.ndarray:
         yield rows((mine - shared.value)[seen > 0], seen)
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        change, seen = np.zeros((3 * ROWS, CLASSES), np.float32), np.zeros(3 * ROWS)
+        change, seen = np.zeros((3 * ROWS, WAYS), np.float32), np.zeros(3 * ROWS)
         for batch in batches:
-            for feature, n, step in zip(*(batch[c].to_pylist() for c in ("feature", "seen", "change"))):
-                change[feature] += np.frombuffer(step, np.float16) * np.float32(n)
-                seen[feature] += n
+            for row, n, step in zip(*(batch[c].to_pylist() for c in ("row", "seen", "change"))):
+                change[row] += np.frombuffer(step, np.float16) * np.float32(n)
+                seen[row] += n
         yield rows(change[seen > 0] / seen[seen > 0, None], seen)
 
-    kind = "feature int, seen double, change binary"
-    found = docs.select("text").mapInArrow(learn, kind).repartition("feature").mapInArrow(average, kind).toArrow()
+    kind = "row int, seen double, change binary"
+    found = docs.select("text").mapInArrow(learn, kind).repartition("row").mapInArrow(average, kind).toArrow()
     after = weights.copy()
     if len(found):
-        after[found["feature"].to_numpy()] += np.frombuffer(b"".join(found["change"].to_pylist()), np.float16).reshape(-1, CLASSES)
+        after[found["row"].to_numpy()] += np.frombuffer(b"".join(found["change"].to_pylist()), np.float16).reshape(-1, WAYS)
     return after
 
 
-def train_language_model(docs: DataFrame, rounds: int = 2, rate: float = 0.6, most_frequent: int = 1 << 17) -> LanguageModel:
+def train_language_model(docs: DataFrame, rounds: int = 2, rate: float = 0.4, most_frequent: int = 1 << 17) -> LanguageModel:
     """Count all words of column ``text`` and fit the class weights; each round takes its own share of the texts.
 
     Null texts are empty, and an empty table gives a model in which every
@@ -222,10 +220,15 @@ def train_language_model(docs: DataFrame, rounds: int = 2, rate: float = 0.6, mo
     tokens, words = np.zeros(CLASSES), np.zeros(CLASSES)
     for row in counts.groupBy("class").agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).collect():
         tokens[row["class"]], words[row["class"]] = row["tokens"], row["words"]
-    weights = np.zeros((3 * ROWS, CLASSES), np.float32)
-    weights[:ROWS] = np.log((tokens + 1) / (tokens + 1).sum())  # without any evidence, a class is as likely as it is frequent
+    # Without any evidence, a group or class is as likely as it is frequent.
+    weights = np.zeros((3 * ROWS, WAYS), np.float32)
+    frequent = (tokens + 1).reshape(WAYS, WAYS)
+    ways = np.log(np.vstack([frequent.sum(axis=1) / frequent.sum(), frequent / frequent.sum(axis=1, keepdims=True)]))
+    weights[:ROWS] = np.tile(ways, (1 << BITS, 1))
+    tasks = math.ceil(tokens.sum() / rounds / TASK_TOKENS) or 1
     for number in range(rounds):
-        weights = _round(docs.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number), weights, rate)
+        part = docs.filter(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
+        weights = _round(part.coalesce(tasks), weights, rate)
     return LanguageModel(weights, tokens, words, *_frequent(counts, most_frequent), counts.select("key", "n"))
 
 
@@ -248,17 +251,18 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def make(rows: pa.RecordBatch) -> pa.Array:
         weights, class_sizes, keys, logs = shared.value
         hashes, classes, lengths = _WORDS.look_up(rows["text"].to_pylist())
-        features = context_features(hashes, lengths)
-        scores = -class_sizes[classes]
-        for at in range(0, len(classes), BLOCK):
-            mine, right = features[:, at:at + BLOCK], classes[at:at + BLOCK]
-            found = logits(weights, mine)
-            scores[at:at + BLOCK] += found[np.arange(len(right)), right] / np.log(10)
-            scores[at:at + BLOCK] -= np.log10(np.exp(found, out=found).sum(axis=1))
+        choices, right = find_choices(hashes, classes, lengths)
+        found, ones = np.empty(len(right)), np.ones(WAYS, np.float32)
+        for at in range(0, len(right), BLOCK):
+            chosen = right[at:at + BLOCK]
+            odds = logits(weights, choices[:, at:at + BLOCK])
+            found[at:at + BLOCK] = odds[np.arange(len(chosen)), chosen]
+            found[at:at + BLOCK] -= np.log(np.exp(odds, out=odds) @ ones)
+        scores = found.reshape(-1, 2).sum(axis=1) / np.log(10) - class_sizes[classes]
         owner = np.repeat(np.arange(len(lengths)), lengths)
         place = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
         common = keys[place] == hashes if len(keys) else np.zeros(len(hashes), bool)
-        known = np.bincount(owner[common], logs[place[common]], len(lengths))
+        known = np.bincount(owner[common], logs[place[common]], len(lengths)).astype(float)
         n_rare = np.bincount(owner[~common], minlength=len(lengths))
         rare = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *n_rare]), pa.int32()), pa.array(hashes[~common]))
         return pa.StructArray.from_arrays([pa.array(lengths), pa.array(np.bincount(owner, scores, len(lengths))),

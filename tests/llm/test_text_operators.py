@@ -263,7 +263,7 @@ def test_language_model_tells_many_contexts_apart(spark):
 def test_language_model_scores_equal_a_plain_calculation(spark, docs):
     model = language_model.train_language_model(docs.unionByName(docs))
     hashed = lambda word: xxhash.xxh64_intdigest(word)
-    row = lambda kind, value: model.weights[kind * language_model.ROWS + ((value % 2 ** 64) >> (64 - language_model.BITS))]
+    block = lambda kind, value: kind * language_model.ROWS + 9 * ((value % 2 ** 64) >> (64 - language_model.BITS))
     m1, m2, m3 = (int(m) for m in language_model.MIXERS)
     counts = Counter(w for t in TEXTS for w in [*re.findall(rb"[^\x20\x09-\x0D]+", ascii_lower(t).encode()), b""] * 2)
     of = {w: 1 + xxhash.xxh32_intdigest(w.rstrip(b".,;:!?")[-2:]) % 63 if w else 0 for w in counts}
@@ -274,8 +274,12 @@ def test_language_model_scores_equal_a_plain_calculation(spark, docs):
         one = two = 1
         total = 0
         for word in [*re.findall(rb"[^\x20\x09-\x0D]+", ascii_lower(TEXTS[r["doc_id"]]).encode()), b""]:
-            odds = np.exp((row(0, one * m1) + row(1, (one ^ two * m2 % 2 ** 64) * m1) + row(2, (two + m3) * m2)).astype(float))
-            total += np.log10(odds[of[word]] / odds.sum() * (counts[word] + 0.5) / (sizes[of[word]] + 0.5))
+            blocks = np.array([block(0, one * m1), block(1, (one ^ two * m2 % 2 ** 64) * m1), block(2, (two + m3) * m2)])
+            group, member = divmod(of[word], 8)
+            for rows, way in ((blocks, group), (blocks + 1 + group, member)):
+                odds = np.exp(model.weights[rows].astype(float).sum(axis=0))
+                total += np.log10(odds[way] / odds.sum())
+            total += np.log10((counts[word] + 0.5) / (sizes[of[word]] + 0.5))
             one, two = hashed(word), one
         assert r["score"] == pytest.approx(total, rel=1e-4)
 
