@@ -37,6 +37,7 @@ BITS = 15  # each kind of feature has 2 ** BITS blocks of weights; more tell mor
 ROWS = (WAYS + 1) << BITS  # the first row of a block chooses the group, the others a class in each group
 CHUNK = 1 << 17  # choices in one gradient step
 BLOCK = 4096  # choices made at once, so that their weights fit the processor's cache
+PARTS = 64  # ranges of weights that tasks average
 TASK_TOKENS = 2_000_000  # about how many tokens a task learns from before the tasks' weights are averaged
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 END = b""  # the token after a text's last word
@@ -182,30 +183,41 @@ def _round(docs: DataFrame, weights: np.ndarray, rate: float) -> np.ndarray:
     """Weights after each task's steps over its texts, averaged by how often the tasks met each row."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
-    def rows(change: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"row": np.flatnonzero(seen).astype(np.int32), "seen": seen[seen > 0],
-                                           "change": pa.array([c.tobytes() for c in change.astype(np.float16)], pa.binary())})
+    def pack(change: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        """What happened to the rows that were seen, in ``PARTS`` ranges of rows."""
+        touched = np.flatnonzero(seen)
+        borders = np.searchsorted(touched, np.arange(PARTS + 1) * (3 * ROWS // PARTS + 1))
+        found = [(part, touched[start:stop]) for part, (start, stop) in enumerate(zip(borders, borders[1:])) if stop > start]
+        return pa.RecordBatch.from_arrays([
+            pa.array([part for part, _ in found], pa.int32()),
+            pa.array([rows.astype(np.int32).tobytes() for _, rows in found], pa.binary()),
+            pa.array([seen[rows].astype(np.float32).tobytes() for _, rows in found], pa.binary()),
+            pa.array([change[rows].astype(np.float16).tobytes() for _, rows in found], pa.binary()),
+        ], ["part", "rows", "seen", "change"])
+
+    def unpack(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for rows, seen, change in zip(*(batch[c].to_pylist() for c in ("rows", "seen", "change"))):
+            yield np.frombuffer(rows, np.int32), np.frombuffer(seen, np.float32), np.frombuffer(change, np.float16).reshape(-1, WAYS)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mine, seen = shared.value.copy(), np.zeros(3 * ROWS)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 _steps(batch["text"].slice(at, 500).to_pylist(), mine, seen, rate)
-        yield rows((mine - shared.value)[seen > 0], seen)
+        yield pack(mine - shared.value, seen)
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        change, seen = np.zeros((3 * ROWS, WAYS), np.float32), np.zeros(3 * ROWS)
+        total, seen = np.zeros((3 * ROWS, WAYS), np.float32), np.zeros(3 * ROWS)
         for batch in batches:
-            for row, n, step in zip(*(batch[c].to_pylist() for c in ("row", "seen", "change"))):
-                change[row] += np.frombuffer(step, np.float16) * np.float32(n)
-                seen[row] += n
-        yield rows(change[seen > 0] / seen[seen > 0, None], seen)
+            for rows, times, change in unpack(batch):
+                total[rows] += change * times[:, None]
+                seen[rows] += times
+        yield pack(total / np.maximum(seen, 1)[:, None], seen)
 
-    kind = "row int, seen double, change binary"
-    found = docs.select("text").mapInArrow(learn, kind).repartition("row").mapInArrow(average, kind).toArrow()
+    kind = "part int, rows binary, seen binary, change binary"
     after = weights.copy()
-    if len(found):
-        after[found["row"].to_numpy()] += np.frombuffer(b"".join(found["change"].to_pylist()), np.float16).reshape(-1, WAYS)
+    for rows, _, change in unpack(docs.select("text").mapInArrow(learn, kind).repartition("part").mapInArrow(average, kind).toArrow()):
+        after[rows] += change
     return after
 
 
