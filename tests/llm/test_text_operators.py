@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keyflow.llm import byte_bpe, chat, decontaminate, divergence, language_model, simhash, token_files, toxicity, warc
+from keyflow.llm import byte_bpe, chat, decontaminate, divergence, language_model, simhash, staging, token_files, toxicity, warc
 from keyflow.llm.components import connected_components
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -293,3 +293,17 @@ def test_language_model_of_odd_tables(spark):
     assert {i: (r["n_tokens"], r["n_known"], r["train_tokens"]) for i, r in found.items()} == {
         1: (4, 0, 0), None: (2, 0, 0), 2: (50_001, 0, 0)}
     assert language_model.score_texts(none, empty).count() == 0
+
+
+def test_common_words_and_beginnings_count_letters_in_any_script():
+    words = "что после который the который après ελληνικά και".split()
+    assert set(divergence.short_words([w.encode() for w in words])) == {w.encode() for w in words if len(w) <= 5}
+    assert toxicity.lexicon_keys("дурак".encode()) == tuple(k.encode() for k in ("дурак", "дура~", "дурак~"))
+    assert toxicity.lexicon_keys("что".encode()) == ("что".encode(),)
+
+
+def test_folders_of_spark_as_arrow_names_them():
+    assert [staging.arrow_uri(path) for path in ("/shared/x", "file:/shared/x", "file:///shared/x", "s3a://bucket/x", "dbfs:/x", "hdfs://host/x")] == [
+        "file:///shared/x", "file:///shared/x", "file:///shared/x", "s3://bucket/x", "file:///dbfs/x", "hdfs://host/x"]
+    with pytest.raises(ValueError, match="can't write files to swift"):
+        staging.arrow_uri("swift://x/y")
