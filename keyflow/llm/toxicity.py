@@ -38,8 +38,11 @@ FEATURES = ["hits", "hit_density", "hit_weight", "strongest", "near_second_perso
 
 
 def lexicon_keys(word: bytes) -> tuple[bytes, ...]:
-    """What a word is looked up by: itself and its first four and five bytes."""
-    return (word, word[:4] + b"~", word[:5] + b"~") if len(word) > 4 else (word,)
+    """What a word is looked up by: itself and its first four and five characters."""
+    if word.isascii():
+        return (word, word[:4] + b"~", word[:5] + b"~") if len(word) > 4 else (word,)
+    letters = word.decode()
+    return (word, letters[:4].encode() + b"~", letters[:5].encode() + b"~") if len(letters) > 4 else (word,)
 
 
 def _words(text: str) -> list[bytes]:
