@@ -143,8 +143,9 @@ def decode_greetings(log: DataFrame, value: str = "value") -> DataFrame:
 _SIMPLE_ITEMS = (r"^ARRAY<(VOID|OBJECT<((amount: (BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)|VOID)"
                  r"|count: (BIGINT|VOID)|item: (STRING|VOID))(, |>))+)>$")
 
-# Text that may hold a count too large for an int (or a field name in escapes): its items are checked one by one.
-_LONG_COUNT = r'"count"\s*:\s*-?[0-9]{10}|\\u'
+# Text that may hold a count or an amount too large for its type (or a field name in escapes): its items are checked
+# one by one, so that what is wrong with one doesn't depend on the others.
+_LARGE_NUMBER = r'"count"\s*:\s*-?[0-9]{10}|"amount"\s*:\s*-?([0-9]{15}|[0-9.]+[eE])|\\u'
 
 
 def _item_problem(items: Column, money: str, known_fields_only: bool) -> Column:
@@ -198,7 +199,7 @@ def decode_orders(log: DataFrame, value: str = "value", scale: int = 2, known_fi
         "ordered_date_time": ordered,
         "_items": F.try_variant_get(v, "$.orderLineItems", "array<variant>"),
         "_items_simple": F.schema_of_variant(items).rlike(_SIMPLE_ITEMS)
-                         & ~F.col(value).rlike(_LONG_COUNT),
+                         & ~F.col(value).rlike(_LARGE_NUMBER),
         "_type_kind": _kind(v, "orderType"),
         "_bad_id": _present(v, "orderId") & order_id.isNull(),
         "_bad_location": _present(v, "locationId") & ~_is_scalar(_kind(v, "locationId")),

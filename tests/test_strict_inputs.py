@@ -46,6 +46,8 @@ def changed(**fields) -> str:
     changed(orderLineItems=[{"item": "a", "count": 99999999999}]),
     changed(orderLineItems=[{"item": "a", "count": 99999999999}, {"item": "b", "count": True}]),
     changed(orderLineItems=[{"item": "a", "count": True}]), changed(orderLineItems=[{"amount": True}]),
+    changed(orderLineItems=[{"item": "a", "amount": 1e30}]), changed(orderLineItems=[{"item": "a", "amount": 10 ** 17}]),
+    changed(orderLineItems=[{"item": "a", "amount": 1e30}, {"item": 7, "amount": 1}]),
 ])
 def test_almost_right_orders_are_rejected(spark, text):
     decoded = decode_orders(numbered(spark, "orders", [(None, text)])).first()
