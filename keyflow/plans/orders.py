@@ -219,6 +219,40 @@ def open_rejects(staged: DataFrame) -> DataFrame:
     return staged.filter(F.col("status") == "rejected").join(accepted, ORDER_ID_COLS, "left_anti")
 
 
+def publish_totals(totals: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the count and revenue tables of each branch, replacing earlier ones; returns their paths."""
+    published = {}
+    for branch_name, topic in BRANCH_TOPICS.items():
+        mine = totals.filter(F.col("order_type") == branch_name)
+        for kind, columns in (("count", ["order_count"]), ("revenue", ["order_count", "revenue"])):
+            published[f"{topic}_{kind}"] = f"{out_dir}/{topic}_{kind}"
+            mine.select("order_type", "location_id", *columns).write.mode("overwrite").parquet(published[f"{topic}_{kind}"])
+    return published
+
+
+def correct_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Replay the quarantine of an orders application and correct the tables it published in ``out_dir``.
+
+    Returns the groups that gained orders, with their values before and after
+    (before: 0 for a new group).  The tables are computed anew from the typed
+    orders, which hold each recovered order once.  So a repeated correction
+    changes nothing, and one that stopped half-way is made good by the next.
+    """
+    staged_path = f"{out_dir}/orders_decoded"
+    replay_quarantine(spark, staged_path)
+    keys = ["order_type", "location_id"]
+    tables = [f"{out_dir}/{topic}_revenue" for topic in BRANCH_TOPICS.values()]
+    before = materialize(_read_tables(spark, tables).select(
+        *keys, F.col("order_count").alias("order_count_before"), F.col("revenue").alias("revenue_before")))
+    after = materialize(revenue_by_type_location(valid_orders(read_staged(spark, staged_path))))
+    publish_totals(after, out_dir)
+    compared = after.join(before, keys, "left").select(
+        *keys, F.coalesce("order_count_before", F.lit(0)).cast("long").alias("order_count_before"),
+        F.coalesce("revenue_before", F.lit(0)).cast(RUNNING_MONEY).alias("revenue_before"),
+        F.col("order_count").alias("order_count_after"), F.col("revenue").alias("revenue_after"))
+    return compared.filter("order_count_after > order_count_before")
+
+
 def run_orders_application(spark: SparkSession, log_path: str, out_dir: str) -> dict[str, str]:
     """Run the orders application and return the paths of what it published.
 
@@ -232,16 +266,7 @@ def run_orders_application(spark: SparkSession, log_path: str, out_dir: str) ->
     spark.sparkContext.setJobGroup(APP_NAME, "orders application", interruptOnCancel=True)
     staged_path = ingest_orders(spark, log_path, out_dir)
     orders = valid_orders(read_staged(spark, staged_path))
-    totals = materialize(revenue_by_type_location(orders))
-    published = {"orders_decoded": staged_path}
-    for branch_name, topic in BRANCH_TOPICS.items():
-        mine = totals.filter(F.col("order_type") == branch_name)
-        published[f"{topic}_count"] = f"{out_dir}/{topic}_count"
-        mine.select("order_type", "location_id", "order_count").write.mode("overwrite").parquet(
-            published[f"{topic}_count"])
-        published[f"{topic}_revenue"] = f"{out_dir}/{topic}_revenue"
-        mine.select("order_type", "location_id", "order_count", "revenue").write.mode("overwrite").parquet(
-            published[f"{topic}_revenue"])
+    published = {"orders_decoded": staged_path, **publish_totals(materialize(revenue_by_type_location(orders)), out_dir)}
     revenue = revenue_records(orders)
     published["topics"] = f"{out_dir}/topics"
     append_to_log(to_envelope(revenue, F.col("key"), revenue_json(), F.col("target_topic")), published["topics"])
@@ -323,6 +348,13 @@ def orders_quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_quarantine(spark, staged)
 
 
+def orders_revenue_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the orders application, then correct its tables by a replay of the quarantine; return what changed."""
+    out = run_folder(spark, APP_NAME)
+    run_orders_application(spark, table_path(data_dir, ORDERS_LOG), out)
+    return correct_revenue(spark, out)
+
+
 def orders_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write valid orders back out as Order JSON records in a log folder; return them."""
     orders = valid_orders(stage_orders(_orders_log(spark, data_dir)))
