@@ -1,7 +1,7 @@
 """Operators: transforms and routing, tables, aggregates, ordered scans and joins."""
 
 from keyflow.operators.aggregates import (
-    approx_distinct, count_and_sum, count_by, keyed_stats, ordered_fold, ordered_fold_python, seeded_reduce,
+    approx_distinct, count_and_sum, keyed_stats, ordered_fold_python, ordered_reduce_python,
 )
 from keyflow.operators.joins import (
     asof_join, lookup_join, table_join, table_join_changes, window_outer_join,
@@ -11,15 +11,12 @@ from keyflow.operators.tables import (
     coalesce_changes, filtered_changes, latest_values, table_filter, table_snapshot,
 )
 from keyflow.operators.transforms import (
-    branch, failures, filter_records, flat_map_records, flat_map_values, guarded_map, map_records,
-    map_values, peek, rekey,
+    branch, failures, flat_map_records, flat_map_values, guarded_map, map_records, peek,
 )
 
 __all__ = [
-    "approx_distinct", "asof_join", "branch", "coalesce_changes", "count_and_sum", "count_by", "failures",
-    "filter_records", "filtered_changes", "flat_map_records", "flat_map_values", "guarded_map",
-    "keyed_stats", "latest_values", "lookup_join", "map_records", "map_values", "offset_chunk", "ordered_fold",
-    "ordered_fold_python",
-    "peek", "prefix_scan", "rekey", "seeded_reduce", "table_filter", "table_join",
+    "approx_distinct", "asof_join", "branch", "coalesce_changes", "count_and_sum", "failures", "filtered_changes",
+    "flat_map_records", "flat_map_values", "guarded_map", "keyed_stats", "latest_values", "lookup_join", "map_records",
+    "offset_chunk", "ordered_fold_python", "ordered_reduce_python", "peek", "prefix_scan", "table_filter", "table_join",
     "table_join_changes", "table_snapshot", "time_chunk", "window_outer_join",
 ]

@@ -11,26 +11,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
-def filter_records(records: DataFrame, condition: Column) -> DataFrame:
-    """Keep the records for which ``condition`` is true (null counts as false)."""
-    return records.filter(condition)
-
-
-def map_values(records: DataFrame, value: Column, name: str = "value") -> DataFrame:
-    """Replace the value of every record and keep its key."""
-    return records.withColumn(name, value)
-
-
 def map_records(records: DataFrame, new_columns: dict[str, Column]) -> DataFrame:
     """Rewrite several columns (key and value) together; every expression sees the original record."""
     return records.withColumns(new_columns)
 
 
-def rekey(records: DataFrame, key: Column, name: str = "key") -> DataFrame:
-    """Take the record key from an expression over the record (for example a payload field)."""
-    return records.withColumn(name, key)
-
-
 def flat_map_values(records: DataFrame, values: Column, name: str = "value",
                     position: str | None = None, drop: list[str] | None = None) -> DataFrame:
     """Emit one record per element of the array ``values``, keeping the other columns.

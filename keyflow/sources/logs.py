@@ -67,12 +67,6 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, streamin
     )
 
 
-def read_logs(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read several landed logs and merge them into one (UNION ALL)."""
-    frames = [read_log(spark, p) for p in paths]
-    return merge_logs(*frames)
-
-
 def merge_logs(*logs: DataFrame) -> DataFrame:
     """UNION ALL by column name: keeps every record, no order between inputs."""
     out = logs[0]
@@ -81,16 +75,6 @@ def merge_logs(*logs: DataFrame) -> DataFrame:
     return out
 
 
-def distinct_records(log: DataFrame, id_columns: list[str] | None = None) -> DataFrame:
-    """Drop redelivered copies: one row per record identity.
-
-    Copies agree on all six envelope columns, so any copy may stand for the
-    record.  This is a hash shuffle on the identity columns, which spreads
-    evenly however skewed the record keys are.
-    """
-    return log.dropDuplicates(id_columns or RECORD_ID)
-
-
 def spread_for_decode(log: DataFrame, id_columns: list[str] | None = None) -> DataFrame:
     """Hash-partition raw records on their identity.
 

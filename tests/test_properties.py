@@ -125,14 +125,16 @@ def test_python_fold_matches_column_fold(spark, seed):
     assert {r["key"]: (r["records"], r["longest"]) for r in folded.collect()} == expected
 
 
-def test_user_reduce_equals_hyphen_concatenation(spark):
+@pytest.mark.parametrize("chunk_offsets", [7, 1 << 16])
+def test_user_reduce_equals_hyphen_concatenation(spark, chunk_offsets):
     facts = words.word_facts(spark.read.parquet(f"{data_dir('sf0.01')}/word_events.parquet"))
-    assert rows(words.hyphen_reduce(facts), "key", "reduced") == rows(words.reduce_concat(facts), "key", "reduced")
+    assert rows(words.hyphen_reduce(facts, chunk_offsets), "key", "reduced") == rows(words.reduce_concat(facts), "key", "reduced")
 
 
-def test_user_fold_profile_matches_brute_force(spark):
+@pytest.mark.parametrize("chunk_offsets", [1, 5, 1 << 16])
+def test_user_fold_profile_matches_brute_force(spark, chunk_offsets):
     data = random_records(5)
-    out = words.word_profile_fold(words.word_facts(log(spark, "t", data)))
+    out = words.word_profile_fold(words.word_facts(log(spark, "t", data)), chunk_offsets)
     expected = {}
     for key in {r[0] for r in data}:
         mine = [r[1] for r in sorted({r for r in data if r[0] == key}, key=lambda r: (r[3], r[2]))]
