@@ -29,7 +29,8 @@ def table_join(left: DataFrame, right: DataFrame, on: str = "key") -> DataFrame:
 
 
 def asof_join(facts: DataFrame, versions: DataFrame, key: str = "key", ts: str = "timestamp",
-              value: str = "value", chunk_seconds: int = 3600, dedup: list[str] | None = None) -> DataFrame:
+              value: str = "value", chunk_seconds: int = 3600, dedup: list[str] | None = None,
+              stage: bool = True) -> DataFrame:
     """Pair each fact with the version its key had at the fact's time.
 
     The as-of version is the one with the greatest (``ts``, offset,
@@ -40,6 +41,7 @@ def asof_join(facts: DataFrame, versions: DataFrame, key: str = "key", ts: str =
     a live as-of version are dropped.
 
     Both inputs need ``key``, ``ts``, ``partition``, ``offset`` and ``value``.
+    ``stage`` is as in ``prefix_scan``.
     """
     cols = [key, ts, "partition", "offset", value]
     merged = (versions.select(*cols, F.lit(0).alias("_side"))
@@ -47,7 +49,7 @@ def asof_join(facts: DataFrame, versions: DataFrame, key: str = "key", ts: str =
     version = F.when(F.col("_side") == 0, F.struct(F.col(ts).alias("t"), F.col("offset").alias("o"),
                                                      F.col("partition").alias("p"), F.col(value).alias("v")))
     scanned = prefix_scan(merged, [key], [ts, "_side", "offset", "partition"], time_chunk(ts, chunk_seconds),
-                          maxes={"_asof": version}, dedup=["_side", *(dedup or ["partition", "offset"])])
+                          maxes={"_asof": version}, dedup=["_side", *(dedup or ["partition", "offset"])], stage=stage)
     return (scanned.filter((F.col("_side") == 1) & F.col("_asof.v").isNotNull())
             .select(key, ts, "partition", "offset", value,
                     F.col("_asof.v").alias("asof_value"), F.col("_asof.o").alias("asof_offset"),

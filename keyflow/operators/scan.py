@@ -34,7 +34,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
                 sums: dict[str, Column] | None = None,
                 maxes: dict[str, Column] | None = None,
                 concats: dict[str, tuple[Column, str]] | None = None,
-                dedup: list[str] | None = None, keep_chunk: bool = False) -> DataFrame:
+                dedup: list[str] | None = None, keep_chunk: bool = False, stage: bool = True) -> DataFrame:
     """Add inclusive running aggregates per key, in ``order``.
 
     With ``keep_chunk`` the output keeps ``_chunk``; the rows are still
@@ -48,6 +48,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
     :param maxes: output name -> per-row contribution (null rows ignored); the running maximum.
     :param concats: output name -> (per-row text, separator); the running ordered concatenation.
     :param dedup: identity columns; rows that agree on them (and on the key) count once.
+    :param stage: False skips the write of step 1, so ``df`` is computed twice; for rows that are cached or cheap to read.
     """
     sums, maxes, concats = sums or {}, maxes or {}, concats or {}
     part = [*keys, "_chunk"]
@@ -60,7 +61,8 @@ def prefix_scan(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
     base = base.repartition(partitions, *[F.col(c) for c in part])
     if dedup:
         base = base.dropDuplicates([*part, *dedup])
-    base = materialize(base, keep_partitioning=True)
+    if stage:
+        base = materialize(base, keep_partitioning=True)
 
     ordered = F.struct(*[F.col(c) for c in order])
     chunk_aggs = [F.sum(f"_c_{n}").alias(f"_t_{n}") for n in sums]

@@ -7,29 +7,24 @@
 * ``run_window_join_stream`` is the five-second full outer join of the two
   streams.  Matched pairs are emitted at once and unmatched records once no
   partner can come; records behind the watermark are dropped and counted.
-* ``run_lookup_stream`` enriches facts from a replicated description table
-  that is reloaded for every batch, so updates appear while the job runs.
-* ``run_asof_stream`` is the stream-to-table as-of join: per code, facts
-  wait until event time (the watermark) passes them, are then paired with
-  the description version current at their time, and only the versions a
-  later fact can still need are kept.
+* ``run_lookup_stream`` enriches facts from a replicated description table.
+  New descriptions are merged into it before a batch, so updates appear
+  while the job runs.
+* ``run_asof_stream`` is the stream-to-table as-of join: facts wait until
+  event time passes them, are then paired with the description current at
+  their time, and only the versions a later fact can still need are kept.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyflow.operators.tables import table_snapshot
-from keyflow.plans.abbreviations import ABBREVIATIONS_LOG, DESCRIPTIONS_LOG, JOIN_WINDOW_SECONDS, TABLE_ORDER
+from keyflow.plans.abbreviations import ABBREVIATIONS_LOG, DESCRIPTIONS_LOG, JOIN_WINDOW_SECONDS
 from keyflow.session import run_folder
-from keyflow.sources.logs import keyed, read_log, read_log_stream, table_path
-from keyflow.streaming import asof_state
-from keyflow.streaming.asof_state import ASOF_OUTPUT, ASOF_STATE, asof_step
+from keyflow.sources.logs import keyed, read_log_stream, table_path
+from keyflow.streaming.asof_join import asof_join_step, facts_and_versions, read_asof_join
+from keyflow.streaming.lookup_table import current_table
 from keyflow.streaming.runtime import (
     DELETED_COLUMN, drop_copies, publish_batch, read_appended, read_table, run_until_caught_up,
     use_rocksdb_state,
@@ -94,64 +89,58 @@ def read_window_pairs(spark: SparkSession, paths: dict[str, str], released_only:
                          F.col("l_timestamp").alias("left_timestamp"), F.col("r_timestamp").alias("right_timestamp"))
 
 
-def run_lookup_stream(spark: SparkSession, abbreviations_path: str, descriptions_path: str, out_dir: str,
+def run_lookup_stream(spark: SparkSession, abbreviations: str | DataFrame, descriptions: str | DataFrame, out_dir: str,
                       refresh_batches: int = 1, max_files_per_trigger: int | None = None, available_now: bool = True,
                       every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
     """Enrich each fact from the description table as it stands when its batch runs.
 
-    The table is rebuilt from the description log every ``refresh_batches``
-    batches (every batch by default) and written once, so that Spark knows its
-    size and replicates it if that allows; between refreshes batches reuse
-    the written table.
+    The table is brought up to date every ``refresh_batches`` batches (every
+    batch by default).  That reads the descriptions that have arrived since and
+    the table itself, never the whole log again.
     """
     use_rocksdb_state(spark)
     paths = {"enriched_abbreviations": f"{out_dir}/enriched_abbreviations"}
-    facts = drop_copies(keyed(read_log_stream(spark, abbreviations_path, max_files_per_trigger)),
+    facts = drop_copies(keyed(read_log_stream(spark, abbreviations, max_files_per_trigger)),
                         ["partition", "offset"], copy_horizon)
+    refresh = current_table(spark, descriptions, f"{out_dir}/_descriptions", f"{out_dir}/_progress/descriptions")
     current: dict = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if "table" not in current or batch_id - current["built_at"] >= refresh_batches:
-            table = table_snapshot(read_log(spark, descriptions_path), order=TABLE_ORDER).select(
-                F.col("key").alias("code"), F.col("value").alias("description"))
-            written = f"{out_dir}/_descriptions/{uuid.uuid4().hex[:12]}"
-            table.write.parquet(written)
-            current["table"] = spark.read.schema(table.schema).parquet(written)
-            current["built_at"] = batch_id
-        side = current["table"]
+            current.update(table=refresh(), built_at=batch_id)
+        side = current["table"].select(F.col("key").alias("code"), F.col("value").alias("description"))
         out = batch.join(side, batch["key"] == side["code"]).select(
             "key", "offset", F.col("value").alias("abbreviation"), "description")
         publish_batch(out, paths["enriched_abbreviations"], batch_id)
 
-    run_until_caught_up(facts, f"{out_dir}/_progress", "joins-lookup-app", handler=handle,
+    run_until_caught_up(facts, f"{out_dir}/_progress/facts", "joins-lookup-app", handler=handle,
                         available_now=available_now, processing_time=every)
     return paths
 
 
-def run_asof_stream(spark: SparkSession, abbreviations_path: str, descriptions_path: str, out_dir: str,
-                    lateness_seconds: int = 0, max_files_per_trigger: int | None = None,
-                    available_now: bool = True,
-        every: str | None = None) -> dict[str, str]:
-    """Pair each fact with its code's description at the fact's time, emitting facts once event time passes them."""
-    use_rocksdb_state(spark)
-    paths = {"abbreviation_asof_pairs": f"{out_dir}/abbreviation_asof_pairs"}
-    facts = keyed(read_log_stream(spark, abbreviations_path, max_files_per_trigger)).select(
-        *RECORD_COLUMNS, F.lit(1).alias("_side"))
-    versions = read_log_stream(spark, descriptions_path, max_files_per_trigger).filter(
-        F.col("key").isNotNull()).select(*RECORD_COLUMNS, F.lit(0).alias("_side"))
-    merged = (facts.unionByName(versions).withWatermark("timestamp", f"{lateness_seconds} seconds")
-              .dropDuplicates(["_side", "partition", "offset", "timestamp"])
-              .withColumn("micros", F.unix_micros("timestamp")))
-    cloudpickle.register_pickle_by_value(asof_state)
-    paired = merged.groupBy("key").applyInPandasWithState(
-        asof_step, ASOF_OUTPUT, ASOF_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    ).select("key", "offset", F.timestamp_micros("micros").alias("timestamp"), "abbreviation", "description")
-    run_until_caught_up(paired, f"{out_dir}/_progress", "joins-asof-app",
-                        sink=("parquet", paths["abbreviation_asof_pairs"]),
+def run_asof_stream(spark: SparkSession, abbreviations: str | DataFrame, descriptions: str | DataFrame, out_dir: str,
+                    lateness_seconds: float = 0, max_files_per_trigger: int | None = None, available_now: bool = True,
+                    every: str | None = None) -> dict[str, str]:
+    """Pair each fact with its code's description at the fact's time, once event time has passed it.
+
+    Done as ``keyflow.streaming.asof_join`` describes; ``read_asof_pairs`` reads the result.
+    """
+    paths = {"abbreviation_asof_join": f"{out_dir}/abbreviation_asof_join"}
+    merged = facts_and_versions(read_log_stream(spark, abbreviations, max_files_per_trigger),
+                                read_log_stream(spark, descriptions, max_files_per_trigger))
+    run_until_caught_up(merged, f"{out_dir}/_progress", "joins-asof-app",
+                        handler=asof_join_step(paths["abbreviation_asof_join"], lateness_seconds),
                         available_now=available_now, processing_time=every)
     return paths
 
 
+def read_asof_pairs(spark: SparkSession, paths: dict[str, str], released_only: bool = False) -> DataFrame:
+    """The paired facts; those that event time has not passed are paired as of now, or left out with ``released_only``."""
+    joined = read_asof_join(spark, paths["abbreviation_asof_join"], released_only)
+    return joined.select("key", "offset", "timestamp", F.col("value").alias("abbreviation"),
+                         F.col("asof_value").alias("description"))
+
+
 # The continuous joins by name, as in the batch application.
 JOIN_STREAMS = {"asof": run_asof_stream, "lookup": run_lookup_stream, "table": run_table_join_stream,
                 "window": run_window_join_stream}
@@ -184,6 +173,6 @@ def abbreviation_global_lookup_stream(spark: SparkSession, data_dir: str) -> Dat
 
 
 def abbreviation_asof_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the as-of join continuously; return the facts event time has passed."""
+    """Run the as-of join continuously; return the paired facts, the newest of them as of the job's end."""
     paths = run_asof_stream(spark, *_paths(data_dir), run_folder(spark, "joins-asof"))
-    return spark.read.parquet(paths["abbreviation_asof_pairs"])
+    return read_asof_pairs(spark, paths)

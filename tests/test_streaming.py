@@ -186,7 +186,7 @@ def test_asof_stream_matches_batch_once_event_time_passes(spark, scratch):
     write_part(left, f"{run}/left")
     write_part(right, f"{run}/right")
     paths = abbreviation_streams.run_asof_stream(spark, f"{run}/left", f"{run}/right", f"{run}/job")
-    streamed = spark.read.parquet(paths["abbreviation_asof_pairs"]).filter(F.col("key") != "S")
+    streamed = abbreviation_streams.read_asof_pairs(spark, paths, released_only=True)
     batch = abbreviations.asof_pairs(left, right).filter(F.col("key") != "S")
     cols = ["key", "offset", "abbreviation", "description"]
     assert rows(streamed, *cols) == rows(batch, *cols)

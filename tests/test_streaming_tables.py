@@ -15,6 +15,8 @@ from keyflow.streaming import abbreviations as abbreviation_streams
 from keyflow.streaming import orders as order_streams
 from keyflow.streaming import words as word_streams
 from keyflow.streaming import runtime
+from keyflow.streaming.asof_join import asof_join_step, facts_and_versions, read_asof_join
+from keyflow.streaming.lookup_table import current_table
 from keyflow.streaming.runtime import read_appended, read_table
 from keyflow.streaming.window_join import both_sides, read_progress, read_window_join, window_join_step
 
@@ -140,3 +142,57 @@ def test_every_word_table_has_one_row_for_each_key(spark, scratch):
     stats = words.word_stats(words.word_facts(raw))
     for name, columns in word_streams.STATS_TABLES.items():
         assert rows(read_table(spark, paths[name], ["key"]), "key", *columns) == rows(stats, "key", *columns)
+
+
+def test_asof_join_of_a_hot_key_over_several_batches(spark, scratch):
+    rng = random.Random(5)
+
+    def side(name, n):  # most records have one key, some have none, and some versions delete their key
+        keys = rng.choices(["hot", "b", "c", None], [20, 2, 2, 1], k=n)
+        return log(spark, name, [(k, rng.choice([f"{name} {i}"] * 5 + [None]), 0, i, rng.randrange(0, 40_000) / 4)
+                                 for i, k in enumerate(keys)])
+
+    left, right = side("abbr", 400), side("alphabets", 200)
+    run = fresh(scratch, "asof-hot")
+    for name, records in (("left", left), ("right", right)):
+        for piece in land_in_parts(records, 3):
+            write_part(piece, f"{run}/{name}")
+    streams = [read_log_stream(spark, f"{run}/{name}", 1) for name in ("left", "right")]
+    paths = abbreviation_streams.run_asof_stream(spark, *streams, f"{run}/job", lateness_seconds=20_000)
+    columns = ["key", "offset", "abbreviation", "description"]
+    assert rows(abbreviation_streams.read_asof_pairs(spark, paths), *columns) == rows(abbreviations.asof_pairs(left, right), *columns)
+
+
+def test_asof_join_waits_for_event_time_and_keeps_needed_versions(spark, scratch):
+    out = fresh(scratch, "asof-late")
+    step = asof_join_step(out, lateness_seconds=10)
+    batches = [  # (facts, versions): event time is at 25 s after the first batch, at 50 s after the second, at 90 s after the third
+        ([("K", "f15", 0, 0, 15), ("K", "f30", 0, 1, 30), ("K", "f35", 0, 2, 35)],
+         [("K", "d10", 0, 0, 10), ("K", "d5", 0, 1, 5), ("K", "d30", 0, 2, 30), ("K", "again", 0, 3, 30)]),
+        ([("K", "late", 0, 3, 24), ("K", "f30", 0, 1, 30), ("K", "f60", 0, 4, 60)], [("K", None, 0, 4, 33), ("L", "old", 0, 5, 1)]),
+        ([("L", "f100", 0, 5, 100), ("L", "f80", 0, 6, 80)], []),
+    ]
+    released = [[(0, "d10")], [(0, "d10"), (1, "again")], [(0, "d10"), (1, "again"), (6, "old")]]
+    for number, (facts, versions) in enumerate(batches):
+        for _ in range(2):  # every batch is tried twice
+            step(facts_and_versions(log(spark, "abbr", facts), log(spark, "alphabets", versions)), number)
+        assert rows(read_asof_join(spark, out, released_only=True), "offset", "asof_value") == released[number]
+    assert rows(read_asof_join(spark, out), "offset", "asof_value")[-2:] == [(5, "old"), (6, "old")]
+    assert rows(spark.read.parquet(f"{out}/open/batch_id=2"), "side", "key", "value") == [
+        ("fact", "L", "f100"), ("version", "K", None), ("version", "L", "old")]
+    assert rows(spark.read.parquet(f"{out}/progress"), "batch_id", "dropped") == [(0, 0), (1, 1), (2, 0)]
+
+
+def test_lookup_table_follows_its_log(spark, scratch):
+    run = fresh(scratch, "lookup-table")
+    parts = [[("a", "1", 0, 0, 0), ("b", "1", 0, 1, 0), (None, "x", 0, 2, 0)], [("a", None, 0, 4, 0), ("c", "1", 0, 5, 0)],
+             [("a", "older", 0, 3, 9), ("b", "2", 0, 6, 0)], [("d", "1", 0, 7, 0)]]
+    want = [[("a", "1"), ("b", "1")], [("b", "1"), ("c", "1")], [("b", "2"), ("c", "1")], [("b", "2"), ("c", "1"), ("d", "1")]]
+    write_part(log(spark, "t", []), f"{run}/log")
+    refresh = current_table(spark, f"{run}/log", f"{run}/table", f"{run}/progress")
+    assert refresh().count() == 0
+    for number, (records, table_now) in enumerate(zip(parts, want)):
+        write_part(log(spark, "t", records), f"{run}/log")
+        if number == 2:  # a restart
+            refresh = current_table(spark, f"{run}/log", f"{run}/table", f"{run}/progress")
+        assert rows(refresh(), "key", "value") == table_now == rows(refresh(), "key", "value")
