@@ -27,6 +27,7 @@ from keyflow.plans.orders import (
 )
 from keyflow.schemas import ENVELOPE, ORDER_COLUMNS
 from keyflow.session import run_folder
+from keyflow.sources.files import exists
 from keyflow.sources.logs import merge_logs, read_log, read_log_stream, table_path
 from keyflow.streaming.error_budget import settle_rejects
 from keyflow.streaming.runtime import (
@@ -189,18 +190,21 @@ def run_orders_upsert_stream(spark: SparkSession, log_path: str, out_dir: str,
     return paths
 
 
-def _start_floors(spark: SparkSession, log_dir: str, floors_path: str) -> DataFrame:
-    """Per (topic, partition), the last offset present when the job first started (saved on first start)."""
-    try:
-        return spark.read.parquet(floors_path)
-    except AnalysisException:
-        pass
-    try:
-        current = read_log(spark, log_dir)
-        current.groupBy("topic", "partition").agg(F.max("offset").alias("_floor")).write.parquet(floors_path)
-    except AnalysisException:
-        spark.createDataFrame([], "topic string, partition int, _floor bigint").write.parquet(floors_path)
-    return spark.read.parquet(floors_path)
+def log_end(spark: SparkSession, log_dir: str, saved_dir: str) -> tuple[DataFrame, list[str]]:
+    """Where the log ended when this was first called: the last offset of each partition, and the files there were.
+
+    Both come from one listing of the log and are saved in ``saved_dir``.
+    """
+    offsets, files = f"{saved_dir}/start_offsets", f"{saved_dir}/start_files"
+    if not exists(spark, f"{offsets}/_SUCCESS"):
+        try:
+            current = read_log(spark, log_dir)
+        except AnalysisException:  # nothing has landed yet
+            current = spark.createDataFrame([], ENVELOPE).withColumn("_metadata", F.struct(F.lit("").alias("file_path")))
+        current.select(F.col("_metadata.file_path").alias("file")).distinct().write.mode("overwrite").parquet(files)
+        (current.groupBy("topic", "partition").agg(F.max("offset").alias("_floor"))
+         .write.mode("overwrite").parquet(offsets))
+    return spark.read.parquet(offsets), [row["file"] for row in spark.read.parquet(files).collect()]
 
 
 def run_orders_count_from_latest(spark: SparkSession, log_dir: str, out_dir: str,
@@ -208,15 +212,16 @@ def run_orders_count_from_latest(spark: SparkSession, log_dir: str, out_dir: str
         every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
     """Count orders per (order type, store) for records that arrive after the job's first start.
 
-    On the first start the job saves the log end (last offset per topic
-    partition) beside its progress; records at or below it are skipped.
-    Later starts resume from saved progress.  With a Kafka source the same
-    behaviour is ``startingOffsets=latest``.
+    On the first start the job saves where the log ends beside its progress.
+    The files there are by then are never opened, and copies of their records
+    in later files are skipped by offset.  Later starts resume from saved
+    progress.  With a Kafka source the same behaviour is
+    ``startingOffsets=latest``.
     """
     use_rocksdb_state(spark)
     paths = {"orders_count": f"{out_dir}/orders_count"}
-    floors = _start_floors(spark, log_dir, f"{out_dir}/_progress/start_offsets")
-    stream = read_log_stream(spark, log_dir)
+    floors, old_files = log_end(spark, log_dir, f"{out_dir}/_progress")
+    stream = read_log_stream(spark, log_dir).filter(~F.col("_metadata.file_path").isin(old_files))
     later = (stream.join(F.broadcast(floors), ["topic", "partition"], "left")
              .filter(F.col("_floor").isNull() | (F.col("offset") > F.col("_floor"))).drop("_floor"))
     staged = classify_orders(_deduplicated(later, copy_horizon)).observe(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pathlib
 import random
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from keyflow.operators.transforms import peek
-from keyflow.plans import abbreviations, word_table, words
+from keyflow.plans import abbreviations, orders, word_table, words
 from keyflow.sources.logs import read_log, read_log_stream
 from keyflow.streaming import abbreviations as abbreviation_streams
 from keyflow.streaming import orders as order_streams
@@ -196,3 +197,20 @@ def test_lookup_table_follows_its_log(spark, scratch):
         if number == 2:  # a restart
             refresh = current_table(spark, f"{run}/log", f"{run}/table", f"{run}/progress")
         assert rows(refresh(), "key", "value") == table_now == rows(refresh(), "key", "value")
+
+
+def test_job_from_the_log_end_never_opens_old_files(spark, scratch):
+    records = read_log(spark, table("order_records")).dropDuplicates(["partition", "offset"])
+    run = fresh(scratch, "from-end")
+    early, late = (records.filter(c) for c in (F.col("offset") < 300, F.col("offset") >= 300))
+    write_part(early, f"{run}/log")
+    order_streams.log_end(spark, f"{run}/log", f"{run}/job/_progress")
+    for old in pathlib.Path(f"{run}/log").glob("*.parquet"):
+        old.write_bytes(b"unreadable, made so for this test")
+    write_part(late.unionByName(early.limit(50)), f"{run}/log")  # with copies of old records
+    for _ in range(2):
+        paths = order_streams.run_orders_count_from_latest(spark, f"{run}/log", f"{run}/job")
+    counted = read_table(spark, paths["orders_count"], ["order_type", "location_id"])
+    want = orders.revenue_by_type_location(orders.valid_orders(orders.stage_orders(late)))
+    columns = ["order_type", "location_id", "order_count"]
+    assert rows(counted, *columns) == rows(want, *columns) != []
