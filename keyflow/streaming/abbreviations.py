@@ -54,7 +54,7 @@ def run_table_join_stream(spark: SparkSession, abbreviations_path: str, descript
         both = F.col("_l.value").isNotNull() & F.col("_r.value").isNotNull()
         changes = batch.select("key", F.when(both, F.col("_l.value")).alias("abbreviation"),
                                F.when(both, F.col("_r.value")).alias("description"), (~both).alias(DELETED_COLUMN))
-        publish_batch(changes, paths["abbreviation_pairs"], batch_id)
+        publish_batch(changes, paths["abbreviation_pairs"], batch_id, ["key"])
 
     run_until_caught_up(latest, f"{out_dir}/_progress", "joins-table-app", handler=handle,
                         output_mode="update",

@@ -109,7 +109,7 @@ def run_orders_revenue_stream(spark: SparkSession, log_path: str, out_dir: str,
                .filter(F.col("status") == "valid"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, paths["orders_revenue"], batch_id)
+        publish_batch(batch, paths["orders_revenue"], batch_id, GROUP_KEYS)
 
     run_until_caught_up(revenue_by_type_location(decoded.select(*ORDER_COLUMNS)), f"{out_dir}/_progress/revenue",
                         "orders-revenue", handler=publish, output_mode="update", available_now=available_now,
@@ -183,7 +183,7 @@ def run_orders_upsert_stream(spark: SparkSession, log_path: str, out_dir: str,
               .agg(F.max(version).alias("_v")).select("order_id", *[F.col(f"_v.{c}").alias(c) for c in keep]))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, paths["orders_by_id"], batch_id)
+        publish_batch(batch, paths["orders_by_id"], batch_id, ["order_id"])
 
     run_until_caught_up(latest, f"{out_dir}/_progress/upsert", "orders-upsert", handler=publish,
                         output_mode="update", available_now=available_now, processing_time=every)
@@ -232,7 +232,7 @@ def run_orders_count_from_latest(spark: SparkSession, log_dir: str, out_dir: str
               .agg(F.count(F.lit(1)).alias("order_count")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, paths["orders_count"], batch_id)
+        publish_batch(batch, paths["orders_count"], batch_id, GROUP_KEYS)
 
     run_until_caught_up(counts, f"{out_dir}/_progress/count", "orders-count", handler=publish,
                         output_mode="update",

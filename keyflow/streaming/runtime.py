@@ -52,9 +52,16 @@ def drop_copies(stream: DataFrame, ids: list[str], copy_horizon: str | None = No
     return stream.withWatermark("timestamp", copy_horizon).dropDuplicates([*ids, "timestamp"])
 
 
-def publish_batch(changes: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one batch's changed rows into ``table_dir/batch_id=<id>``, replacing a previous attempt."""
+def publish_batch(changes: DataFrame, table_dir: str, batch_id: int, keys: list[str] | None = None,
+                  compact_every: int = 100) -> None:
+    """Write one batch's changed rows into ``table_dir/batch_id=<id>``, replacing a previous attempt.
+
+    ``keys`` are those of a table that holds the last row for each key.  After
+    every ``compact_every`` batches such a table is compacted.
+    """
     changes.write.mode("overwrite").parquet(f"{table_dir}/{BATCH_COLUMN}={batch_id}")
+    if keys and (batch_id + 1) % compact_every == 0:
+        compact_table(changes.sparkSession, table_dir, keys)
 
 
 def start_with_partitions(writer, spark: SparkSession, state_partitions: int | None):

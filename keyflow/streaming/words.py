@@ -64,12 +64,12 @@ def run_word_stats_stream(spark: SparkSession, log: str | DataFrame, out_dir: st
             F.array_join(F.transform(ordered, lambda x: F.upper(x["value"])), SEPARATOR).alias("part"),
             ordered[0]["value"].alias("first"),
             F.array_sort("_set").alias("value_set"))
-        publish_batch(parts, paths["word-chunks"], batch_id)
+        publish_batch(parts, paths["word-chunks"], batch_id, ["key", "chunk"])
         changed = spark.read.parquet(f"{paths['word-chunks']}/{BATCH_COLUMN}={batch_id}").select("key").distinct()
         chunks = read_table(spark, paths["word-chunks"], ["key", "chunk"])
         stats = combine_chunks(chunks.join(changed, "key", "left_semi")).persist()
         for name, columns in STATS_TABLES.items():
-            publish_batch(stats.select("key", *columns), paths[name], batch_id)
+            publish_batch(stats.select("key", *columns), paths[name], batch_id, ["key"])
         stats.unpersist()
 
     run_until_caught_up(state, f"{out_dir}/_progress", "word-aggregates-app", handler=handle,
@@ -108,7 +108,7 @@ def run_word_table_stream(spark: SparkSession, log: str | DataFrame, out_dir: st
     def handle(batch: DataFrame, batch_id: int) -> None:
         value = F.when(longer_than(F.col("_last.value"), min_length), F.col("_last.value"))
         changes = batch.select("key", value.alias("value"), value.isNull().alias(DELETED_COLUMN))
-        publish_batch(changes, paths[STORE_NAME], batch_id)
+        publish_batch(changes, paths[STORE_NAME], batch_id, ["key"])
 
     run_until_caught_up(latest, f"{out_dir}/_progress", "words-table-app", handler=handle,
                         output_mode="update",

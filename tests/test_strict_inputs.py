@@ -80,3 +80,11 @@ def test_compaction_leaves_a_batch_that_is_being_written(spark, scratch):
     assert rows(read_table(spark, table, ["key"]), "key", "n") == expected
     assert compact_table(spark, table, ["key"]) == 2
     assert rows(read_table(spark, table, ["key"]), "key", "n") == expected
+
+
+def test_published_tables_are_compacted_while_a_job_runs(spark, scratch):
+    table = tempfile.mkdtemp(prefix="table-", dir=scratch)
+    for batch in [0, 1, 2, 3, 3, 4]:  # the fourth batch, which compacts, is tried again
+        publish_batch(spark.createDataFrame([("a", batch), (f"k{batch}", batch)], "key string, n int"), table, batch, ["key"], compact_every=2)
+    assert {r["upto"] for r in spark.read.parquet(f"{table}/_compacted/_manifest").collect()} == {1, 3}
+    assert sorted(map(tuple, read_table(spark, table, ["key"]).collect())) == [("a", 4), *[(f"k{n}", n) for n in range(5)]]
