@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.operators.aggregates import keyed_stats, ordered_fold_python
+from keyflow.operators import scan
 from keyflow.operators.joins import window_outer_join
 from keyflow.operators.scan import offset_chunk, prefix_scan
 from keyflow.plans import words
@@ -55,6 +56,22 @@ def test_prefix_scan_matches_brute_force(spark, seed):
     assert got == expected
 
 
+@pytest.mark.parametrize("seed", SEEDS)
+def test_running_results_of_hot_keys_in_slices(spark, seed, monkeypatch):
+    monkeypatch.setattr(scan, "SLICE_FROM", 5)
+    monkeypatch.setattr(scan, "SLICES", 3)
+    data = random_records(seed)
+    expected, seen = {}, {}
+    for key, value, p, o, _ in sorted(set(data), key=lambda r: (r[3], r[2])):
+        hist = seen.setdefault(key, [])
+        hist.append(value)
+        expected[(p, o)] = (value if len(hist) == 1 else "-".join(map(str.upper, hist)), sorted(set(hist)), len(hist))
+    df = log(spark, "t", data)
+    texts = {(r["partition"], r["offset"]): r["reduced"] for r in words.running_concat(df, 8).collect()}
+    sets = {(r["partition"], r["offset"]): (r["value_list"], r["running_count"]) for r in words.running_distinct_set(df, 8).collect()}
+    assert {at: (text, *sets[at]) for at, text in texts.items()} == expected and len(sets) == len(expected)
+
+
 @pytest.mark.parametrize("seed", SEEDS)
 def test_keyed_stats_matches_brute_force(spark, seed):
     data = random_records(seed)
