@@ -19,7 +19,7 @@ def settle_rejects(rejected: DataFrame, rejects_dir: str, counts_dir: str, batch
     """
     spark = rejected.sparkSession
     publish_batch(rejected, rejects_dir, batch_id)
-    publish_batch(spark.createDataFrame([(rejected.count(),)], "rejects long"), counts_dir, batch_id)
+    publish_batch(spark.range(0, 1, 1, 1).select(F.lit(rejected.count()).cast("long").alias("rejects")), counts_dir, batch_id)
     counts = spark.read.schema(f"rejects long, {BATCH_COLUMN} long").parquet(counts_dir).filter(F.col(BATCH_COLUMN) <= batch_id)
     rejects = counts.agg(F.sum("rejects")).first()[0]
     if max_rejects is not None and rejects > max_rejects:

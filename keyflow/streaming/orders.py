@@ -31,7 +31,7 @@ from keyflow.sources.files import exists
 from keyflow.sources.logs import merge_logs, read_log, read_log_stream, table_path
 from keyflow.streaming.error_budget import settle_rejects
 from keyflow.streaming.runtime import (
-    BATCH_COLUMN, drop_copies, publish_batch, read_table, run_until_caught_up, start_with_partitions,
+    BATCH_COLUMN, drop_copies, partitions_of_batches, publish_batch, read_table, run_until_caught_up, start_with_partitions,
     use_rocksdb_state,
 )
 
@@ -119,7 +119,8 @@ def run_orders_revenue_stream(spark: SparkSession, log_path: str, out_dir: str,
 
 def run_orders_by_type_stream(spark: SparkSession, log: str | DataFrame, out_dir: str, max_rejects: int | None = None,
                               max_files_per_trigger: int | None = None, available_now: bool = True,
-                              every: str | None = None, copy_horizon: str | None = None) -> dict[str, str]:
+                              every: str | None = None, copy_horizon: str | None = None,
+                              state_partitions: int | None = None) -> dict[str, str]:
     """Write each valid order into the table of its type, ``general_orders`` or ``restaurant_orders``.
 
     ``log`` is a landed log or any stream of envelope rows.  Rejected records
@@ -131,6 +132,8 @@ def run_orders_by_type_stream(spark: SparkSession, log: str | DataFrame, out_dir
     A batch appears in both tables at once: ``read_orders_by_type`` reads the
     batches listed in ``batches``, where each is entered last.  One that
     stopped between the tables is written again under its own id.
+
+    A new job gets ``state_partitions``, by default as ``partitions_of_batches`` says, and keeps them.
     """
     use_rocksdb_state(spark)
     paths = {name: f"{out_dir}/{name}" for name in (*BRANCH_TOPICS.values(), "rejects", "reject_counts", "batches")}
@@ -144,10 +147,11 @@ def run_orders_by_type_stream(spark: SparkSession, log: str | DataFrame, out_dir
                 publish_batch(valid_orders(staged).filter(F.col("order_type") == order_type), paths[name], batch_id)
         finally:
             staged.unpersist()
-        publish_batch(spark.range(1).select(F.current_timestamp().alias("finished")), paths["batches"], batch_id)
+        publish_batch(spark.range(0, 1, 1, 1).select(F.current_timestamp().alias("finished")), paths["batches"], batch_id)
 
     run_until_caught_up(stream, f"{out_dir}/_progress/by-type", "orders-by-type", handler=handle,
-                        available_now=available_now, processing_time=every)
+                        available_now=available_now, processing_time=every,
+                        state_partitions=state_partitions or partitions_of_batches(spark))
     return paths
 
 

@@ -76,6 +76,15 @@ def start_with_partitions(writer, spark: SparkSession, state_partitions: int | N
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def partitions_of_batches(spark: SparkSession) -> int:
+    """As many partitions as the cluster has cores, or fewer if the session says so.
+
+    A session's ``spark.sql.shuffle.partitions`` suits whole tables.  A batch is
+    far smaller, and every partition costs each of its steps a task, and a state store.
+    """
+    return min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 COMPACTED = "_compacted"
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import pathlib
 import random
 
@@ -214,3 +215,22 @@ def test_job_from_the_log_end_never_opens_old_files(spark, scratch):
     want = orders.revenue_by_type_location(orders.valid_orders(orders.stage_orders(late)))
     columns = ["order_type", "location_id", "order_count"]
     assert rows(counted, *columns) == rows(want, *columns) != []
+
+
+@pytest.mark.parametrize("name", ["by-type"])
+def test_batches_get_no_more_partitions_than_cores(spark, scratch, name):
+    """Each partition costs every batch tasks and a state store, so a session's many partitions are for whole tables."""
+    log_dir, out = f"{scratch}/partitions-{name}-log", f"{scratch}/partitions-{name}"
+    log(spark, "t", [("k", "v", 0, 0, 0)]).write.parquet(log_dir)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        if name == "window":
+            abbreviation_streams.run_window_join_stream(spark, log_dir, log_dir, out)
+        else:
+            order_streams.run_orders_by_type_stream(spark, log_dir, out)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    progress = f"{out}/_progress" + ("" if name == "window" else "/by-type")
+    started = spark.read.text(f"{progress}/offsets/0").filter("value like '%batchWatermarkMs%'").first()[0]
+    assert int(json.loads(started)["conf"]["spark.sql.shuffle.partitions"]) <= spark.sparkContext.defaultParallelism
