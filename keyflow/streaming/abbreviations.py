@@ -26,7 +26,7 @@ from keyflow.sources.logs import keyed, read_log_stream, table_path
 from keyflow.streaming.asof_join import asof_join_step, facts_and_versions, read_asof_join
 from keyflow.streaming.lookup_table import current_table
 from keyflow.streaming.runtime import (
-    DELETED_COLUMN, drop_copies, publish_batch, read_appended, read_table, run_until_caught_up,
+    DELETED_COLUMN, drop_copies, partitions_of_batches, publish_batch, read_appended, read_table, run_until_caught_up,
     use_rocksdb_state,
 )
 from keyflow.streaming.window_join import both_sides, read_window_join, window_join_step
@@ -76,7 +76,7 @@ def run_window_join_stream(spark: SparkSession, abbreviations: str | DataFrame,
     paths = {"abbreviation_window_join": f"{out_dir}/abbreviation_window_join"}
     run_until_caught_up(both_sides(left, right), f"{out_dir}/_progress", "joins-window-app",
                         handler=window_join_step(paths["abbreviation_window_join"], window_seconds, grace_seconds),
-                        available_now=available_now, processing_time=every)
+                        available_now=available_now, processing_time=every, state_partitions=partitions_of_batches(spark))
     return paths
 
 

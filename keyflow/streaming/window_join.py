@@ -67,7 +67,7 @@ def window_join_step(out_dir: str, window_seconds: float, grace_seconds: float =
         if batch_id > 0:
             earlier = spark.read.schema(PROGRESS).parquet(f"{out_dir}/progress/{BATCH_COLUMN}={batch_id - 1}")
             newest = {row["side"]: row["newest"] for row in earlier.collect() if row["newest"] is not None}
-            still_open = _read_records(spark, out_dir).filter(F.col("open") & (F.col(BATCH_COLUMN) == batch_id - 1)).select(
+            still_open = _read_records(spark, out_dir, batch_id - 1).filter("open").select(
                 *IDENTITY, "key", "value", "timestamp", "matched")
         closed = watermark(newest)
         late = F.lit(False) if closed is None else micros < closed
@@ -111,8 +111,11 @@ def window_join_step(out_dir: str, window_seconds: float, grace_seconds: float =
     return step
 
 
-def _read_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(RECORDS).parquet(f"{out_dir}/records")
+def _read_records(spark: SparkSession, out_dir: str, batch_id: int | None = None) -> DataFrame:
+    """The records of all batches, or of one, whose folder alone is then listed."""
+    folder = f"{out_dir}/records"
+    return spark.read.schema(RECORDS).option("basePath", folder).parquet(
+        folder if batch_id is None else f"{folder}/{BATCH_COLUMN}={batch_id}")
 
 
 def read_progress(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -217,7 +217,7 @@ def test_job_from_the_log_end_never_opens_old_files(spark, scratch):
     assert rows(counted, *columns) == rows(want, *columns) != []
 
 
-@pytest.mark.parametrize("name", ["by-type"])
+@pytest.mark.parametrize("name", ["by-type", "window"])
 def test_batches_get_no_more_partitions_than_cores(spark, scratch, name):
     """Each partition costs every batch tasks and a state store, so a session's many partitions are for whole tables."""
     log_dir, out = f"{scratch}/partitions-{name}-log", f"{scratch}/partitions-{name}"
