@@ -1,7 +1,7 @@
 """Quality rules for documents: repetition limits, and distance from what is usual in their language.
 
 For every language, the corpus itself gives two references: how often each
-class of characters occurs, and how often each of the most common short words
+class of characters occurs, and how often each of the most common words
 does.  A document whose own frequencies lie too far from either (by
 Jensen-Shannon distance, 0 to 1) is rejected.  Short texts vary by chance, so
 each comparison needs a least number of words.
@@ -25,7 +25,7 @@ from keyflow.llm.staging import stage_table
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 CLASSES = ["space", "newline", "lower", "upper", "digit", "comma or stop", "other mark", "other"]
-MOST_LETTERS = 5  # of a common word: function words are short, and few words are
+MOST_HELD = 50_000  # distinct words that a task counts before it passes the counts on
 
 
 def _character_class(c: str) -> int:
@@ -48,11 +48,6 @@ def class_counts(text: str) -> np.ndarray:
     return np.bincount(_CLASS_OF[0][np.minimum(points, 0x3000)], minlength=len(CLASSES))
 
 
-def short_words(words: list[bytes]) -> Counter:
-    """Counts of the words that may be common words."""
-    return Counter([w for w in words if len(w) <= MOST_LETTERS or not w.isascii() and len(w.decode()) <= MOST_LETTERS])
-
-
 def repeated_words(words: list[bytes]) -> int:
     """How many words lie in a run of three that the text has at least twice."""
     if len(words) < 4:
@@ -80,8 +75,17 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> float:
     return float(np.sqrt(max(0.0, parts.sum() / 2)))
 
 
-def count_languages(docs: DataFrame) -> DataFrame:
-    """``lang``, ``kind``, ``key`` and ``n``: characters by class, short words, and all words of every language."""
+def count_languages(docs: DataFrame, most_held: int = MOST_HELD) -> DataFrame:
+    """``lang``, ``kind``, ``key`` and ``n``: characters by class, each word, and all words of every language.
+
+    A task passes its counts on whenever it holds ``most_held`` words of a language, so its memory doesn't grow with the vocabulary.
+    """
+    def rows(classes: dict, words: dict) -> pd.DataFrame:
+        return pd.DataFrame(
+            [(lang, "class", str(i), n) for lang, c in classes.items() for i, n in enumerate(c.tolist())]
+            + [(lang, "word" if w else "words", w.decode(), n) for lang, c in words.items() for w, n in c.items()],
+            columns=["lang", "kind", "key", "n"])
+
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         classes, words = {}, {}
         for batch in batches:
@@ -89,12 +93,11 @@ def count_languages(docs: DataFrame) -> DataFrame:
                 classes[lang] = classes.get(lang, 0) + class_counts(text)
                 said = text.encode().lower().split()
                 counts = words.setdefault(lang, Counter())
-                counts.update(short_words(said))
+                counts.update(said)
                 counts[b""] += len(said)
-        yield pd.DataFrame(
-            [(lang, "class", str(i), n) for lang, c in classes.items() for i, n in enumerate(c.tolist())]
-            + [(lang, "word" if w else "words", w.decode(), n) for lang, c in words.items() for w, n in c.items()],
-            columns=["lang", "kind", "key", "n"])
+                if len(counts) > most_held:
+                    yield rows({}, {lang: words.pop(lang)})
+        yield rows(classes, words)
 
     read = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     return (read.mapInPandas(work, "lang string, kind string, key string, n long")
@@ -104,7 +107,7 @@ def count_languages(docs: DataFrame) -> DataFrame:
 def language_references(docs: DataFrame, common_words: int = 100, least_words: int = 10_000) -> DataFrame:
     """``of_lang`` and ``reference`` of every language with at least ``least_words`` words.
 
-    A reference has the class counts, the most common short words, and how
+    A reference has the class counts, the most common words, and how
     many words the language has in all.  Fewer words would measure chance.
     Texts whose ``lang`` is null or empty belong to no language.
     """
@@ -163,7 +166,7 @@ def score_quality(docs: DataFrame, name: str = "quality", min_words: int = 50, m
         if reference is None:
             return *shape, None, None, not failed
         classes, words, counts = reference
-        mine = short_words([w.lower() for w in said if len(w) <= 4 * MOST_LETTERS])
+        mine = Counter(text.encode().lower().split())
         common = [mine[w] for w in words]
         class_distance = distance(class_counts(text), classes)
         word_distance = distance(np.array([*common, n - sum(common)]), counts)

@@ -295,9 +295,12 @@ def test_language_model_of_odd_tables(spark):
     assert language_model.score_texts(none, empty).count() == 0
 
 
-def test_common_words_and_beginnings_count_letters_in_any_script():
+def test_common_words_and_beginnings_count_letters_in_any_script(spark):
     words = "что после который the который après ελληνικά και".split()
-    assert set(divergence.short_words([w.encode() for w in words])) == {w.encode() for w in words if len(w) <= 5}
+    docs = spark.createDataFrame([("xx", " ".join(words)), ("xx", words[1])], "lang string, text string").coalesce(1)
+    for most_held in (1, 100):
+        counted = divergence.count_languages(docs, most_held).filter("kind = 'word'").collect()
+        assert {r["key"]: r["n"] for r in counted} == {w: 1 + words.count(w) if w == words[1] else words.count(w) for w in words}
     assert toxicity.lexicon_keys("дурак".encode()) == tuple(k.encode() for k in ("дурак", "дура~", "дурак~"))
     assert toxicity.lexicon_keys("что".encode()) == ("что".encode(),)
 
